@@ -7,7 +7,6 @@ from a user function hides its meaning from the optimizer, so Spark can no
 longer push it to the file scan: prefer column expressions for filters.
 """
 
-from __future__ import annotations
 
 from collections.abc import Callable
 
@@ -43,7 +42,7 @@ clean_label_row = F.udf(_clean_one, T.StringType())
 clean_label_row.__doc__ = "Row-at-a-time form of :func:`clean_label`, guarding nulls itself."
 
 
-def column_udf(fn: Callable, return_type: T.DataType | str, *, deterministic: bool = True):
+def column_udf(fn: Callable, return_type, *, deterministic: bool = True):
     """Wrap a Python callable as a row-at-a-time column function.
 
     ``fn`` must accept ``None`` for null inputs: wrapping the call in ``when``

@@ -127,7 +127,7 @@ def user_sessions_all(spark: SparkSession, root: str) -> DataFrame:
     return sessions(activity_events(spark, root), SESSION_GAP_SECONDS)
 
 
-def _sessions_sql(gap_us: int, watermark_us: int | None, with_x: bool) -> str:
+def sessions_sql(gap_us: int, watermark_us: int | None, with_x: bool) -> str:
     keep = " AND x IS NOT NULL" if with_x else ""
     sql = (
         "WITH e AS (SELECT \"User\" AS uid, make_timestamp(Creation_Time // 1000) AS t, Arrival_Time, "
@@ -156,7 +156,7 @@ def _sessions_sql(gap_us: int, watermark_us: int | None, with_x: bool) -> str:
     return sql
 
 
-USER_SESSIONS_ALL_SQL = _sessions_sql(SESSION_GAP_SECONDS * 1_000_000, None, True)
+USER_SESSIONS_ALL_SQL = sessions_sql(SESSION_GAP_SECONDS * 1_000_000, None, True)
 
 
 def label_normalized(events: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def clean_label(label: pd.Series) -> pd.Series:
     return label.str.strip().str.lower()
 
 
-def _clean_one(label: str | None) -> str | None:
+def _clean_one(label):
     if label is None:
         return None
     return label.strip().lower()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemark.functions.udfs import equals_pandas_udf
 from telemark.sources.tables import read_table
 
 # The name looked up by ``profile_name_lookup``.
@@ -15,11 +16,28 @@ def profiles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "profiles")
 
 
+def language_rows(df: DataFrame, outer: bool = False) -> DataFrame:
+    """One row per element of ``languages`` with its 0-based position.
+
+    Null elements and empty strings are kept. A null or empty list gives no
+    row, or with ``outer`` one row whose position and element are null.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    return df.select("profile_id", "name", explode("languages").alias("pos", "language"))
+
+
+def property_rows(df: DataFrame, outer: bool = False) -> DataFrame:
+    """One row per entry of ``properties``; null values are kept.
+
+    A null or empty map gives no row, or with ``outer`` one all-null row.
+    """
+    explode = F.explode_outer if outer else F.explode
+    return df.select("profile_id", explode("properties").alias("prop_key", "prop_value"))
+
+
 def profile_languages(spark: SparkSession, root: str) -> DataFrame:
     """One row per list element with its 0-based position; null and empty lists give none."""
-    return profiles(spark, root).select(
-        "profile_id", "name", F.posexplode("languages").alias("pos", "language")
-    )
+    return language_rows(profiles(spark, root))
 
 
 PROFILE_LANGUAGES_SQL = (
@@ -30,9 +48,7 @@ PROFILE_LANGUAGES_SQL = (
 
 def profile_languages_outer(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`profile_languages`, plus one all-null row for a null or empty list."""
-    return profiles(spark, root).select(
-        "profile_id", "name", F.posexplode_outer("languages").alias("pos", "language")
-    )
+    return language_rows(profiles(spark, root), outer=True)
 
 
 PROFILE_LANGUAGES_OUTER_SQL = (
@@ -44,9 +60,7 @@ PROFILE_LANGUAGES_OUTER_SQL = (
 
 def profile_properties(spark: SparkSession, root: str) -> DataFrame:
     """One row per map entry; null and empty maps give none, null values are kept."""
-    return profiles(spark, root).select(
-        "profile_id", F.explode("properties").alias("prop_key", "prop_value")
-    )
+    return property_rows(profiles(spark, root))
 
 
 PROFILE_PROPERTIES_SQL = (
@@ -57,9 +71,7 @@ PROFILE_PROPERTIES_SQL = (
 
 def profile_properties_outer(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`profile_properties`, plus one all-null row for a null or empty map."""
-    return profiles(spark, root).select(
-        "profile_id", F.explode_outer("properties").alias("prop_key", "prop_value")
-    )
+    return property_rows(profiles(spark, root), outer=True)
 
 
 PROFILE_PROPERTIES_OUTER_SQL = (
@@ -86,3 +98,17 @@ def profile_name_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 PROFILE_NAME_LOOKUP_SQL = "SELECT profile_id, name FROM profiles WHERE name = 'Marento'"
+
+
+def profile_name_lookup_udf(spark: SparkSession, root: str) -> DataFrame:
+    """The same lookup through a user-function predicate.
+
+    The result equals :func:`profile_name_lookup`, but Spark cannot see inside
+    the function: no filter reaches the scan, every row group is read and each
+    name crosses into a Python worker. It exists to measure that difference.
+    """
+    matches = equals_pandas_udf(LOOKUP_NAME)
+    return profiles(spark, root).where(matches(F.col("name"))).select("profile_id", "name")
+
+
+PROFILE_NAME_LOOKUP_UDF_SQL = PROFILE_NAME_LOOKUP_SQL

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +35,25 @@ def has_features(features: Sequence[str] = FEATURES) -> Column:
     return cond
 
 
-def fit_activity_model(train: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:
-    """Fit the pipeline on rows with a ``label`` column and non-null features."""
+def fit_activity_model(
+    train: DataFrame, features: Sequence[str] = FEATURES, max_iter: int = 50
+) -> PipelineModel:
+    """Fit the pipeline on rows with a ``label`` column and non-null features.
+
+    Features are standardized inside the regression, so no separate scaling
+    pass over the data is needed.
+    """
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label_idx", family="multinomial", maxIter=100, regParam=0.0
+        featuresCol="features",
+        labelCol="label_idx",
+        family="multinomial",
+        maxIter=max_iter,
+        regParam=0.0,
+        standardization=True,
     )
-    return Pipeline(stages=[indexer, assembler, scaler, lr]).fit(train)
+    return Pipeline(stages=[indexer, assembler, lr]).fit(train)
 
 
 def predict_activity(model: PipelineModel, rows: DataFrame, out_col: str = "predicted") -> DataFrame:
@@ -51,4 +61,4 @@ def predict_activity(model: PipelineModel, rows: DataFrame, out_col: str = "pred
     labels = model.stages[0].labels
     to_label = IndexToString(inputCol="prediction", outputCol=out_col, labels=labels)
     scored = PipelineModel(stages=model.stages[1:] + [to_label]).transform(rows)
-    return scored.drop("raw_features", "features", "rawPrediction", "probability", "prediction")
+    return scored.drop("features", "rawPrediction", "probability", "prediction")

@@ -34,7 +34,9 @@ def time_bucket(time_col: str | Column, bucket_seconds: int) -> Column:
     """Floor of the timestamp's epoch microseconds over the bucket width."""
     micros = F.unix_micros(F.col(time_col) if isinstance(time_col, str) else time_col)
     width = F.lit(bucket_seconds * 1_000_000)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+    # Non-nullable, so that no inferred not-null filter makes the two branches
+    # of sequence_numbers differ and stop sharing their shuffle.
+    return F.coalesce(F.call_function("div", micros - F.pmod(micros, width), width), F.lit(0).cast("long"))
 
 
 def sequence_numbers(
@@ -56,12 +58,18 @@ def sequence_numbers(
     null ``time_col`` rows must be removed beforehand.
     """
     keys, order, carried = list(keys), list(order), list(carried)
-    bucket = "_seq_bucket"
-    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    key, bucket = "_seq_key", "_seq_bucket"
+    payload = [c for c in df.columns if c not in keys]
+    # One non-null struct stands for the key columns: struct equality treats
+    # null fields as equal, and the join below can reuse the window's
+    # partitioning instead of shuffling the rows again.
+    w = Window.partitionBy(key, bucket).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    staged = df.withColumn(bucket, time_bucket(time_col, bucket_seconds)).withColumn(
-        "_seq_rn", F.row_number().over(w)
+    staged = (
+        df.select(F.struct(*[F.col(k) for k in keys]).alias(key), *payload)
+        .withColumn(bucket, time_bucket(time_col, bucket_seconds))
+        .withColumn("_seq_rn", F.row_number().over(w))
     )
     cur = {c: F.col(c) for c in carried}
     prev = {c: F.lag(c).over(w) for c in carried}
@@ -73,13 +81,15 @@ def sequence_numbers(
     )
 
     position = F.struct(*[F.col(c) for c in order])
-    values = F.struct(*[F.col(c) for c in carried]) if carried else F.struct(F.lit(0).alias("_"))
-    buckets = staged.groupBy(*keys, bucket).agg(
+    # The per-bucket rows carry every payload column, so both branches read the
+    # same columns and Spark shuffles the input once for both.
+    values = F.struct(*[F.col(c) for c in payload])
+    buckets = staged.groupBy(key, bucket).agg(
         F.min_by(values, position).alias("_first"),
         F.max_by(values, position).alias("_last"),
         F.sum("_seq_flag").alias("_inner"),
     )
-    wb = Window.partitionBy(*keys).orderBy(bucket)
+    wb = Window.partitionBy(key).orderBy(bucket)
     prev_last = F.lag("_last").over(wb)
     first_cur = {c: F.col("_first").getField(c) for c in carried}
     prev_vals = {c: prev_last.getField(c) for c in carried}
@@ -94,17 +104,12 @@ def sequence_numbers(
         F.coalesce(
             F.sum("_seq_total").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
-    ).select(*keys, bucket, "_seq_first", "_seq_offset")
+    ).select(key, bucket, "_seq_first", "_seq_offset")
 
-    s, b = staged.alias("_s"), buckets.alias("_b")
-    cond = [F.col(f"_s.{c}").eqNullSafe(F.col(f"_b.{c}")) for c in [*keys, bucket]]
-    joined = s.join(b, on=cond, how="inner").select(
-        "_s.*", F.col("_b._seq_first"), F.col("_b._seq_offset")
-    )
+    joined = staged.join(buckets, on=[key, bucket], how="inner")
     number = (F.col("_seq_offset") + F.col("_seq_first") + F.col("_seq_local")).cast("long")
-    return joined.withColumn(out_col, number).drop(
-        bucket, "_seq_rn", "_seq_flag", "_seq_local", "_seq_first", "_seq_offset"
-    )
+    restored = [F.col(key).getField(k).alias(k) for k in keys]
+    return joined.select(*restored, *payload, number.alias(out_col))
 
 
 def positions(

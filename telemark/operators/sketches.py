@@ -18,19 +18,13 @@ from pyspark.sql import functions as F
 def _misra_gries(key: str, counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             counts = pdf[key].dropna().value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame(
-            {key: summary.index.astype(object), "count": summary.to_numpy(dtype="int64"), "rows": 0}
-        )
-        total = pd.DataFrame({key: [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield pd.DataFrame({key: summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
 
     return summarize
 
@@ -50,15 +44,15 @@ def heavy_hitters(
     ``support - error / 2`` of the rows are returned: every key at or above
     ``support`` appears, no key below ``support - error`` does, and each
     estimate is within ``error`` of the truth. Null keys are never returned;
-    the row total counts every row.
+    the row total counts every row and reads no column.
     """
     counters = max(1, math.ceil(2.0 / error))
-    schema = f"`{key}` string, count long, rows long"
+    schema = f"`{key}` string, count long"
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
         _misra_gries(key, counters), schema
     )
-    est = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("count").alias(count_col))
-    total = summaries.agg(F.sum("rows").alias("_rows"))
+    est = summaries.groupBy(key).agg(F.sum("count").alias(count_col))
+    total = df.agg(F.count(F.lit(1)).alias("_rows"))
     threshold = (support - error / 2.0) * F.col("_rows")
     return (
         est.withColumn("_one", F.lit(1))

@@ -56,13 +56,25 @@ HOT_READING_PROJECTION_SQL = (
 )
 
 
+def spread_ties(*columns: str):
+    """A secondary sort key hashed from the row, for sorts whose tie order is free.
+
+    A global sort range-partitions on its keys, and rows with equal keys
+    cannot be split between ranges; when one value (or null) holds a large
+    share of the rows, that range becomes one huge task. Hashing the row into
+    the sort key lets the partitioner cut through such a run.
+    """
+    return F.xxhash64(*[F.col(c) for c in columns])
+
+
 def charged_devices_by_co2(spark: SparkSession, root: str) -> DataFrame:
     """Readings with battery level above 6, by CO2 level ascending, nulls first."""
+    cols = ["battery_level", "c02_level", "device_name"]
     return (
         readings(spark, root)
         .where(F.col("battery_level") > 6)
-        .select("battery_level", "c02_level", "device_name")
-        .orderBy(F.col("c02_level").asc_nulls_first())
+        .select(*cols)
+        .orderBy(F.col("c02_level").asc_nulls_first(), spread_ties(*cols))
     )
 
 
@@ -116,7 +128,7 @@ def high_co2_readings(spark: SparkSession, root: str) -> DataFrame:
         readings(spark, root)
         .where(F.col("c02_level") > 1400)
         .select("cca3", "c02_level")
-        .orderBy(F.desc("c02_level"))
+        .orderBy(F.desc("c02_level"), spread_ties("cca3", "c02_level"))
     )
 
 

@@ -70,27 +70,36 @@ def _path(name: str) -> str:
     return f"$['{escaped}']"
 
 
-def is_json_object(line: str | Column) -> Column:
-    """True when the trimmed line is one complete JSON object."""
-    text = trimmed(line)
-    v = F.try_parse_json(text)
+def _object_check(text: Column, parsed: Column) -> Column:
     return F.coalesce(
-        v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT<")
+        parsed.isNotNull()
+        & F.schema_of_variant(parsed).startswith("OBJECT<")
         & text.startswith("{")
         & text.endswith("}"),
         F.lit(False),
     )
 
 
+def is_json_object(line: str | Column) -> Column:
+    """True when the trimmed line is one complete JSON object."""
+    text = trimmed(line)
+    return _object_check(text, F.try_parse_json(text))
+
+
+def _parsed(lines: DataFrame, line_col: str) -> DataFrame:
+    """``lines`` with the trimmed text and its variant, each computed once per line."""
+    return lines.withColumn("_text", trimmed(line_col)).withColumn(
+        "_v", F.try_parse_json(F.col("_text"))
+    )
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
     """Add ``valid`` and one typed column per schema field to ``lines``.
 
     Field values are null on invalid lines. Names match exactly, case included.
     """
-    v = F.try_parse_json(trimmed(line_col))
-    staged = lines.withColumn("_v", v)
-    ok = is_json_object(line_col)
+    staged = _parsed(lines, line_col)
+    ok = _object_check(F.col("_text"), F.col("_v"))
     for field in schema.fields:
         raw = F.try_variant_get(F.col("_v"), _path(field.name), "variant")
         kind = json_kind(raw)
@@ -158,8 +167,9 @@ def infer_line_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     are ignored. Kinds are combined per field with map-side partial
     aggregation, so the result depends only on the set of objects.
     """
-    objects = lines.where(is_json_object(line_col)).select(
-        F.from_json(trimmed(line_col), "map<string,variant>").alias("m")
+    staged = _parsed(lines, line_col)
+    objects = staged.where(_object_check(F.col("_text"), F.col("_v"))).select(
+        F.col("_v").cast("map<string,variant>").alias("m")
     )
     kinds = objects.select(F.explode("m").alias("field", "value")).select(
         "field", json_kind(F.col("value")).alias("kind")

@@ -35,15 +35,15 @@ def trimmed(line: str | Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def json_kind(value: Column) -> Column:
-    """Kind of a variant value: integer, number, string, boolean, null or nested.
+def kind_of_type(type_name: Column, value: Column | None = None) -> Column:
+    """Kind for a ``schema_of_variant`` type name: integer, number, string, boolean, null or nested.
 
-    A missing value (SQL null) gives SQL null. Fractions, exponents and
+    A missing value (null type name) gives SQL null. Fractions, exponents and
     integers beyond BIGINT parse as decimals or doubles, hence ``number``.
     """
-    s = F.schema_of_variant(value)
+    s = type_name
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
+        F.when(s.isNull(), F.lit(None).cast("string"))
         .when(s == "VOID", "null")
         .when(s.isin(*INTEGER_TYPES), "integer")
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "number")
@@ -53,6 +53,11 @@ def json_kind(value: Column) -> Column:
     )
 
 
+def json_kind(value: Column) -> Column:
+    """Kind of a variant value; see :func:`kind_of_type`."""
+    return kind_of_type(F.schema_of_variant(value))
+
+
 def _allowed(dtype: T.DataType) -> tuple[str, ...]:
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return ("integer",)
@@ -97,12 +102,26 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
     """Add ``valid`` and one typed column per schema field to ``lines``.
 
     Field values are null on invalid lines. Names match exactly, case included.
+    Each variant expression is computed once per line in its own projection,
+    and the checks read those columns.
     """
-    staged = _parsed(lines, line_col)
-    ok = _object_check(F.col("_text"), F.col("_v"))
-    for field in schema.fields:
-        raw = F.try_variant_get(F.col("_v"), _path(field.name), "variant")
-        kind = json_kind(raw)
+    names = schema.fieldNames()
+    kinds = [f"_kind_{i}" for i in range(len(names))]
+    staged = _parsed(lines, line_col).select(
+        *lines.columns,
+        "_v",
+        _object_check(F.col("_text"), F.col("_v")).alias("_object"),
+        *[
+            F.schema_of_variant(F.try_variant_get(F.col("_v"), _path(n), "variant")).alias(k)
+            for n, k in zip(names, kinds)
+        ],
+    )
+    staged = staged.select(
+        *lines.columns, "_v", "_object", *[kind_of_type(F.col(k)).alias(k) for k in kinds]
+    )
+    ok = F.col("_object")
+    for field, k in zip(schema.fields, kinds):
+        kind = F.col(k)
         ok = ok & (kind.isNull() | (kind == "null") | kind.isin(*_allowed(field.dataType)))
     typed = [
         F.when(F.col("valid"), F.try_variant_get(F.col("_v"), _path(f.name), f.dataType.simpleString()))
@@ -110,7 +129,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
         .alias(f.name)
         for f in schema.fields
     ]
-    keep = [c for c in lines.columns if c not in schema.fieldNames()]
+    keep = [c for c in lines.columns if c not in names]
     return staged.withColumn("valid", F.coalesce(ok, F.lit(False))).select(*keep, "valid", *typed)
 
 

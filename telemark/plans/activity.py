@@ -18,7 +18,9 @@ from telemark.operators.classify import cleaned_label, fit_activity_model, has_f
 from telemark.operators.sequence import sequence_numbers
 from telemark.sources.tables import read_table
 
-ORDER = ["t", "Arrival_Time", "Index"]
+# Row order within a user: event time, arrival time, sample index, then the
+# label (nulls last), so that rows tied on the first three still have one order.
+ORDER = ["t", "Arrival_Time", "Index", "gt_missing", "gt"]
 SESSION_GAP_SECONDS = 30 * 60
 
 
@@ -28,8 +30,10 @@ def activity_events(spark: SparkSession, root: str) -> DataFrame:
 
 def timed(df: DataFrame) -> DataFrame:
     """Rows with an event time ``t`` (microseconds kept exact), untimed rows dropped."""
-    return df.where(F.col("Creation_Time").isNotNull()).withColumn(
-        "t", nanos_to_timestamp("Creation_Time")
+    return (
+        df.where(F.col("Creation_Time").isNotNull())
+        .withColumn("t", nanos_to_timestamp("Creation_Time"))
+        .withColumn("gt_missing", F.col("gt").isNull())
     )
 
 
@@ -43,7 +47,7 @@ def activity_runs(events: DataFrame) -> DataFrame:
     Labels compare exactly (case and spaces matter; null equals null). Returns
     ``user, run_no, activity, start, end, events``.
     """
-    rows = timed(events).select(F.col("User").alias("user"), "t", "Arrival_Time", "Index", "gt")
+    rows = timed(events).select(F.col("User").alias("user"), *ORDER)
     numbered = sequence_numbers(
         rows,
         keys=["user"],
@@ -74,8 +78,8 @@ _TIMED_CTE = (
 USER_ACTIVITY_RUNS_SQL = (
     _TIMED_CTE
     + ", f AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(gt) OVER w IS NOT DISTINCT FROM gt "
-    "THEN 0 ELSE 1 END AS flag FROM e WINDOW w AS (PARTITION BY uid ORDER BY t, Arrival_Time, idx)), "
-    "g AS (SELECT *, sum(flag) OVER (PARTITION BY uid ORDER BY t, Arrival_Time, idx "
+    "THEN 0 ELSE 1 END AS flag FROM e WINDOW w AS (PARTITION BY uid ORDER BY t, Arrival_Time, idx, gt ASC NULLS LAST)), "
+    "g AS (SELECT *, sum(flag) OVER (PARTITION BY uid ORDER BY t, Arrival_Time, idx, gt ASC NULLS LAST "
     "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no FROM f) "
     "SELECT uid AS \"user\", run_no::BIGINT AS run_no, min(gt) AS activity, min(t) AS start, "
     "max(t) AS \"end\", count(*)::BIGINT AS events FROM g GROUP BY uid, run_no"
@@ -91,9 +95,7 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     gathered per (session, label) first, so each session's list holds one
     entry per distinct label however long the session is.
     """
-    rows = timed(events.where(F.col("x").isNotNull())).select(
-        F.col("User").alias("uid"), "t", "Arrival_Time", "Index", "gt", "x"
-    )
+    rows = timed(events.where(F.col("x").isNotNull())).select(F.col("User").alias("uid"), *ORDER, "x")
     gap = gap_seconds * 1_000_000
     numbered = sequence_numbers(
         rows,
@@ -134,7 +136,7 @@ def sessions_sql(gap_us: int, watermark_us: int | None, with_x: bool) -> str:
         "\"Index\" AS idx, gt, x FROM activity_events WHERE Creation_Time IS NOT NULL" + keep + "), "
         "f AS (SELECT *, row_number() OVER w AS rn, CASE WHEN row_number() OVER w > 1 AND "
         f"epoch_us(t) - epoch_us(lag(t) OVER w) <= {gap_us} THEN 0 ELSE 1 END AS flag FROM e "
-        "WINDOW w AS (PARTITION BY uid ORDER BY t, Arrival_Time, idx)), "
+        "WINDOW w AS (PARTITION BY uid ORDER BY t, Arrival_Time, idx, gt ASC NULLS LAST)), "
         "g AS (SELECT *, sum(flag) OVER (PARTITION BY uid ORDER BY rn "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sno FROM f), "
         "l AS (SELECT uid, sno, gt, min(rn) AS first_rn FROM g GROUP BY uid, sno, gt), "

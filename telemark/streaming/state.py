@@ -47,7 +47,8 @@ def _concat(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
     if not frames:
         return pd.DataFrame({c: [] for c in columns})
     pdf = pd.concat(frames, ignore_index=True)
-    return pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
+    order = ORDER + (["gt"] if "gt" in pdf.columns else [])
+    return pdf.sort_values(order, kind="mergesort", na_position="last").reset_index(drop=True)
 
 
 def _same_label(labels: pd.Series, label) -> np.ndarray:
@@ -103,9 +104,9 @@ def activity_state(events: DataFrame) -> DataFrame:
 
     ``events`` needs ``User, t_us, Arrival_Time, Index, gt`` with ``t_us`` the
     event time in epoch microseconds and no null ``t_us``. Rows of a batch are
-    taken by (t_us, Arrival_Time, Index). The first row opens a run; a row with
-    the run's label (compared exactly, null equal to null) extends its end; a
-    row with another label opens a new run. Across batches a row earlier than
+    taken by (t_us, Arrival_Time, Index, then gt with nulls last). The first
+    row opens a run; a row with the run's label (compared exactly, null equal
+    to null) extends its end; a row with another label opens a new run. Across batches a row earlier than
     the run's end cannot reopen the past: with the run's label it may move
     the start back, otherwise it is ignored. State never expires. Use the
     ``update`` output mode; returns ``user, activity, start, end, seconds``.

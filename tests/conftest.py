@@ -62,3 +62,9 @@ def spark():
 def scratch() -> str:
     """A fresh folder for one test's stream sources and sinks."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return str(data_dir() / "odd")

@@ -65,3 +65,16 @@ def test_sort_order(spark, tables, query, column):
         assert rest == sorted(rest)
     else:
         assert values == sorted(values, reverse=True)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_duckdb_on_odd_rows(spark, odd_tables, query, sql):
+    assert_same(query(spark, odd_tables), odd_tables, sql, rel=1e-9)
+
+
+def test_json_ingest_and_schema(spark, tables, odd_tables):
+    from telemark.plans import ingest
+
+    for folder in (tables, odd_tables):
+        assert_same(ingest.device_json_ingest(spark, folder), folder, ingest.DEVICE_JSON_INGEST_SQL)
+        assert_same(ingest.device_json_schema(spark, folder), folder, ingest.DEVICE_JSON_SCHEMA_SQL)

@@ -147,3 +147,30 @@ def replicate_labelled(df: DataFrame, key: str, hot_value: str, salts: int, labe
         df.withColumn(label_col, F.explode_outer(F.when(F.col(key) == F.lit(hot_value), suffixes)))
         .withColumn(label_col, F.coalesce(F.col(label_col), F.col(key)))
     )
+
+
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    facts: DataFrame,
+    dims: DataFrame,
+    key: str,
+    how: str = "left",
+    max_broadcast_rows: int = 1_000_000,
+    hot_keys: int = 100,
+    salts: int = 32,
+) -> DataFrame:
+    """Join a fact table to a dimension table on ``key``, safely under skew.
+
+    A dimension table of at most ``max_broadcast_rows`` rows (checked, not
+    estimated) is broadcast, so no fact row moves. A larger one is joined with
+    the ``hot_keys`` most frequent fact keys salted over ``salts`` copies, so
+    no single task receives a dominant key. Both give the plain join's rows.
+    """
+    if fits_broadcast(dims, max_broadcast_rows):
+        return facts.join(F.broadcast(dims), on=key, how=how)
+    hot = hot_key_list(facts, key, hot_keys)
+    return salted_join(facts, dims, key, hot, salts, how=how)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from telemark.operators.skew import (
     SALT,
     hot_key_list,
+    join_dimension,
     largest_group,
     replicate_hot_rows,
     replicate_labelled,
@@ -157,13 +158,13 @@ def hot_products_approx(spark: SparkSession, root: str) -> DataFrame:
 def sales_with_price(spark: SparkSession, root: str) -> DataFrame:
     """Every sale with its product's price and exact revenue; unknown products kept.
 
-    A left join: the products side is small enough for Catalyst to broadcast
-    after its own size check; when it is not, adaptive execution splits the
-    hot product's partition of the sort-merge join.
+    A left join through :func:`telemark.operators.skew.join_dimension`: the
+    products table is broadcast when its row count is within the limit, and
+    joined with hot products salted when it is larger.
     """
     s = sales(spark, root).select("order_id", "product_id", "num_pieces_sold")
     p = products(spark, root).select("product_id", "price")
-    return s.join(p, on="product_id", how="left").select(
+    return join_dimension(s, p, "product_id", how="left").select(
         "order_id",
         "product_id",
         "num_pieces_sold",

@@ -1,9 +1,10 @@
 """Activity recognition from acceleration, trained with Spark ML.
 
-A multinomial logistic regression over (x, y, z) is fitted on labelled rows
-with L-BFGS, whose gradient is a distributed aggregate, so training scales
-with the table. Labels are cleaned by trimming and lower-casing; rows whose
-cleaned label is not a known activity do not train the model.
+A Gaussian naive Bayes model learns, per activity, the mean and variance of
+x, y and z. Fitting is one distributed aggregation over the training rows,
+so it scales with the table and needs no iterations; prediction is a
+per-row expression. Labels are cleaned by trimming and lower-casing; rows
+whose cleaned label is not a known activity do not train the model.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,25 +36,12 @@ def has_features(features: Sequence[str] = FEATURES) -> Column:
     return cond
 
 
-def fit_activity_model(
-    train: DataFrame, features: Sequence[str] = FEATURES, max_iter: int = 50
-) -> PipelineModel:
-    """Fit the pipeline on rows with a ``label`` column and non-null features.
-
-    Features are standardized inside the regression, so no separate scaling
-    pass over the data is needed.
-    """
+def fit_activity_model(train: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:
+    """Fit the pipeline on rows with a ``label`` column and non-null features."""
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label_idx",
-        family="multinomial",
-        maxIter=max_iter,
-        regParam=0.0,
-        standardization=True,
-    )
-    return Pipeline(stages=[indexer, assembler, lr]).fit(train)
+    bayes = NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="gaussian")
+    return Pipeline(stages=[indexer, assembler, bayes]).fit(train)
 
 
 def predict_activity(model: PipelineModel, rows: DataFrame, out_col: str = "predicted") -> DataFrame:

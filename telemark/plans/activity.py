@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.functions.time import int_div, nanos_to_timestamp
+from telemark.functions.time import nanos_to_timestamp
 from telemark.functions.udfs import clean_label
 from telemark.operators.classify import cleaned_label, fit_activity_model, has_features, predict_activity
 from telemark.operators.sequence import sequence_numbers
@@ -201,7 +201,3 @@ def activity_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted activity from acceleration for every event with x, y and z."""
     return classify_activities(activity_events(spark, root))
 
-
-def int_div_micros(col: str) -> Column:
-    """Event time as epoch microseconds, ``Creation_Time div 1000``."""
-    return int_div(col, 1000)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import shutil
-
 import pyarrow.parquet as pq
 import pytest
 
 from telemark.plans import streams
 from telemark.streaming import windows
-from telemark.streaming.sinks import StreamTarget, read_result, run
+from telemark.streaming.sinks import StreamTarget, run
 from telemark.streaming.sources import stream_files, timed_events
 from telemark.sources.tables import ACTIVITY_EVENT_SCHEMA
 from tests.oracle import assert_same, rows_of
@@ -230,3 +228,23 @@ def test_restart_activity_state_resumes(spark, scratch, tables):
         spark, scratch, tables, lambda s: activity_state(streams.state_input(s)), "update", keys=["user"]
     )
     assert sorted(whole, key=repr) == sorted(resumed, key=repr)
+
+
+def test_state_sessions_agree_with_session_windows(spark, scratch):
+    import os
+
+    from telemark.streaming.state import closed_sessions
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    _write_files(src, LATE_BATCHES)
+    by_state = streams.run_to_table(
+        spark, "state", closed_sessions(streams.session_input(_source(spark, src)), 5), "append", folder=f"{scratch}/a"
+    )
+    by_window = streams.run_to_table(
+        spark, "window", windows.session_counts(timed_events(_source(spark, src))), "append", folder=f"{scratch}/b"
+    )
+    a = sorted((r.uid, r.session_start, r.session_end, r.events) for r in by_state.collect())
+    b = sorted((r.uid, r.session_start, r.session_end, r.events) for r in by_window.collect())
+    assert a == b and len(a) == 4
+    assert all(r.activities == ["walk"] and r.xAvg == 1.0 for r in by_state.collect())

@@ -201,3 +201,31 @@ def activity_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted activity from acceleration for every event with x, y and z."""
     return classify_activities(activity_events(spark, root))
 
+
+
+def activity_durations(events: DataFrame) -> DataFrame:
+    """Per user and label: runs, events, and total seconds spent, from the run history.
+
+    A run lasts from its first to its last event; durations add up exactly in
+    microseconds before conversion to seconds.
+    """
+    runs = activity_runs(events)
+    micros = F.unix_micros("end") - F.unix_micros("start")
+    return runs.groupBy("user", "activity").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("events").cast("long").alias("events"),
+        (F.sum(micros) / F.lit(1_000_000.0)).alias("seconds"),
+    )
+
+
+def user_activity_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Time each user spent in each activity, summed over all runs."""
+    return activity_durations(activity_events(spark, root))
+
+
+USER_ACTIVITY_DURATIONS_SQL = (
+    'SELECT "user", activity, count(*)::BIGINT AS runs, sum(events)::BIGINT AS events, '
+    'sum(epoch_us("end") - epoch_us(start)) / 1000000.0 AS seconds FROM ('
+    + USER_ACTIVITY_RUNS_SQL
+    + ') GROUP BY "user", activity'
+)

@@ -207,3 +207,51 @@ PRODUCT_REVENUE_TOTALS_SQL = (
     "CAST(sum(p.price * s.num_pieces_sold) AS DECIMAL(38,2)) AS revenue "
     "FROM product_sales s JOIN products p ON s.product_id = p.product_id GROUP BY s.product_id"
 )
+
+
+def salting_report(
+    sale_rows: DataFrame, product_rows: DataFrame, hot_keys: int = HOT_KEYS, salts: int = SALTS
+) -> DataFrame:
+    """One row describing what salting does to the sales-to-products join.
+
+    ``largest_group_plain`` is the largest number of sales sharing one join
+    key, the input of the biggest join task without salting;
+    ``largest_group_salted`` the same for (key, salt) after salting.
+    ``matched_pairs`` counts the salted join's rows, which equal the plain
+    join's. All figures are Spark aggregates; only the hot keys reach the driver.
+    """
+    run = salted_avg_revenue(sale_rows, product_rows, hot_keys, salts)
+    plain = (
+        sale_rows.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.max("rows").alias("largest_group_plain"))
+    )
+    salted = (
+        run.salted_pairs.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", SALT)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.max("rows").alias("largest_group_salted"))
+    )
+    dims = replicate_hot_rows(product_rows.select("product_id"), "product_id", run.hot_keys, salts)
+    pairs = run.salted_pairs.join(dims, on=["product_id", SALT], how="inner").agg(
+        F.count(F.lit(1)).alias("matched_pairs")
+    )
+    one = F.lit(1).alias("_one")
+    return (
+        plain.select(one, "*")
+        .join(salted.select(one, "*"), on="_one")
+        .join(pairs.select(one, "*"), on="_one")
+        .select(
+            F.lit(len(run.hot_keys)).cast("long").alias("hot_keys"),
+            F.lit(salts).cast("int").alias("salts"),
+            "largest_group_plain",
+            "largest_group_salted",
+            "matched_pairs",
+        )
+    )
+
+
+def skewed_join_report(spark: SparkSession, root: str) -> DataFrame:
+    """Largest join task input with and without salting, and the matched pairs."""
+    return salting_report(sales(spark, root), products(spark, root))

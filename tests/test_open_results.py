@@ -117,3 +117,17 @@ def test_window_distinct_users_within_ten_percent(spark, tables):
     )
     assert set(got) == set(exact)
     assert all(abs(got[k] - n) <= 0.1 * n for k, n in exact.items())
+
+
+def test_skewed_join_report(spark, tables):
+    row = sales.skewed_join_report(spark, tables).collect()[0]
+    con = duck(tables)
+    plain = con.execute(
+        "SELECT max(c) FROM (SELECT count(*) AS c FROM product_sales WHERE product_id IS NOT NULL GROUP BY product_id)"
+    ).fetchone()[0]
+    pairs = con.execute(
+        "SELECT count(*) FROM product_sales s JOIN products p ON s.product_id = p.product_id"
+    ).fetchone()[0]
+    assert row.largest_group_plain == plain and row.matched_pairs == pairs
+    assert row.hot_keys == 100 and row.salts == 100
+    assert row.largest_group_salted * 10 < row.largest_group_plain

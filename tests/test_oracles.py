@@ -37,6 +37,7 @@ CASES = [
     (accounts.account_ledger, accounts.ACCOUNT_LEDGER_SQL),
     (accounts.account_final_balances, accounts.ACCOUNT_FINAL_BALANCES_SQL),
     (activity.user_activity_runs, activity.USER_ACTIVITY_RUNS_SQL),
+    (activity.user_activity_durations, activity.USER_ACTIVITY_DURATIONS_SQL),
     (activity.user_sessions_all, activity.USER_SESSIONS_ALL_SQL),
     (activity.activity_label_normalized, activity.ACTIVITY_LABEL_NORMALIZED_SQL),
 ]

@@ -38,6 +38,8 @@ SALTS = 100
 KNOWN_HOT_PRODUCT = "0"
 KNOWN_HOT_SALTS = 5
 
+SALE_COLUMNS = ["order_id", "product_id", "seller_id", "sale_date", "num_pieces_sold", "bill_raw_text"]
+
 
 def sales(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "product_sales")
@@ -53,11 +55,11 @@ class SaltedRevenue:
 
     result: DataFrame
     hot_keys: list
-    salted_pairs: DataFrame
+    salted_sales: DataFrame
 
     def largest_join_group(self) -> int:
         """Rows in the largest (product, salt) group of the salted sales."""
-        return largest_group(self.salted_pairs, ["product_id", SALT])
+        return largest_group(self.salted_sales, ["product_id", SALT])
 
 
 def salted_avg_revenue(
@@ -70,7 +72,7 @@ def salted_avg_revenue(
     hashed from the sale's columns. The sum is exact in decimals and divided
     by the count as a double, so the result does not depend on row order.
     """
-    sale_cols = sale_rows.select("order_id", "product_id", "seller_id", "sale_date", "num_pieces_sold", "bill_raw_text")
+    sale_cols = sale_rows.select(*SALE_COLUMNS)
     hot = hot_key_list(sale_cols, "product_id", hot_keys)
     facts = salt_facts(sale_cols, "product_id", hot, salts).select(
         "product_id", SALT, "num_pieces_sold"
@@ -81,7 +83,7 @@ def salted_avg_revenue(
     result = pairs.agg(
         F.try_divide(F.sum(revenue).cast("double"), F.count(revenue)).alias("avg_revenue")
     )
-    return SaltedRevenue(result=result, hot_keys=hot, salted_pairs=facts)
+    return SaltedRevenue(result=result, hot_keys=hot, salted_sales=facts)
 
 
 def skewed_avg_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -228,13 +230,13 @@ def salting_report(
         .agg(F.max("rows").alias("largest_group_plain"))
     )
     salted = (
-        run.salted_pairs.where(F.col("product_id").isNotNull())
+        run.salted_sales.where(F.col("product_id").isNotNull())
         .groupBy("product_id", SALT)
         .agg(F.count(F.lit(1)).alias("rows"))
         .agg(F.max("rows").alias("largest_group_salted"))
     )
     dims = replicate_hot_rows(product_rows.select("product_id"), "product_id", run.hot_keys, salts)
-    pairs = run.salted_pairs.join(dims, on=["product_id", SALT], how="inner").agg(
+    pairs = run.salted_sales.join(dims, on=["product_id", SALT], how="inner").agg(
         F.count(F.lit(1)).alias("matched_pairs")
     )
     one = F.lit(1).alias("_one")

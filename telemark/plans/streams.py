@@ -43,7 +43,7 @@ def run_to_table(
     each key's latest one.
     """
     target = StreamTarget.under(folder or new_run_folder(spark, name))
-    run(stream, target, mode, query_name=None)
+    run(stream, target, mode)
     result = read_result(spark, target, stream)
     if mode == "update":
         result = latest_versions(result, keys or [])

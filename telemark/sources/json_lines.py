@@ -19,12 +19,15 @@ whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LOG = logging.getLogger(__name__)
+
 # Variant type names that ``schema_of_variant`` gives JSON integers within BIGINT range.
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -173,7 +176,14 @@ def ingest_lines(
     quarantine = written.where(~F.col("valid")).select(key_col, file_col, line_col)
     if view_name:
         records.createOrReplaceTempView(view_name)
-    return IngestResult(records, quarantine, counts.get(True, 0), counts.get(False, 0))
+    result = IngestResult(records, quarantine, counts.get(True, 0), counts.get(False, 0))
+    LOG.info(
+        "ingested %d valid lines and quarantined %d into %s",
+        result.valid_lines,
+        result.quarantined_lines,
+        path,
+    )
+    return result
 
 
 def infer_line_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -90,3 +90,20 @@ def test_column_udf_with_nulls(spark):
     shout = column_udf(lambda s: None if s is None else s.upper() + "!", "string")
     df = spark.createDataFrame([("a",), (None,)], "s string")
     assert [r[0] for r in df.select(shout("s")).collect()] == ["A!", None]
+
+
+def test_ingest_writes_records_and_quarantine(spark, tables, scratch):
+    from telemark.sources.json_lines import ingest_lines
+    from telemark.sources.tables import read_table
+    from tests.oracle import duck
+
+    lines = read_table(spark, tables, "reading_lines")
+    result = ingest_lines(spark, lines, DEVICE_READING_SCHEMA, f"{scratch}/ingest", view_name="ingest_check")
+    total = duck(tables).execute("SELECT count(*) FROM reading_lines").fetchone()[0]
+    assert result.valid_lines + result.quarantined_lines == total
+    assert result.records.count() == result.valid_lines
+    assert spark.sql("SELECT count(*) FROM ingest_check").first()[0] == result.valid_lines
+    bad = {r.line_id: r.line for r in result.quarantine.collect()}
+    assert len(bad) == result.quarantined_lines
+    assert all(line is not None and r is not None for r, line in bad.items())
+    assert set(bad).isdisjoint({r.line_id for r in result.records.select("line_id").collect()})

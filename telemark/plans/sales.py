@@ -38,7 +38,10 @@ SALTS = 100
 KNOWN_HOT_PRODUCT = "0"
 KNOWN_HOT_SALTS = 5
 
-SALE_COLUMNS = ["order_id", "product_id", "seller_id", "sale_date", "num_pieces_sold", "bill_raw_text"]
+# Sale rows equal in order_id are copies of one sale, so order_id alone
+# identifies a row for hashing its salt; hashing it instead of every column
+# keeps the long bill text out of the scan.
+SALT_HASH_COLUMNS = ["order_id"]
 
 
 def sales(spark: SparkSession, root: str) -> DataFrame:
@@ -69,12 +72,13 @@ def salted_avg_revenue(
 
     The ``hot_keys`` most frequent product ids are salted: each of their
     product rows is copied once per salt and each of their sales gets one salt
-    hashed from the sale's columns. The sum is exact in decimals and divided
-    by the count as a double, so the result does not depend on row order.
+    hashed from its ``order_id``, so a rerun gives it the same salt. The sum
+    is exact in decimals and divided by the count as a double, so the result
+    does not depend on row order.
     """
-    sale_cols = sale_rows.select(*SALE_COLUMNS)
+    sale_cols = sale_rows.select("order_id", "product_id", "num_pieces_sold")
     hot = hot_key_list(sale_cols, "product_id", hot_keys)
-    facts = salt_facts(sale_cols, "product_id", hot, salts).select(
+    facts = salt_facts(sale_cols, "product_id", hot, salts, SALT_HASH_COLUMNS).select(
         "product_id", SALT, "num_pieces_sold"
     )
     dims = replicate_hot_rows(product_rows.select("product_id", "price"), "product_id", hot, salts)
@@ -101,16 +105,15 @@ def sales_join_salted_hot_product(spark: SparkSession, root: str) -> DataFrame:
     """Sales joined to products with product ``"0"`` spread over labels ``0_0``..``0_4``.
 
     The product row of ``"0"`` is copied once per label and each of its sales
-    takes one label hashed from the sale's columns; other products join on
+    takes one label hashed from its ``order_id``; other products join on
     their own id as label.
     """
     s = sales(spark, root)
-    cols = s.columns
     facts = s.select(
         "order_id",
         "product_id",
         "num_pieces_sold",
-        salt_label("product_id", KNOWN_HOT_PRODUCT, KNOWN_HOT_SALTS, cols).alias(
+        salt_label("product_id", KNOWN_HOT_PRODUCT, KNOWN_HOT_SALTS, SALT_HASH_COLUMNS).alias(
             "product_id_salted"
         ),
     ).where(F.col("product_id").isNotNull())

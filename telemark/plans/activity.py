@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from telemark.functions.time import nanos_to_timestamp
 from telemark.functions.udfs import clean_label
 from telemark.operators.classify import cleaned_label, fit_activity_model, has_features, predict_activity
-from telemark.operators.sequence import sequence_numbers
+from telemark.operators.sequence import DEFAULT_BUCKET_SECONDS, sequence_numbers
 from telemark.sources.tables import read_table
 
 # Row order within a user: event time, arrival time, sample index, then the
@@ -41,11 +41,13 @@ def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def activity_runs(events: DataFrame) -> DataFrame:
+def activity_runs(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Maximal stretches of a user's consecutive events with the same label.
 
     Labels compare exactly (case and spaces matter; null equals null). Returns
-    ``user, run_no, activity, start, end, events``.
+    ``user, run_no, activity, start, end, events``. ``bucket_seconds`` is the
+    time slice in which each user's rows are ordered (see
+    :func:`telemark.operators.sequence.sequence_numbers`).
     """
     rows = timed(events).select(F.col("User").alias("user"), *ORDER)
     numbered = sequence_numbers(
@@ -56,6 +58,7 @@ def activity_runs(events: DataFrame) -> DataFrame:
         carried=["gt"],
         starts_new=lambda cur, prev: ~_same(cur["gt"], prev["gt"]),
         out_col="run_no",
+        bucket_seconds=bucket_seconds,
     )
     return numbered.groupBy("user", "run_no").agg(
         F.min("gt").alias("activity"),
@@ -86,7 +89,11 @@ USER_ACTIVITY_RUNS_SQL = (
 )
 
 
-def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessions(
+    events: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
     """Per-user sessions: consecutive events at most ``gap_seconds`` apart.
 
     Rows with null ``x`` or null event time are dropped first. Each session
@@ -105,6 +112,7 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
         carried=["t"],
         starts_new=lambda cur, prev: (F.unix_micros(cur["t"]) - F.unix_micros(prev["t"])) > gap,
         out_col="session_no",
+        bucket_seconds=bucket_seconds,
     )
     first_seen = F.struct(*[F.col(c) for c in ORDER])
     per_label = numbered.groupBy("uid", "session_no", "gt").agg(

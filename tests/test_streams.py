@@ -248,3 +248,33 @@ def test_state_sessions_agree_with_session_windows(spark, scratch):
     b = sorted((r.uid, r.session_start, r.session_end, r.events) for r in by_window.collect())
     assert a == b and len(a) == 4
     assert all(r.activities == ["walk"] and r.xAvg == 1.0 for r in by_state.collect())
+
+
+def test_streamed_state_is_the_last_batch_run(spark, tables):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from telemark.plans import activity
+
+    runs = activity.user_activity_runs(spark, tables)
+    last = (
+        runs.withColumn("_r", F.row_number().over(Window.partitionBy("user").orderBy(F.desc("run_no"))))
+        .where("_r = 1")
+        .select("user", "activity", "start", "end")
+    )
+    state = streams.user_activity_state(spark, tables).select("user", "activity", "start", "end")
+    assert sorted(rows_of(state), key=repr) == sorted(rows_of(last), key=repr)
+
+
+ODD_CASES = [
+    (streams.user_activity_state, streams.USER_ACTIVITY_STATE_SQL),
+    (streams.user_sessions, streams.USER_SESSIONS_SQL),
+    (streams.user_session_event_counts, streams.USER_SESSION_EVENT_COUNTS_SQL),
+    (streams.activity_dedup_counts, streams.ACTIVITY_DEDUP_COUNTS_SQL),
+    (streams.watermarked_sliding_counts_append, streams.WATERMARKED_SLIDING_COUNTS_APPEND_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
+def test_stream_matches_duckdb_on_odd_rows(spark, odd_tables, query, sql):
+    assert_same(query(spark, odd_tables), odd_tables, sql, rel=1e-9)

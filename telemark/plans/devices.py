@@ -101,7 +101,7 @@ COUNTRY_HOT_AVERAGES_SQL = (
 
 # Spark SQL run over the ``device_readings`` view: distinct devices per country,
 # the 100 largest, ties by country code with the null group first.
-COUNTRY_DEVICE_TOP100_SPARK_SQL = """
+COUNTRY_DEVICE_TOP_HUNDRED_SPARK_SQL = """
 SELECT cca3, count(DISTINCT device_id) AS device_count
 FROM device_readings
 GROUP BY cca3
@@ -113,10 +113,10 @@ LIMIT 100
 def country_device_top100(spark: SparkSession, root: str) -> DataFrame:
     """The 100 country codes with the most distinct devices, in SQL over a named view."""
     readings(spark, root).createOrReplaceTempView("device_readings")
-    return spark.sql(COUNTRY_DEVICE_TOP100_SPARK_SQL)
+    return spark.sql(COUNTRY_DEVICE_TOP_HUNDRED_SPARK_SQL)
 
 
-COUNTRY_DEVICE_TOP100_SQL = (
+COUNTRY_DEVICE_TOP_HUNDRED_SQL = (
     "SELECT cca3, count(DISTINCT device_id)::BIGINT AS device_count FROM device_readings "
     "GROUP BY cca3 ORDER BY device_count DESC, cca3 ASC NULLS FIRST LIMIT 100"
 )
@@ -159,7 +159,7 @@ def chatty_devices_top100(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-CHATTY_DEVICES_TOP100_SQL = (
+CHATTY_DEVICES_TOP_HUNDRED_SQL = (
     "SELECT device_id, count(*)::BIGINT AS readings FROM device_readings "
     "WHERE device_id IS NOT NULL GROUP BY device_id ORDER BY readings DESC, device_id ASC LIMIT 100"
 )

@@ -134,7 +134,7 @@ def hot_products_top100(spark: SparkSession, root: str) -> DataFrame:
     return top_keys(sales(spark, root), "product_id", HOT_KEYS, count_col="sales")
 
 
-HOT_PRODUCTS_TOP100_SQL = (
+HOT_PRODUCTS_TOP_HUNDRED_SQL = (
     "SELECT product_id, count(*)::BIGINT AS sales FROM product_sales WHERE product_id IS NOT NULL "
     "GROUP BY product_id ORDER BY sales DESC, product_id ASC LIMIT 100"
 )

@@ -13,12 +13,12 @@ CASES = [
     (devices.hot_reading_projection, devices.HOT_READING_PROJECTION_SQL),
     (devices.charged_devices_by_co2, devices.CHARGED_DEVICES_BY_CO2_SQL),
     (devices.country_hot_averages, devices.COUNTRY_HOT_AVERAGES_SQL),
-    (devices.country_device_top100, devices.COUNTRY_DEVICE_TOP100_SQL),
+    (devices.country_device_top100, devices.COUNTRY_DEVICE_TOP_HUNDRED_SQL),
     (devices.high_co2_readings, devices.HIGH_CO2_READINGS_SQL),
-    (devices.chatty_devices_top100, devices.CHATTY_DEVICES_TOP100_SQL),
+    (devices.chatty_devices_top100, devices.CHATTY_DEVICES_TOP_HUNDRED_SQL),
     (devices.reading_temp_fahrenheit, devices.READING_TEMP_FAHRENHEIT_SQL),
     (sales.skewed_avg_revenue, sales.SKEWED_AVG_REVENUE_SQL),
-    (sales.hot_products_top100, sales.HOT_PRODUCTS_TOP100_SQL),
+    (sales.hot_products_top100, sales.HOT_PRODUCTS_TOP_HUNDRED_SQL),
     (sales.product_sale_counts, sales.PRODUCT_SALE_COUNTS_SQL),
     (sales.sales_with_price, sales.SALES_WITH_PRICE_SQL),
     (sales.product_revenue_totals, sales.PRODUCT_REVENUE_TOTALS_SQL),

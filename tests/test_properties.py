@@ -53,7 +53,7 @@ def test_swap_twice_is_identity_and_positives_first_permutes(spark, lists):
 
 
 def _brute_runs(events, gap_us=None):
-    """Reference numbering by a plain loop over each key's rows in order."""
+    """Expected numbering from a plain loop over each key's rows in order."""
     out = {}
     by_key = {}
     for e in events:

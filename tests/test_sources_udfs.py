@@ -30,6 +30,7 @@ def test_device_queries_after_a_json_round_trip(spark, tables, scratch):
 
 def test_json_reader_keeps_bad_lines_aside(spark, scratch):
     os.makedirs(f"{scratch}/j")
+    # Made up for the test: two readings around one deliberately truncated line.
     with open(f"{scratch}/j/part.json", "w") as f:
         f.write('{"device_id": 1, "temp": 20}\n{"device_id": \n{"device_id": 2}\n')
     df = read_json(spark, f"{scratch}/j", DEVICE_READING_SCHEMA, corrupt_col="_corrupt")

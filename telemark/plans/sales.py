@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemark.operators.skew import (
@@ -101,24 +101,49 @@ SKEWED_AVG_REVENUE_SQL = (
 )
 
 
-def sales_join_salted_hot_product(spark: SparkSession, root: str) -> DataFrame:
+def label_hot_sales(sale_rows: DataFrame, hot_value: str = KNOWN_HOT_PRODUCT, salts: int = KNOWN_HOT_SALTS) -> DataFrame:
+    """Add ``product_id_salted``: the id itself, or ``hot_value_k`` for the hot product.
+
+    ``k`` is hashed from the sale's ``order_id``, so reruns agree. Hashing
+    cannot tell exact copies apart, so a small check counts the hot sales and
+    the labels they got; if fewer than ``min(salts, sales)`` labels are used
+    (in practice only when the hot product has a handful of sales), its sales
+    are numbered one by one and labelled by that number instead, so every
+    label is used.
+    """
+    labelled = sale_rows.withColumn(
+        "product_id_salted", salt_label("product_id", hot_value, salts, SALT_HASH_COLUMNS)
+    )
+    is_hot = F.coalesce(F.col("product_id") == F.lit(hot_value), F.lit(False))
+    hot = labelled.where(is_hot)
+    stats = hot.agg(
+        F.count(F.lit(1)).alias("sales"), F.count_distinct("product_id_salted").alias("labels")
+    ).first()
+    if stats["labels"] >= min(salts, stats["sales"]):
+        return labelled
+    numbered = hot.withColumn(
+        "product_id_salted",
+        F.concat(
+            F.col("product_id"),
+            F.lit("_"),
+            F.pmod(F.row_number().over(Window.orderBy(*sale_rows.columns)) - 1, F.lit(salts)).cast("string"),
+        ),
+    )
+    return labelled.where(~is_hot).unionByName(numbered)
+
+
+def salted_hot_product_join(sale_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
     """Sales joined to products with product ``"0"`` spread over labels ``0_0``..``0_4``.
 
     The product row of ``"0"`` is copied once per label and each of its sales
-    takes one label hashed from its ``order_id``; other products join on
+    takes one label (see :func:`label_hot_sales`); other products join on
     their own id as label.
     """
-    s = sales(spark, root)
-    facts = s.select(
-        "order_id",
-        "product_id",
-        "num_pieces_sold",
-        salt_label("product_id", KNOWN_HOT_PRODUCT, KNOWN_HOT_SALTS, SALT_HASH_COLUMNS).alias(
-            "product_id_salted"
-        ),
-    ).where(F.col("product_id").isNotNull())
+    facts = label_hot_sales(
+        sale_rows.select("order_id", "product_id", "num_pieces_sold").where(F.col("product_id").isNotNull())
+    )
     dims = replicate_labelled(
-        products(spark, root).select("product_id", "price"),
+        product_rows.select("product_id", "price"),
         "product_id",
         KNOWN_HOT_PRODUCT,
         KNOWN_HOT_SALTS,
@@ -129,6 +154,11 @@ def sales_join_salted_hot_product(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_join_salted_hot_product(spark: SparkSession, root: str) -> DataFrame:
+    """Sales joined to products with the known hot product spread over five salted labels."""
+    return salted_hot_product_join(sales(spark, root), products(spark, root))
+
+
 def hot_products_top100(spark: SparkSession, root: str) -> DataFrame:
     """The 100 most frequent non-null product ids with their sale counts."""
     return top_keys(sales(spark, root), "product_id", HOT_KEYS, count_col="sales")

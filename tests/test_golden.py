@@ -136,3 +136,21 @@ def test_counters(spark):
     assert n == {2: 1, 3: 2, 4: 3, 1: 4, 5: 1}
     capped = {r.txn_id: (r.value, r.refused) for r in capped_counter(txn_counter(txns), cap=2).collect()}
     assert capped[1] == (2, True) and capped[4] == (2, True) and capped[3] == (2, False)
+
+
+def test_five_copies_of_a_hot_sale_use_all_five_labels(spark):
+    from telemark.plans.sales import salted_hot_product_join
+
+    sale = (7, "0", "s", dt.date(2024, 3, 1), 2, "bill")
+    rows = [sale] * 5 + [(8, "1", "s", dt.date(2024, 3, 1), 1, None), (9, None, "s", dt.date(2024, 3, 2), 1, None)]
+    sales_df = spark.createDataFrame(
+        rows, "order_id long, product_id string, seller_id string, sale_date date, num_pieces_sold long, bill_raw_text string"
+    )
+    products_df = spark.createDataFrame(
+        [("0", "Hot", Decimal("2.50")), ("1", "Cold", Decimal("1.00"))],
+        "product_id string, product_name string, price decimal(12,2)",
+    )
+    out = salted_hot_product_join(sales_df, products_df).collect()
+    assert sorted(r.product_id_salted for r in out if r.product_id == "0") == [f"0_{k}" for k in range(5)]
+    assert [(r.order_id, r.product_id_salted) for r in out if r.product_id == "1"] == [(8, "1")]
+    assert len(out) == 6

@@ -161,13 +161,18 @@ def _segments(rows: pd.DataFrame, gap_us: int) -> list[list]:
     ]
 
 
+def _first_seen(entry: list) -> tuple:
+    """Sort key of a label's first row: time, arrival, index, then the label, nulls last."""
+    return (entry[0], entry[1], entry[2], entry[3] is None, entry[3] or "")
+
+
 def _merge_labels(a: list, b: list) -> list:
     first: dict = {}
     for entry in a + b:
         label = entry[3]
-        if label not in first or entry[:3] < first[label][:3]:
+        if label not in first or _first_seen(entry) < _first_seen(first[label]):
             first[label] = entry
-    return sorted(first.values(), key=lambda e: e[:3])
+    return sorted(first.values(), key=_first_seen)
 
 
 def _merge_sessions(sessions: list[list], gap_us: int) -> list[list]:

@@ -44,7 +44,7 @@ def run_to_table(
     """
     target = StreamTarget.under(folder or new_run_folder(spark, name))
     run(stream, target, mode)
-    result = read_result(spark, target, stream)
+    result = read_result(spark, target, stream, mode)
     if mode == "update":
         result = latest_versions(result, keys or [])
     return result

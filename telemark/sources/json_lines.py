@@ -158,6 +158,8 @@ def ingest_lines(
 ) -> IngestResult:
     """Validate ``lines`` once and write records and quarantine to ``folder``.
 
+    ``folder`` must not hold an earlier ingestion: nothing is overwritten.
+
     One pass writes a table partitioned by ``valid``: valid lines carry their
     typed fields (the raw text is not kept twice), invalid ones their key,
     source file and text. Records and quarantine are read back from the two
@@ -169,7 +171,7 @@ def ingest_lines(
         file_col, F.when(~F.col("valid"), F.col(file_col))
     )
     path = f"{folder.rstrip('/')}/lines"
-    table.write.mode("overwrite").partitionBy("valid").parquet(path)
+    table.write.mode("errorifexists").partitionBy("valid").parquet(path)
     written = spark.read.schema(table.schema).parquet(path)
     counts = {bool(r["valid"]): int(r["count"]) for r in written.groupBy("valid").count().collect()}
     records = written.where(F.col("valid")).select(key_col, *schema.fieldNames())

@@ -3,18 +3,19 @@
 Every sink writes a table under a folder of the caller's choice and keeps its
 progress in a checkpoint beside it, so a stopped query resumes where it left
 off. The memory sink is avoided: it lives in the driver and would have to hold
-the whole result there.
+the whole result there. No sink deletes or overwrites anything:
 
 - append: Spark's file sink, which commits each micro-batch exactly once;
-- complete: each micro-batch overwrites the table with the full result; a
-  replayed batch overwrites it again with the same rows;
-- update: each micro-batch's changed rows are written to their own
-  ``batch_epoch`` partition, replaced whole on replay; the current value per key
-  is the row of its latest epoch.
+- complete and update: each micro-batch is written to a new attempt folder
+  under ``batch_epoch=N``; a batch replayed after a failure writes another
+  attempt, and readers use one committed attempt (one with ``_SUCCESS``) per
+  epoch. Complete mode reads the latest epoch; update mode reads every epoch
+  and keeps each key's latest version.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,22 +39,10 @@ class StreamTarget:
         return cls(table=f"{folder}/table", checkpoint=f"{folder}/checkpoint")
 
 
-def _overwrite(path: str):
+def _write_epoch(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _versioned(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH)
-            .parquet(path)
-        )
+        attempt = f"{path}/{EPOCH}={epoch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(attempt)
 
     return write
 
@@ -74,10 +63,8 @@ def start(
     writer = df.writeStream.option("checkpointLocation", target.checkpoint).outputMode(mode)
     if mode == "append":
         writer = writer.format("parquet").option("path", target.table)
-    elif mode == "complete":
-        writer = writer.foreachBatch(_overwrite(target.table))
-    elif mode == "update":
-        writer = writer.foreachBatch(_versioned(target.table))
+    elif mode in ("complete", "update"):
+        writer = writer.foreachBatch(_write_epoch(target.table))
     else:
         raise ValueError(f"unknown output mode {mode!r}")
     if query_name:
@@ -98,17 +85,56 @@ def run(df: DataFrame, target: StreamTarget, mode: str, query_name: str | None =
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_epochs(spark: SparkSession, table: str) -> dict[int, str]:
+    """Each epoch written by a complete- or update-mode sink, with one committed attempt."""
+    root, fs = _fs(spark, table)
+    if not fs.exists(root):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(f"{EPOCH}=")):
+            continue
+        epoch = int(name.split("=", 1)[1])
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(status.getPath())
+            if a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS"))
+        )
+        if attempts:
+            found[epoch] = attempts[0]
+    return found
+
 
+def read_result(spark: SparkSession, target: StreamTarget, like: DataFrame, mode: str = "append") -> DataFrame:
+    """The sink's table, or an empty table of the stream's schema if nothing was written.
 
-def read_result(spark: SparkSession, target: StreamTarget, like: DataFrame) -> DataFrame:
-    """The sink's table, or an empty table of the stream's schema if nothing was written."""
-    if _exists(spark, target.table):
-        return spark.read.parquet(target.table)
-    return spark.createDataFrame([], like.schema)
+    For ``complete`` the latest committed epoch; for ``update`` every committed
+    epoch with its ``batch_epoch`` number; for ``append`` the file sink's table.
+    """
+    empty = spark.createDataFrame([], like.schema)
+    if mode == "append":
+        root, fs = _fs(spark, target.table)
+        return spark.read.parquet(target.table) if fs.exists(root) else empty
+    epochs = committed_epochs(spark, target.table)
+    if not epochs:
+        return empty if mode == "complete" else empty.withColumn(EPOCH, F.lit(0).cast("long")).limit(0)
+    if mode == "complete":
+        return spark.read.schema(like.schema).parquet(epochs[max(epochs)])
+    parts = [
+        spark.read.schema(like.schema).parquet(path).withColumn(EPOCH, F.lit(epoch).cast("long"))
+        for epoch, path in sorted(epochs.items())
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from telemark.plans import streams
 from telemark.streaming import windows
-from telemark.streaming.sinks import StreamTarget, run
+from telemark.streaming.sinks import StreamTarget, read_result, run
 from telemark.streaming.sources import stream_files, timed_events
 from telemark.sources.tables import ACTIVITY_EVENT_SCHEMA
 from tests.oracle import assert_same, rows_of
@@ -138,7 +138,7 @@ def test_dedup_then_count_and_sessions_with_late_rows(spark, scratch):
 def test_activity_state_across_batches(spark, scratch):
     import os
 
-    from telemark.streaming.sinks import StreamTarget, run
+    from telemark.streaming.sinks import StreamTarget, read_result, run
     from telemark.streaming.state import activity_state
 
     src = f"{scratch}/src"
@@ -153,8 +153,9 @@ def test_activity_state_across_batches(spark, scratch):
         ],
     )
     target = StreamTarget.under(f"{scratch}/out")
-    run(activity_state(streams.state_input(_source(spark, src))), target, "update")
-    versions = spark.read.parquet(target.table).orderBy("batch_epoch").collect()
+    stream = activity_state(streams.state_input(_source(spark, src)))
+    run(stream, target, "update")
+    versions = read_result(spark, target, stream, "update").orderBy("batch_epoch").collect()
     import datetime as dt
 
     base = dt.datetime(2024, 1, 1)
@@ -278,3 +279,23 @@ ODD_CASES = [
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
 def test_stream_matches_duckdb_on_odd_rows(spark, odd_tables, query, sql):
     assert_same(query(spark, odd_tables), odd_tables, sql, rel=1e-9)
+
+
+def test_replayed_epoch_is_read_once(spark, scratch):
+    from telemark.streaming.sinks import _write_epoch, committed_epochs
+
+    target = StreamTarget.under(f"{scratch}/out")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    second = spark.createDataFrame([("a", 3)], "k string, v long")
+    write = _write_epoch(target.table)
+    write(first, 0)
+    write(first, 0)
+    write(second, 1)
+    assert sorted(committed_epochs(spark, target.table)) == [0, 1]
+    latest = read_result(spark, target, first, "complete")
+    assert sorted(tuple(r) for r in latest.collect()) == [("a", 3)]
+    versions = read_result(spark, target, first, "update")
+    assert versions.count() == 3
+    from telemark.streaming.sinks import latest_versions
+
+    assert sorted(tuple(r) for r in latest_versions(versions, ["k"]).collect()) == [("a", 3), ("b", 2)]

@@ -9,7 +9,7 @@ one task; their statistics then aggregate with map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.time import nanos_to_timestamp
@@ -237,3 +237,76 @@ USER_ACTIVITY_DURATIONS_SQL = (
     + USER_ACTIVITY_RUNS_SQL
     + ') GROUP BY "user", activity'
 )
+
+
+LATENESS_SECONDS = 30 * 60
+ARRIVAL_BUCKET_MS = 60_000
+
+
+def late_events(
+    events: DataFrame,
+    lateness_seconds: int = LATENESS_SECONDS,
+    window: str = "10 minutes",
+    arrival_bucket_ms: int = ARRIVAL_BUCKET_MS,
+) -> DataFrame:
+    """Per event-time window: events, and events that arrived too late for a watermark.
+
+    An event is late when its event time is more than ``lateness_seconds``
+    behind the latest event time among events that arrived strictly before it
+    (by ``Arrival_Time``): the rows an event-time watermark of that delay
+    would drop, at the finest granularity. The running maximum over arrival
+    order is split by arrival minute: a window within each minute, and a small
+    per-minute table whose prefix maximum carries the earlier minutes, so no
+    task sees more than one minute of arrivals.
+    """
+    rows = timed(events).select("Arrival_Time", F.unix_micros("t").alias("us"), "t")
+    bucket = F.call_function("div", F.col("Arrival_Time"), F.lit(arrival_bucket_ms))
+    staged = rows.withColumn("_arrival_bucket", bucket)
+    earlier = (
+        Window.partitionBy("_arrival_bucket")
+        .orderBy("Arrival_Time")
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    staged = staged.withColumn("_in_bucket", F.max("us").over(earlier))
+    per_bucket = staged.groupBy("_arrival_bucket").agg(F.max("us").alias("_bucket_max"))
+    prefix = per_bucket.select(
+        "_arrival_bucket",
+        F.max("_bucket_max")
+        .over(Window.orderBy("_arrival_bucket").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"),
+    )
+    seen = staged.join(prefix, on="_arrival_bucket", how="inner").withColumn(
+        "_latest_seen", F.greatest("_before", "_in_bucket")
+    )
+    late = F.col("us") < F.col("_latest_seen") - F.lit(lateness_seconds * 1_000_000)
+    return (
+        seen.groupBy(F.window("t", window).alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(late, 1)).alias("late_events"),
+        )
+        .select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "events",
+            "late_events",
+        )
+    )
+
+
+def window_late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events per 10-minute window and how many arrived over 30 minutes behind the stream."""
+    return late_events(activity_events(spark, root))
+
+
+WINDOW_LATE_EVENTS_SQL = (
+    "WITH e AS (SELECT Arrival_Time AS a, epoch_us(make_timestamp(Creation_Time // 1000)) AS us "
+    "FROM activity_events WHERE Creation_Time IS NOT NULL), "
+    "m AS (SELECT a, max(us) AS mx FROM e GROUP BY a), "
+    "p AS (SELECT a, max(mx) OVER (ORDER BY a ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM m), "
+    "j AS (SELECT e.us, p.before FROM e JOIN p USING (a)) "
+    "SELECT make_timestamp((us // 600000000) * 600000000) AS window_start, "
+    "make_timestamp((us // 600000000) * 600000000 + 600000000) AS window_end, "
+    "count(*)::BIGINT AS events, count(*) FILTER (WHERE us < before - 1800000000)::BIGINT AS late_events "
+    "FROM j GROUP BY 1, 2"
+)

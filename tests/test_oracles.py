@@ -39,6 +39,7 @@ CASES = [
     (activity.user_activity_runs, activity.USER_ACTIVITY_RUNS_SQL),
     (activity.user_activity_durations, activity.USER_ACTIVITY_DURATIONS_SQL),
     (activity.user_sessions_all, activity.USER_SESSIONS_ALL_SQL),
+    (activity.window_late_events, activity.WINDOW_LATE_EVENTS_SQL),
     (activity.activity_label_normalized, activity.ACTIVITY_LABEL_NORMALIZED_SQL),
 ]
 

@@ -174,3 +174,42 @@ def test_heavy_hitters_guarantees(spark, tables):
             assert pid not in got
     for pid, est in got.items():
         assert abs(est - exact[pid]) <= 0.005 * n
+
+
+def test_late_events_match_a_loop_over_arrival_order(spark):
+    from telemark.plans.activity import late_events
+    from telemark.sources.tables import ACTIVITY_EVENT_SCHEMA
+
+    rng = random.Random(21)
+    epoch = 1_709_251_200  # 2024-03-01 00:00:00 UTC
+    rows = []
+    for i in range(1500):
+        arrival_s = rng.randrange(0, 6 * 3600)
+        delay = rng.choice([0, 5, 60, 0, 2400, 4000, 9000])
+        event_s = arrival_s - delay
+        arrival_ms = (epoch + arrival_s) * 1000 + rng.choice([0, 0, 500])
+        rows.append((arrival_ms, (epoch + event_s) * 1_000_000_000 + i, "d", i, "m", "u", "walk", 1.0, 0.0, 9.8))
+    df = spark.createDataFrame(rows, ACTIVITY_EVENT_SCHEMA)
+    got = {
+        (r.window_start.replace(tzinfo=None), r.events, r.late_events)
+        for r in late_events(df, lateness_seconds=1800, arrival_bucket_ms=60_000).collect()
+    }
+    by_arrival = sorted(rows, key=lambda r: r[0])
+    windows: dict = {}
+    latest_before = None
+    i = 0
+    while i < len(by_arrival):
+        j = i
+        while j < len(by_arrival) and by_arrival[j][0] == by_arrival[i][0]:
+            j += 1
+        for r in by_arrival[i:j]:
+            us = r[1] // 1000
+            start = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=(us // 600_000_000) * 600_000_000)
+            n, late = windows.get(start, (0, 0))
+            is_late = latest_before is not None and us < latest_before - 1_800_000_000
+            windows[start] = (n + 1, late + int(is_late))
+        top = max(r[1] // 1000 for r in by_arrival[i:j])
+        latest_before = top if latest_before is None else max(latest_before, top)
+        i = j
+    assert got == {(k, n, late) for k, (n, late) in windows.items()}
+    assert sum(late for _, _, late in got) > 0

@@ -205,3 +205,32 @@ def country_temp_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
         .agg(quantiles.alias("q"))
         .select("cca3", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def country_co2_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and maximum CO2 level per country code and UTC hour of the reading.
+
+    The hour is the reading's epoch-millisecond timestamp truncated to whole
+    hours, computed in integer milliseconds so no time zone is involved.
+    Readings with a null timestamp or CO2 level are left out.
+    """
+    hour_ms = F.lit(3_600_000)
+    ts = F.col("timestamp")
+    hour = F.timestamp_millis(ts - F.pmod(ts, hour_ms))
+    return (
+        readings(spark, root)
+        .where(F.col("timestamp").isNotNull() & F.col("c02_level").isNotNull())
+        .groupBy("cca3", hour.alias("hour"))
+        .agg(
+            F.avg("c02_level").alias("avg_co2"),
+            F.max("c02_level").alias("max_co2"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+    )
+
+
+COUNTRY_CO2_HOURLY_SQL = (
+    "SELECT cca3, make_timestamp((\"timestamp\" - (\"timestamp\" % 3600000)) * 1000) AS hour, "
+    "avg(c02_level)::DOUBLE AS avg_co2, max(c02_level) AS max_co2, count(*)::BIGINT AS readings "
+    "FROM device_readings WHERE \"timestamp\" IS NOT NULL AND c02_level IS NOT NULL GROUP BY 1, 2"
+)

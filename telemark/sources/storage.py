@@ -13,10 +13,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session."""
+    """The cluster's shared checkpoint folder, read from the session.
+
+    ``spark.checkpoint.dir`` comes first; a checkpoint folder set on the
+    SparkContext at run time (``setCheckpointDir``) is used when it is absent.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints"

@@ -7,8 +7,9 @@ appear here, each where it fits:
 - aggregate before joining when the result is per product, so map-side
   partial aggregation collapses the hot key before any shuffle;
 - salt the hot keys when the join itself must produce every matched pair;
-- leave small products tables to Catalyst's size-checked broadcast, with
-  adaptive execution splitting skewed partitions when it is not broadcast.
+- for a per-sale lookup, broadcast the products table after counting that it
+  is small, and salt the hot keys when it is not
+  (:func:`telemark.operators.skew.join_dimension`).
 """
 
 from __future__ import annotations

@@ -234,3 +234,33 @@ COUNTRY_CO2_HOURLY_SQL = (
     "avg(c02_level)::DOUBLE AS avg_co2, max(c02_level) AS max_co2, count(*)::BIGINT AS readings "
     "FROM device_readings WHERE \"timestamp\" IS NOT NULL AND c02_level IS NOT NULL GROUP BY 1, 2"
 )
+
+
+DAY_MS = 86_400_000
+
+
+def device_battery_drain(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, the least-squares slope of battery level over time, in levels per day.
+
+    ``regr_slope`` is an algebraic aggregate (counts, sums and co-moments),
+    so it combines map-side and a device with a large share of the readings
+    costs no more than any other. Readings with a null device, battery level
+    or timestamp are left out; a device needs two distinct times for a slope.
+    """
+    days = F.col("timestamp") / F.lit(float(DAY_MS))
+    return (
+        readings(spark, root)
+        .where(F.col("device_id").isNotNull())
+        .groupBy("device_id")
+        .agg(
+            F.regr_slope(F.col("battery_level").cast("double"), days).alias("level_per_day"),
+            F.regr_count(F.col("battery_level").cast("double"), days).alias("readings"),
+        )
+    )
+
+
+DEVICE_BATTERY_DRAIN_SQL = (
+    "SELECT device_id, regr_slope(CAST(battery_level AS DOUBLE), \"timestamp\" / 86400000.0) AS level_per_day, "
+    "regr_count(CAST(battery_level AS DOUBLE), \"timestamp\" / 86400000.0)::BIGINT AS readings "
+    "FROM device_readings WHERE device_id IS NOT NULL GROUP BY device_id"
+)

@@ -8,10 +8,11 @@ top-k rather than a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.udfs import celsius_to_fahrenheit
+from telemark.operators.sequence import sequence_numbers
 from telemark.sources.tables import DEVICE_READING_SCHEMA, read_table
 
 READING_COLUMNS = [f.name for f in DEVICE_READING_SCHEMA.fields]
@@ -264,3 +265,59 @@ DEVICE_BATTERY_DRAIN_SQL = (
     "regr_count(CAST(battery_level AS DOUBLE), \"timestamp\" / 86400000.0)::BIGINT AS readings "
     "FROM device_readings WHERE device_id IS NOT NULL GROUP BY device_id"
 )
+
+
+SILENT_GAP_SECONDS = 3600
+
+
+def silent_gaps(readings_df: DataFrame, min_gap_seconds: int = SILENT_GAP_SECONDS) -> DataFrame:
+    """Gaps of more than ``min_gap_seconds`` between consecutive readings of a device.
+
+    Readings are grouped into stretches whose consecutive times are at most
+    the gap apart, with :func:`telemark.operators.sequence.sequence_numbers`,
+    so a device with a large share of the readings is ordered in time
+    buckets, not in one task. A gap runs from the end of one stretch to the
+    start of the next; a device has at most one stretch per gap length of
+    history, so the final per-device window is small.
+    """
+    rows = readings_df.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "device_id", F.timestamp_millis("timestamp").alias("t")
+    )
+    gap = min_gap_seconds * 1_000_000
+    numbered = sequence_numbers(
+        rows,
+        keys=["device_id"],
+        order=["t"],
+        time_col="t",
+        carried=["t"],
+        starts_new=lambda cur, prev: (F.unix_micros(cur["t"]) - F.unix_micros(prev["t"])) > gap,
+        out_col="stretch",
+    )
+    stretches = numbered.groupBy("device_id", "stretch").agg(
+        F.min("t").alias("first"), F.max("t").alias("last")
+    )
+    following = F.lead("first").over(Window.partitionBy("device_id").orderBy("stretch"))
+    return (
+        stretches.withColumn("gap_end", following)
+        .where(F.col("gap_end").isNotNull())
+        .select(
+            "device_id",
+            F.col("last").alias("gap_start"),
+            "gap_end",
+            ((F.unix_micros("gap_end") - F.unix_micros("last")) / F.lit(1_000_000.0)).alias("seconds"),
+        )
+    )
+
+
+def device_silent_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every gap of more than an hour between consecutive readings of a device."""
+    return silent_gaps(readings(spark, root), SILENT_GAP_SECONDS)
+
+
+DEVICE_SILENT_GAPS_SQL = (
+    "WITH r AS (SELECT device_id, make_timestamp(\"timestamp\" * 1000) AS t FROM device_readings "
+    "WHERE device_id IS NOT NULL AND \"timestamp\" IS NOT NULL), "
+    "l AS (SELECT device_id, lag(t) OVER (PARTITION BY device_id ORDER BY t) AS prev, t FROM r) "
+    "SELECT device_id, prev AS gap_start, t AS gap_end, (epoch_us(t) - epoch_us(prev)) / 1000000.0 AS seconds "
+    "FROM l WHERE epoch_us(t) - epoch_us(prev) > 3600000000"
+)

@@ -19,6 +19,7 @@ CASES = [
     (devices.reading_temp_fahrenheit, devices.READING_TEMP_FAHRENHEIT_SQL),
     (devices.country_co2_hourly, devices.COUNTRY_CO2_HOURLY_SQL),
     (devices.device_battery_drain, devices.DEVICE_BATTERY_DRAIN_SQL),
+    (devices.device_silent_gaps, devices.DEVICE_SILENT_GAPS_SQL),
     (sales.skewed_avg_revenue, sales.SKEWED_AVG_REVENUE_SQL),
     (sales.hot_products_top100, sales.HOT_PRODUCTS_TOP_HUNDRED_SQL),
     (sales.product_sale_counts, sales.PRODUCT_SALE_COUNTS_SQL),

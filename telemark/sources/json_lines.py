@@ -32,10 +32,15 @@ LOG = logging.getLogger(__name__)
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+# White space trimmed from both ends of a line: space, tab, line feed, carriage
+# return, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def trimmed(line: str | Column) -> Column:
     """The line without surrounding white space."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def kind_of_type(type_name: Column, value: Column | None = None) -> Column:
@@ -79,11 +84,9 @@ def _path(name: str) -> str:
 
 
 def _object_check(text: Column, parsed: Column) -> Column:
+    # A text that parses, starts with "{" and ends with "}" is one JSON object.
     return F.coalesce(
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT<")
-        & text.startswith("{")
-        & text.endswith("}"),
+        parsed.isNotNull() & text.startswith("{") & text.endswith("}"),
         F.lit(False),
     )
 
@@ -112,7 +115,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
     kinds = [f"_kind_{i}" for i in range(len(names))]
     staged = _parsed(lines, line_col).select(
         *lines.columns,
-        "_v",
+        "_text",
         _object_check(F.col("_text"), F.col("_v")).alias("_object"),
         *[
             F.schema_of_variant(F.try_variant_get(F.col("_v"), _path(n), "variant")).alias(k)
@@ -120,20 +123,21 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
         ],
     )
     staged = staged.select(
-        *lines.columns, "_v", "_object", *[kind_of_type(F.col(k)).alias(k) for k in kinds]
+        *lines.columns, "_text", "_object", *[kind_of_type(F.col(k)).alias(k) for k in kinds]
     )
     ok = F.col("_object")
     for field, k in zip(schema.fields, kinds):
         kind = F.col(k)
         ok = ok & (kind.isNull() | (kind == "null") | kind.isin(*_allowed(field.dataType)))
-    typed = [
-        F.when(F.col("valid"), F.try_variant_get(F.col("_v"), _path(f.name), f.dataType.simpleString()))
-        .cast(f.dataType)
-        .alias(f.name)
-        for f in schema.fields
-    ]
     keep = [c for c in lines.columns if c not in names]
-    return staged.withColumn("valid", F.coalesce(ok, F.lit(False))).select(*keep, "valid", *typed)
+    checked = staged.select(*keep, "_text", F.coalesce(ok, F.lit(False)).alias("valid"))
+    # On a valid line every present field already holds its declared JSON type,
+    # so Spark's JSON reader under the declared schema gives the same values,
+    # faster than one variant lookup per field.
+    record = F.when(F.col("valid"), F.from_json(F.col("_text"), schema))
+    return checked.withColumn("_record", record).select(
+        *keep, "valid", *[F.col("_record").getField(n).alias(n) for n in names]
+    )
 
 
 @dataclass

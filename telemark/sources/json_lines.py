@@ -12,9 +12,9 @@ field and without an inference pass, whether the line is a valid record:
 - a ``STRING`` field holds null or a JSON string;
 - missing fields are null and unknown fields are ignored.
 
-Valid lines become typed rows; every other line is kept, verbatim, for a
-quarantine table. All checks are Spark expressions, so they run inside
-whole-stage code generation on the executors.
+Valid lines become typed rows, read by Spark's JSON reader under the declared
+schema; every other line is kept, verbatim, for a quarantine table. All checks
+are Spark expressions evaluated on the executors.
 """
 
 from __future__ import annotations

@@ -108,3 +108,67 @@ def test_ingest_writes_records_and_quarantine(spark, tables, scratch):
     assert len(bad) == result.quarantined_lines
     assert all(line is not None and r is not None for r, line in bad.items())
     assert set(bad).isdisjoint({r.line_id for r in result.records.select("line_id").collect()})
+
+
+# Made-up device JSON lines, one per rule of the strict reading schema.
+JSON_CASES = [
+    ('{"device_id": 1, "temp": 20, "cn": "Peru"}', True),
+    ('  {"device_id": 2}\t', True),
+    ("{}", True),
+    ('{"device_id": null, "cca3": null}', True),
+    ('{"cn": "Z\\u00fcrich", "extra": [1, 2], "Device_ID": "x"}', True),
+    ('{"latitude": 12, "longitude": -3.25e1}', True),
+    ('{"device_id": 9223372036854775807}', True),
+    ('{"temp": "21"}', False),
+    ('{"temp": ""}', False),
+    ('{"temp": 21.5}', False),
+    ('{"temp": 17.0}', False),
+    ('{"device_id": 9223372036854775808}', False),
+    ('{"cca3": 7}', False),
+    ('{"latitude": "12.5"}', False),
+    ('{"temp": true}', False),
+    ('{"scale": {"unit": "C"}}', False),
+    ('{"device_id": 3', False),
+    ('{"device_id": 3} trailing', False),
+    ("", False),
+    ("   ", False),
+    ("null", False),
+    ("[]", False),
+    ('[{"device_id": 4}]', False),
+]
+
+
+def test_json_line_rules(spark):
+    from telemark.sources.json_lines import parse_lines
+
+    lines = spark.createDataFrame(
+        [(i, "made-up.json", text) for i, (text, _) in enumerate(JSON_CASES)],
+        "line_id long, source_file string, line string",
+    )
+    got = {r.line_id: r for r in parse_lines(lines, DEVICE_READING_SCHEMA).collect()}
+    for i, (text, valid) in enumerate(JSON_CASES):
+        assert got[i].valid == valid, text
+    assert (got[0].device_id, got[0].temp, got[0].cn) == (1, 20, "Peru")
+    assert got[1].device_id == 2
+    assert got[4].cn == "Zürich" and got[4].device_id is None
+    assert (got[5].latitude, got[5].longitude) == (12.0, -32.5)
+    assert got[6].device_id == 9223372036854775807
+    assert all(got[i].device_id is None and got[i].temp is None for i, (_, v) in enumerate(JSON_CASES) if not v)
+
+
+def test_schema_inference_rules(spark):
+    from telemark.sources.json_lines import infer_line_schema
+
+    lines = spark.createDataFrame([(text,) for text, _ in JSON_CASES], "line string")
+    got = {r.field: r.type for r in infer_line_schema(lines).collect()}
+    assert got == {
+        "device_id": "double",
+        "temp": "string",
+        "cn": "string",
+        "cca3": "bigint",
+        "extra": "string",
+        "Device_ID": "string",
+        "latitude": "string",
+        "longitude": "double",
+        "scale": "string",
+    }

@@ -299,3 +299,41 @@ def test_replayed_epoch_is_read_once(spark, scratch):
     from telemark.streaming.sinks import latest_versions
 
     assert sorted(tuple(r) for r in latest_versions(versions, ["k"]).collect()) == [("a", 3), ("b", 2)]
+
+
+# Made-up events for one user: seconds after 2024-01-01, label and x.
+SESSION_EDGE = [(0, "walk", 1.0), (1800, None, 2.0), (3601, "sit", 3.0), (3602, None, 4.0), (3602, None, 4.0)]
+
+
+def test_session_edges_in_batch_and_stream(spark, scratch):
+    import datetime as dt
+    import os
+
+    from telemark.plans import activity
+    from telemark.streaming.state import closed_sessions
+
+    rows = [_event("u", s, i, gt, x) for i, (s, gt, x) in enumerate(SESSION_EDGE)]
+    rows[-1]["Index"] = rows[-2]["Index"]
+    base = dt.datetime(2024, 1, 1)
+    want = [
+        (0, 1800, ["walk", None], 1.5, 2),
+        (3601, 3602, ["sit", None], 11.0 / 3, 3),
+    ]
+
+    def summary(df):
+        out = []
+        for r in sorted(df.collect(), key=lambda r: r.session_start):
+            start = int((r.session_start - base).total_seconds())
+            end = int((r.session_end - base).total_seconds())
+            out.append((start, end, r.activities, round(r.xAvg, 12), r.events))
+        return out
+
+    batch = activity.sessions(spark.createDataFrame(rows, ACTIVITY_EVENT_SCHEMA), 1800)
+    assert summary(batch) == [(a, b, c, round(d, 12), e) for a, b, c, d, e in want]
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    _write_files(src, [rows, [_event("u", 9000, 99, "walk", 0.0)]])
+    stream = closed_sessions(streams.session_input(_source(spark, src)), 1800)
+    done = streams.run_to_table(spark, "edges", stream, "append", folder=f"{scratch}/out")
+    assert summary(done) == [(a, b, c, round(d, 12), e) for a, b, c, d, e in want]

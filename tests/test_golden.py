@@ -154,3 +154,26 @@ def test_five_copies_of_a_hot_sale_use_all_five_labels(spark):
     assert sorted(r.product_id_salted for r in out if r.product_id == "0") == [f"0_{k}" for k in range(5)]
     assert [(r.order_id, r.product_id_salted) for r in out if r.product_id == "1"] == [(8, "1")]
     assert len(out) == 6
+
+
+def test_runs_compare_labels_exactly(spark):
+    from telemark.plans.activity import activity_runs
+    from telemark.sources.tables import ACTIVITY_EVENT_SCHEMA
+
+    # Made-up events of one user, one second apart, with tricky labels.
+    labels = [None, None, "null", "null", "Walk", " walk", "walk", None]
+    base_ns = 1_704_067_200 * 1_000_000_000
+    rows = [
+        (1_704_067_200_000 + i * 1000, base_ns + i * 1_000_000_000, "d", i, "m", "u", g, 0.0, 0.0, 9.8)
+        for i, g in enumerate(labels)
+    ]
+    rows.append((1_704_067_300_000, None, "d", 99, "m", "u", "walk", 0.0, 0.0, 9.8))
+    runs = activity_runs(spark.createDataFrame(rows, ACTIVITY_EVENT_SCHEMA)).orderBy("run_no").collect()
+    assert [(r.run_no, r.activity, r.events) for r in runs] == [
+        (1, None, 2),
+        (2, "null", 2),
+        (3, "Walk", 1),
+        (4, " walk", 1),
+        (5, "walk", 1),
+        (6, None, 1),
+    ]

@@ -6,9 +6,9 @@ as asked share at least L tokens of their L-prefixes, for any L; a document whos
 prefix would meet many candidates gets a longer prefix and has to share more.
 
 Documents with the same set of shingles are one node from the start. Candidates
-are then verified in two steps, so that a large group of near copies never turns
-into all of its pairs: first every node against the first node of each shared
-token, then only pairs that are still in different components.
+that pass a bound on what they can share are then verified in three steps, so that a large group of near copies never turns
+into all of its pairs: every node against one that it shares tokens with (several in a crowd), then
+against the closest member of each other group, then what is still in different groups.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from telemark.sources.storage import new_run_folder
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 MAX_MATCHES = 4
+#: A token of so many nodes gets its own hub, and its nodes are compared with several hubs at first.
+CROWD = 64
+CROWD_HUBS = 16
 _COUNTERS = 1 << 16
 _REMEMBERED = 1 << 18
 
@@ -99,10 +102,11 @@ def _index(counts: np.ndarray, percent: int):
                     seen.clear()
                 seen.add(node)
                 chosen, matches = prefix(shingles, counts, usual, percent)
-                level = np.maximum(np.arange(len(chosen)) - (len(chosen) - matches), 0) + 1
+                place = np.arange(len(chosen)) + 1
+                level = np.maximum(place - (len(chosen) - matches), 1)
                 tokens.append(chosen.view(np.int64))
                 nodes.append(np.full(len(chosen), node))
-                info.append((len(shingles) << 8) + (matches << 4) + level)
+                info.append((len(shingles) << 32) + (place << 8) + (matches << 4) + level)
                 if sum(map(len, tokens[-64:])) > 200_000:
                     yield _index_batch(tokens, nodes, info)
                     tokens, nodes, info = [], [], []
@@ -152,14 +156,26 @@ def with_nodes(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_text", F.col("text")).mapInArrow(_with_nodes(columns), schema)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes whose texts are as similar as asked."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
+def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One text for each node of ``pairs``."""
+    wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct(), "ngram-wanted")
     texts = with_nodes(docs.select("text")).select("_node", "text").join(wanted, "_node", "left_semi")
-    texts = texts.groupBy("_node").agg(F.first("text").alias("text"))
+    return _stored(texts.groupBy("_node").agg(F.first("text").alias("text")), "ngram-texts")
+
+
+def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes whose texts are as similar as asked."""
     left = texts.select(F.col("_node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("_node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long")
+    return _stored(pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long"), "ngram-links")
+
+
+def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose nodes are in different components so far, with these as ``ca`` and ``cb``."""
+    for x in "ab":
+        own = components.select(F.col("node").alias(x), F.col("component").alias(f"c{x}"))
+        pairs = pairs.drop(f"c{x}").join(own, x, "left").withColumn(f"c{x}", F.coalesce(f"c{x}", x))
+    return pairs.where("ca != cb")
 
 
 def _stored(df: DataFrame, job: str) -> DataFrame:
@@ -168,9 +184,28 @@ def _stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _alike_in_size(percent: int) -> Column:
-    a, b = F.shiftright("info_a", 8), F.shiftright("info_b", 8)
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar, from one row per shared token with both its entries.
+
+    ``info`` has a set's size, the token's place in its order, how many matches it asks
+    for and from how many on the token counts. What two sets share is at most the tokens
+    shared so far and what is left after the last of them in the shorter rest.
+    """
+    size = {x: F.shiftright(f"info_{x}", 32) for x in "ab"}
+    place = {x: F.shiftright(f"info_{x}", 8).bitwiseAND((1 << 24) - 1) for x in "ab"}
+    level = F.greatest(*(F.col(f"info_{x}").bitwiseAND(15) for x in "ab"))
+    matches = F.least(*(F.shiftright(f"info_{x}", 4).bitwiseAND(15) for x in "ab"))
+    near = 100 * F.least(*size.values()) >= percent * F.greatest(*size.values())
+    pairs = shared.where(near).groupBy("a", "b").agg(
+        F.count("*").alias("common"),
+        F.count_if(level <= matches).alias("counted"),
+        F.max(matches).alias("matches"),
+        F.max(size["a"] + size["b"]).alias("sizes"),
+        F.min(F.least(*(size[x] - place[x] for x in "ab"))).alias("rest"),
+    )
+    most = F.col("common") + F.col("rest")
+    enough = (100 + percent) * most >= percent * F.col("sizes")
+    return pairs.where((F.col("counted") >= F.col("matches")) & enough).select("a", "b", "common")
 
 
 def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -178,28 +213,43 @@ def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     index = docs.select("text").mapInArrow(_index(shingle_frequencies(docs), percent), "token long, node long, info long")
     token = Window.partitionBy("token")
     entry = F.struct("node", "info")
-    shared = index.select("*", F.min(entry).over(token).alias("hub"), F.max("node").over(token).alias("last"))
-    shared = _stored(shared.where("hub.node != last").drop("last"), "ngram-index")
-
-    first = shared.where("node != hub.node").select(
-        F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.info").alias("info_a"), F.col("info").alias("info_b")
+    shared = index.select("*", F.min(entry).over(token).alias("hub"), F.max("node").over(token).alias("last"), F.count("*").over(token).alias("n"),
+        F.min(F.struct(F.xxhash64("token", "node").alias("h"), "node", "info")).over(token).alias("other"))
+    hub = F.when(F.col("n") < CROWD, F.col("hub")).otherwise(F.struct("other.node", "other.info"))
+    shared = _stored(shared.where("hub.node != last").select("token", "node", "info", "n", hub.alias("hub")), "ngram-index")
+
+    size, hub_size = F.shiftright("info", 32), F.shiftright("hub.info", 32)
+    near = 100 * F.least(size, hub_size) >= percent * F.greatest(size, hub_size)
+    first = shared.where("node != hub.node").where(near).groupBy(F.col("hub.node").alias("a"), F.col("node").alias("b")).agg(
+        F.count("*").alias("count"), F.max(F.col("n") >= CROWD).alias("crowd")
     )
-    first = first.where(_alike_in_size(percent)).select("a", "b").distinct()
-    links = _stored(_verified(docs, first, percent), "ngram-links")
+    ranked = F.reverse(F.array_sort(F.collect_list(F.struct("count", "crowd", "a"))))
+    first = first.groupBy("b").agg(ranked.alias("hubs"), F.max("crowd").alias("crowd"))
+    first = first.select(F.explode(F.slice("hubs", 1, F.when(F.col("crowd"), CROWD_HUBS).otherwise(1))).alias("hub"), "b").select("hub.a", "b")
+    first = _stored(first, "ngram-pairs")
+    links = _verified(_texts(docs, first), first, percent)
 
     found = connected_components(links)
-    grouped = shared.drop("hub").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = shared.drop("hub", "n").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     grouped = grouped.join(split.select("token"), "token").distinct()
-    a, b = (grouped.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "info", "component"))) for side in "ab")
-    pairs = a.join(b, "token").where("node_a < node_b and component_a != component_b").where(_alike_in_size(percent))
-    level = F.greatest(F.col("info_a").bitwiseAND(15), F.col("info_b").bitwiseAND(15))
-    matches = F.least(*(F.shiftright(f"info_{side}", 4).bitwiseAND(15) for side in "ab"))
-    pairs = pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(
-        F.count_if(level <= matches).alias("n"), F.max(matches).alias("matches")
+    a, b = (
+        grouped.select("token", F.col("node").alias(x), F.col("info").alias(f"info_{x}"), F.col("component").alias(f"component_{x}"))
+        for x in "ab"
     )
-    rest = _stored(pairs.where("n >= matches").select("a", "b").join(first, ["a", "b"], "left_anti"), "ngram-pairs")
-    return connected_components(links.unionByName(_verified(docs, rest, percent)))
+    pairs = a.join(b, "token").where("a < b and component_a != component_b")
+    rest = _stored(_candidates(pairs, percent).join(first, ["a", "b"], "left_anti"), "ngram-pairs")
+    texts = _texts(docs, rest)
+
+    # A node that belongs to a large group is most likely linked with the member it shares most with.
+    rest = _across(rest, found)
+    best = [
+        rest.groupBy(x, f"c{y}").agg(F.max_by(y, F.struct("common", y)).alias(y)).select("a", "b") for x, y in ("ab", "ba")
+    ]
+    best = _stored(best[0].union(best[1]).distinct(), "ngram-best")
+    links = links.unionByName(_verified(texts, best, percent))
+    left = _across(rest, connected_components(links)).select("a", "b").join(best, ["a", "b"], "left_anti")
+    return connected_components(links.unionByName(_verified(texts, _stored(left, "ngram-left"), percent)))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:

@@ -180,7 +180,7 @@ READING_TEMP_FAHRENHEIT_SQL = (
 
 
 def country_distinct_devices_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct devices per country code with HyperLogLog++ (2 % error).
+    """Approximate distinct devices per country code with a HyperLogLog sketch (2 % error).
 
     The sketch's memory is fixed per group, so it suits tables far too large
     for an exact distinct count; a group with only null devices estimates 0.
@@ -188,7 +188,7 @@ def country_distinct_devices_approx(spark: SparkSession, root: str) -> DataFrame
     return (
         readings(spark, root)
         .groupBy("cca3")
-        .agg(F.approx_count_distinct("device_id", rsd=0.02).cast("double").alias("device_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", 12)).cast("double").alias("device_estimate"))
     )
 
 

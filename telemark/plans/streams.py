@@ -25,8 +25,8 @@ from telemark.streaming.state import activity_state, closed_sessions
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def activity_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_table(spark, root, "activity_events")
+def activity_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, root, "activity_events", max_files_per_trigger=max_files_per_trigger)
 
 
 def run_to_table(
@@ -53,13 +53,18 @@ def run_to_table(
 INGEST_COLUMNS = [f.name for f in ACTIVITY_EVENT_SCHEMA.fields] + ["event_time"]
 
 
+#: Files that one micro-batch of the ingestion takes at most.
+INGEST_FILES_PER_TRIGGER = 10
+
+
 def ingest_stream(events: DataFrame) -> DataFrame:
     return with_event_time(events).select(*INGEST_COLUMNS)
 
 
 def activity_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every activity event with its event time, appended exactly once to a table."""
-    df = run_to_table(spark, "activity_stream_ingest", ingest_stream(activity_stream(spark, root)), "append")
+    events = activity_stream(spark, root, max_files_per_trigger=INGEST_FILES_PER_TRIGGER)
+    df = run_to_table(spark, "activity_stream_ingest", ingest_stream(events), "append")
     return df.select(*INGEST_COLUMNS)
 
 

@@ -83,24 +83,34 @@ def _path(name: str) -> str:
     return f"$['{escaped}']"
 
 
-def _object_check(text: Column, parsed: Column) -> Column:
-    # A text that parses, starts with "{" and ends with "}" is one JSON object.
-    return F.coalesce(
-        parsed.isNotNull() & text.startswith("{") & text.endswith("}"),
-        F.lit(False),
-    )
+def _sealed(text: Column) -> Column:
+    """The variant of ``[text, hash of the text]``.
+
+    The parser stops after the first value, so trailing text would go unnoticed;
+    here it keeps the hash from being the second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _object_check(text: Column, sealed: Column) -> Column:
+    whole = F.try_variant_get(sealed, "$[1]", "long") == F.xxhash64(text)
+    return F.coalesce(whole & text.startswith("{"), F.lit(False))
 
 
 def is_json_object(line: str | Column) -> Column:
     """True when the trimmed line is one complete JSON object."""
     text = trimmed(line)
-    return _object_check(text, F.try_parse_json(text))
+    return _object_check(text, _sealed(text))
 
 
 def _parsed(lines: DataFrame, line_col: str) -> DataFrame:
-    """``lines`` with the trimmed text and its variant, each computed once per line."""
-    return lines.withColumn("_text", trimmed(line_col)).withColumn(
-        "_v", F.try_parse_json(F.col("_text"))
+    """``lines`` with the trimmed text, its variant and whether it is one object, each computed once per line."""
+    sealed = lines.withColumn("_text", trimmed(line_col)).withColumn("_sealed", _sealed(F.col("_text")))
+    return sealed.select(
+        *lines.columns,
+        "_text",
+        F.try_variant_get("_sealed", "$[0]", "variant").alias("_v"),
+        _object_check(F.col("_text"), F.col("_sealed")).alias("_object"),
     )
 
 
@@ -116,7 +126,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
     staged = _parsed(lines, line_col).select(
         *lines.columns,
         "_text",
-        _object_check(F.col("_text"), F.col("_v")).alias("_object"),
+        "_object",
         *[
             F.schema_of_variant(F.try_variant_get(F.col("_v"), _path(n), "variant")).alias(k)
             for n, k in zip(names, kinds)
@@ -203,7 +213,7 @@ def infer_line_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     aggregation, so the result depends only on the set of objects.
     """
     staged = _parsed(lines, line_col)
-    objects = staged.where(_object_check(F.col("_text"), F.col("_v"))).select(
+    objects = staged.where(F.col("_object")).select(
         F.col("_v").cast("map<string,variant>").alias("m")
     )
     kinds = objects.select(F.explode("m").alias("field", "value")).select(

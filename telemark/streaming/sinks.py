@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "batch_epoch"
@@ -127,14 +128,9 @@ def read_result(spark: SparkSession, target: StreamTarget, like: DataFrame, mode
         return empty if mode == "complete" else empty.withColumn(EPOCH, F.lit(0).cast("long")).limit(0)
     if mode == "complete":
         return spark.read.schema(like.schema).parquet(epochs[max(epochs)])
-    parts = [
-        spark.read.schema(like.schema).parquet(path).withColumn(EPOCH, F.lit(epoch).cast("long"))
-        for epoch, path in sorted(epochs.items())
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    schema = T.StructType([*like.schema, T.StructField(EPOCH, T.LongType())])
+    rows = spark.read.schema(schema).option("basePath", target.table).parquet(*epochs.values())
+    return rows.select(*like.columns, EPOCH)
 
 
 def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

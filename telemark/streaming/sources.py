@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 from telemark.functions.time import int_div, nanos_to_timestamp
 from telemark.sources.tables import SCHEMAS, table_path
 
-MAX_FILES_PER_TRIGGER = 10
-
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -26,20 +24,18 @@ def stream_files(
     path: str,
     schema: T.StructType,
     fmt: str = "parquet",
-    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the files of ``path`` with a schema declared up front.
 
     ``path`` is a folder whose new files become new input, or a single file,
-    which is then read from its folder through a file-name filter. At most
-    ``max_files_per_trigger`` files enter each micro-batch, which bounds the
-    size of every batch and of every group a stateful operator sees in it.
+    which is then read from its folder through a file-name filter. All files
+    present enter one micro-batch, so a watermark drops none of their rows as
+    late. ``max_files_per_trigger`` splits them up, for streams without one.
     """
-    reader = (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-    )
+    reader = spark.readStream.format(fmt).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.load(path)
     folder, name = posixpath.split(path.rstrip("/"))
@@ -51,7 +47,7 @@ def stream_table(
     root: str,
     name: str,
     fmt: str = "parquet",
-    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream table ``name`` under ``root`` with its declared schema."""
     return stream_files(spark, table_path(root, name), SCHEMAS[name], fmt, max_files_per_trigger)

@@ -2,9 +2,9 @@
 
 Spark groups each micro-batch by user and calls a pandas function with that
 user's new rows and its saved state; state lives in the checkpointed state
-store, so it survives restarts. A group holds one micro-batch of one user's
-rows, which the source's files-per-trigger limit bounds; the state itself is
-a handful of values per user.
+store, so it survives restarts. A user's rows come in Arrow batches, each folded
+into the state as it comes, so a user with very many rows is never held whole; the
+state itself is a handful of values per user.
 """
 
 from __future__ import annotations
@@ -42,13 +42,16 @@ ACTIVITY_OUT = T.StructType(
 )
 
 
-def _concat(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
-    frames = [p[columns] for p in pdfs]
-    if not frames:
-        return pd.DataFrame({c: [] for c in columns})
-    pdf = pd.concat(frames, ignore_index=True)
-    order = ORDER + (["gt"] if "gt" in pdf.columns else [])
-    return pdf.sort_values(order, kind="mergesort", na_position="last").reset_index(drop=True)
+def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values([*ORDER, "gt"], kind="mergesort", na_position="last").reset_index(drop=True)
+
+
+def _last_run(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of the last label's run and the one before it: older rows can't start the last run."""
+    if not len(rows):
+        return rows
+    differ = np.flatnonzero(~_same_label(rows["gt"], rows["gt"].iloc[-1]))
+    return rows.iloc[differ[-1] :] if len(differ) else rows
 
 
 def _same_label(labels: pd.Series, label) -> np.ndarray:
@@ -63,21 +66,23 @@ def _is_null(v) -> bool:
 
 def _track_activity(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (user,) = key
-    rows = _concat(pdfs, ["t_us", "Arrival_Time", "Index", "gt"])
     if state.exists:
         activity, start, end, events = state.get
         has_run = True
     else:
         activity, start, end, events = None, None, None, 0
         has_run = False
-    events += len(rows)
-    if has_run and len(rows):
-        late = rows["t_us"].to_numpy() < end
-        if late.any():
-            same = _same_label(rows["gt"], activity) & late
+    rows = pd.DataFrame({c: [] for c in [*ORDER, "gt"]})
+    for pdf in pdfs:
+        events += len(pdf)
+        if has_run:
+            late = pdf["t_us"].to_numpy() < end
+            same = _same_label(pdf["gt"], activity) & late
             if same.any():
-                start = min(start, int(rows["t_us"].to_numpy()[same].min()))
-            rows = rows[~late].reset_index(drop=True)
+                start = min(start, int(pdf["t_us"].to_numpy()[same].min()))
+            pdf = pdf[~late]
+        pdf = pdf[[*ORDER, "gt"]]
+        rows = _last_run(_in_order(pd.concat([rows, pdf]) if len(rows) else pdf)).reset_index(drop=True)
     if len(rows):
         t = rows["t_us"].to_numpy()
         last = rows["gt"].iloc[-1]
@@ -194,8 +199,8 @@ def _session_tracker(gap_us: int):
         (uid,) = key
         kept = json.loads(state.get[0]) if state.exists else []
         if not state.hasTimedOut:
-            rows = _concat(pdfs, ["t_us", "Arrival_Time", "Index", "gt", "x"])
-            kept = _merge_sessions(kept + _segments(rows, gap_us), gap_us)
+            for pdf in pdfs:
+                kept = _merge_sessions(kept + _segments(_in_order(pdf), gap_us), gap_us)
         watermark_us = state.getCurrentWatermarkMs() * 1000
         closed = [s for s in kept if s[1] + gap_us <= watermark_us]
         open_ = [s for s in kept if s[1] + gap_us > watermark_us]

@@ -48,15 +48,15 @@ def window_distinct_approx(
     events: DataFrame,
     column: str,
     size: str = "10 minutes",
-    rsd: float = 0.02,
+    lg_k: int = 12,
     time_col: str = "event_time",
     out: str = "users_estimate",
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``column`` values per tumbling window."""
+    """HyperLogLog sketch estimate of distinct ``column`` values per tumbling window."""
     df = events.where(F.col(time_col).isNotNull())
     return (
         df.groupBy(F.window(time_col, size).alias("window"))
-        .agg(F.approx_count_distinct(column, rsd=rsd).cast("double").alias(out))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double").alias(out))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),

@@ -18,28 +18,28 @@ from telemark.sources.tables import ACCOUNT_TXN_SCHEMA, PROFILE_SCHEMA
 @pytest.fixture()
 def nested(spark):
     rows = [
-        (1, "p1", ["a", "b"], {"k1": "v", "k2": "w"}),
-        (2, "p2", ["a", None, "c"], {"k1": None, "k2": "x"}),
-        (3, "p3", ["x", ""], {"k1": "", "k2": "y"}),
-        (4, "p4", None, None),
-        (5, "p5", [], {}),
+        (11, "repeated elements, no map", ["fr", "fr", "nl"], None),
+        (12, "only nulls", [None, None], {"unit": None}),
+        (13, "no list beside a filled map", None, {"a": "1", "b": "", "c": "é"}),
+        (14, "one empty text", [""], {}),
+        (15, None, [], {"z": "z"}),
     ]
     return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
 def test_explode_counts(nested):
-    assert language_rows(nested).count() == 7
-    assert language_rows(nested, outer=True).count() == 9
-    assert property_rows(nested).count() == 6
-    assert property_rows(nested, outer=True).count() == 8
+    assert language_rows(nested).count() == 6
+    assert language_rows(nested, outer=True).count() == 8
+    assert property_rows(nested).count() == 5
+    assert property_rows(nested, outer=True).count() == 7
 
 
 def test_explode_keeps_positions_and_nulls(nested):
     got = {(r.profile_id, r.pos, r.language) for r in language_rows(nested, outer=True).collect()}
-    assert (2, 1, None) in got and (3, 1, "") in got
-    assert (4, None, None) in got and (5, None, None) in got
+    assert {(11, 0, "fr"), (11, 1, "fr"), (12, 1, None), (14, 0, "")} <= got
+    assert (13, None, None) in got and (15, None, None) in got
     props = {(r.profile_id, r.prop_key, r.prop_value) for r in property_rows(nested).collect()}
-    assert (2, "k1", None) in props and (3, "k1", "") in props
+    assert {(12, "unit", None), (13, "b", ""), (13, "c", "é")} <= props
 
 
 ARRAY_CASES = [

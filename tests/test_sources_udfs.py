@@ -135,6 +135,10 @@ JSON_CASES = [
     ("null", False),
     ("[]", False),
     ('[{"device_id": 4}]', False),
+    ('{"device_id":3} {"device_id":4}', False),
+    ('{"device_id":3} x}', False),
+    ('{"device_id":3}}', False),
+    ('{"a":3}],[{"b":1}', False),
 ]
 
 

@@ -1,6 +1,6 @@
 """Bounded-memory sketches that Spark has no built-in for.
 
-Approximate distinct counts and quantiles use Spark's own HyperLogLog++ and
+Approximate distinct counts and quantiles use Spark's own HyperLogLog and
 Greenwald-Khanna aggregates; heavy hitters use Misra-Gries summaries built
 per partition and merged by key.
 """

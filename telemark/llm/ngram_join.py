@@ -6,9 +6,11 @@ as asked share at least L tokens of their L-prefixes, for any L; a document whos
 prefix would meet many candidates gets a longer prefix and has to share more.
 
 Documents with the same set of shingles are one node from the start. Candidates
-that pass a bound on what they can share are then verified in three steps, so that a large group of near copies never turns
-into all of its pairs: every node against one that it shares tokens with (several in a crowd), then
-against the closest member of each other group, then what is still in different groups.
+that pass a bound on what they can share are then verified in three steps, so that a large
+group of near copies never turns into all of its pairs: every node against one that it shares
+tokens with (several in a crowd), then against the closest member of each other group, then
+what is still in different groups. Texts travel only for pairs whose parity bits, a tenth of
+a text in size, allow the similarity.
 """
 
 from __future__ import annotations
@@ -135,6 +137,39 @@ def _with_nodes(columns: list[str]):
     return rows
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """One bit for each of 4 to 8 places a shingle: whether an odd number of the set's shingles falls there."""
+    places = 1 << max(4 * len(shingles) - 1, 63).bit_length()
+    counts = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """How many shingles at least are in only one of two sets with these parity bits."""
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
+def _with_parity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s for _, s in shingle_sets(batch.column("text"))]
+        sizes, bits = pa.array(map(len, sets), pa.int64()), pa.array(map(parity_bits, sets), pa.binary())
+        yield pa.record_batch([*batch.columns, sizes, bits], [*batch.schema.names, "size", "bits"])
+
+
+def _possible(percent: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            bits = zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), strict=True)
+            least = np.array([least_difference(x, y) for x, y in bits], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * least <= (100 - percent) * sizes))
+
+    return rows
+
+
 def _similar(percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,17 +192,25 @@ def with_nodes(docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One text for each node of ``pairs``."""
+    """One text for each node of ``pairs``, with the size and the parity bits of its set."""
     wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct(), "ngram-wanted")
     texts = with_nodes(docs.select("text")).select("_node", "text").join(wanted, "_node", "left_semi")
-    return _stored(texts.groupBy("_node").agg(F.first("text").alias("text")), "ngram-texts")
+    texts = texts.groupBy("_node").agg(F.first("text").alias("text"))
+    return _stored(texts.mapInArrow(_with_parity, "_node long, text string, size long, bits binary"), "ngram-texts")
+
+
+def _with_both(pairs: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with these columns of both nodes."""
+    for x in "ab":
+        pairs = pairs.join(texts.select(F.col("_node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)), x)
+    return pairs
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose texts are as similar as asked."""
-    left = texts.select(F.col("_node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("_node").alias("b"), F.col("text").alias("text_b"))
-    return _stored(pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long"), "ngram-links")
+    possible = _with_both(pairs, texts, "size", "bits").mapInArrow(_possible(percent), "a long, b long")
+    possible = _stored(possible, "ngram-possible")
+    return _stored(_with_both(possible, texts, "text").mapInArrow(_similar(percent), "a long, b long"), "ngram-links")
 
 
 def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:

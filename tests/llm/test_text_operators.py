@@ -71,6 +71,17 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert kept.count() == len(groups_with_words) + sum(not s for s in sets)
 
 
+def test_parity_bits_never_exceed_the_difference_of_two_sets():
+    rng = np.random.default_rng(11)
+    for n in (1, 5, 60, 700, 9000):
+        for new in (0, 1, n // 8, n // 2, n):
+            x = rng.integers(0, 1 << 63, n).astype(np.uint64)
+            y = np.concatenate([x[new:], rng.integers(0, 1 << 63, new + n // 6).astype(np.uint64)])
+            least = ngram_join.least_difference(ngram_join.parity_bits(x), ngram_join.parity_bits(y))
+            difference = len(np.setxor1d(x, y))
+            assert 0.6 * difference <= least <= difference
+
+
 def test_repeated_passages_match_a_scan_in_order(corpus):
     texts = [(i, t) for i, t in made_texts() if i != 101]
     seen, want = set(), []

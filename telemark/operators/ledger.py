@@ -6,12 +6,13 @@ hash-partitioned by account and sorted within partitions; a pandas fold then
 walks each partition in order, carrying the balance across Arrow batches, so
 memory stays bounded by one batch however large an account is.
 
-Amounts are folded as integer cents, so arithmetic is exact.
+Amounts are folded as whole cents of any size, so arithmetic is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Context, Decimal
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,10 @@ _FOLD_SCHEMA = T.StructType(
         T.StructField("account_id", T.LongType()),
         T.StructField("booked_us", T.LongType()),
         T.StructField("accepted", T.BooleanType()),
-        T.StructField("balance_cents", T.LongType()),
+        T.StructField("balance", T.DecimalType(38, 2)),
     ]
 )
+_DIGITS = Context(prec=38)
 
 
 def clean_kind(kind: str | Column) -> Column:
@@ -46,7 +48,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         present = pdf["has_amount"].tolist()
         n = len(accounts)
         accepted = np.zeros(n, dtype=bool)
-        balances = np.zeros(n, dtype=np.int64)
+        balances = [0] * n
         for i in range(n):
             if accounts[i] != account:
                 account = accounts[i]
@@ -69,7 +71,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "account_id": pdf["account_id"],
                 "booked_us": pdf["booked_us"],
                 "accepted": accepted,
-                "balance_cents": balances,
+                "balance": [_DIGITS.scaleb(Decimal(cents), -2) for cents in balances],
             }
         )
 
@@ -99,13 +101,12 @@ def run_ledger(txns: DataFrame, partitions: int | None = None) -> DataFrame:
     folded = by_account.sortWithinPartitions("account_id", "booked_us", "txn_id").mapInPandas(
         _fold, _FOLD_SCHEMA
     )
-    balance = (F.col("balance_cents").cast("decimal(36,0)") / F.lit(100)).cast("decimal(38,2)")
     return folded.select(
         "txn_id",
         "account_id",
         F.timestamp_micros("booked_us").alias("booked_at"),
         "accepted",
-        balance.alias("balance"),
+        "balance",
     )
 
 

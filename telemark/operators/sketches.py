@@ -1,34 +1,13 @@
-"""Bounded-memory sketches that Spark has no built-in for.
-
-Approximate distinct counts and quantiles use Spark's own HyperLogLog and
-Greenwald-Khanna aggregates; heavy hitters use Misra-Gries summaries built
-per partition and merged by key.
-"""
+"""Heavy hitters in one bounded-memory pass."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(key: str, counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[key].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({key: summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
-
-    return summarize
-
-
 def heavy_hitters(
     df: DataFrame,
     key: str,
@@ -38,25 +17,17 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys holding at least ``support`` of all rows, in one bounded pass.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(2 / error)`` counters,
-    so no key is undercounted by more than ``error / 2`` of all rows once the
-    summaries are summed by key. Keys whose estimate reaches
+    Spark's frequent-items sketch misses a count by at most 3.5 rows in every
+    ``tracked``, here half of ``error``. Keys whose estimate reaches
     ``support - error / 2`` of the rows are returned: every key at or above
     ``support`` appears, no key below ``support - error`` does, and each
-    estimate is within ``error`` of the truth. Null keys are never returned;
-    the row total counts every row and reads no column.
+    estimate is within ``error`` of the truth. Null keys are never returned,
+    but count among the rows.
     """
-    counters = max(1, math.ceil(2.0 / error))
-    schema = f"`{key}` string, count long"
-    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
-        _misra_gries(key, counters), schema
-    )
-    est = summaries.groupBy(key).agg(F.sum("count").alias(count_col))
-    total = df.agg(F.count(F.lit(1)).alias("_rows"))
-    threshold = (support - error / 2.0) * F.col("_rows")
-    return (
-        est.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total.withColumn("_one", F.lit(1))), on="_one")
-        .where(F.col(count_col) >= threshold)
-        .select(key, F.col(count_col).cast("long").alias(count_col))
+    tracked = math.ceil(7 / error)
+    most = math.ceil(1 / (support - error)) + 1
+    sketch = F.expr(f"approx_top_k(`{key}`, {most}, {tracked}) FILTER (WHERE `{key}` IS NOT NULL)")
+    found = df.agg(sketch.alias("top"), F.count(F.lit(1)).alias("rows")).select(F.explode("top").alias("top"), "rows")
+    return found.where(F.col("top.count") >= (support - error / 2) * F.col("rows")).select(
+        F.col("top.item").alias(key), F.col("top.count").alias(count_col)
     )

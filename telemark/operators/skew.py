@@ -121,18 +121,6 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     return int(row["largest"] or 0)
 
 
-def salt_label(key: str, hot_value: str, salts: int, columns: Sequence[str]) -> Column:
-    """``key`` itself, or ``key_k`` with ``k`` in ``[0, salts)`` for the one hot value.
-
-    ``k`` is hashed from the row's columns, so reruns agree. The label is for
-    display and for joining against :func:`replicate_labelled`.
-    """
-    return F.when(
-        F.col(key) == F.lit(hot_value),
-        F.concat(F.col(key), F.lit("_"), row_salt(salts, columns).cast("string")),
-    ).otherwise(F.col(key))
-
-
 def replicate_labelled(df: DataFrame, key: str, hot_value: str, salts: int, label_col: str) -> DataFrame:
     """Copy the row of one known hot key once per label ``key_0 .. key_{salts-1}``.
 
@@ -149,28 +137,18 @@ def replicate_labelled(df: DataFrame, key: str, hot_value: str, salts: int, labe
     )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_dimension(
     facts: DataFrame,
     dims: DataFrame,
     key: str,
     how: str = "left",
-    max_broadcast_rows: int = 1_000_000,
     hot_keys: int = 100,
     salts: int = 32,
 ) -> DataFrame:
     """Join a fact table to a dimension table on ``key``, safely under skew.
 
-    A dimension table of at most ``max_broadcast_rows`` rows (checked, not
-    estimated) is broadcast, so no fact row moves. A larger one is joined with
-    the ``hot_keys`` most frequent fact keys salted over ``salts`` copies, so
-    no single task receives a dominant key. Both give the plain join's rows.
+    The ``hot_keys`` most frequent fact keys are spread over ``salts`` copies
+    of their dimension rows, so no task receives a dominant key. Spark itself
+    broadcasts a dimension table whose bytes lie under its threshold.
     """
-    if fits_broadcast(dims, max_broadcast_rows):
-        return facts.join(F.broadcast(dims), on=key, how=how)
-    hot = hot_key_list(facts, key, hot_keys)
-    return salted_join(facts, dims, key, hot, salts, how=how)
+    return salted_join(facts, dims, key, hot_key_list(facts, key, hot_keys), salts, how=how)

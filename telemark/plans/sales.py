@@ -7,9 +7,8 @@ appear here, each where it fits:
 - aggregate before joining when the result is per product, so map-side
   partial aggregation collapses the hot key before any shuffle;
 - salt the hot keys when the join itself must produce every matched pair;
-- for a per-sale lookup, broadcast the products table after counting that it
-  is small, and salt the hot keys when it is not
-  (:func:`telemark.operators.skew.join_dimension`).
+- a per-sale lookup salts the hot keys too, and leaves it to Spark's size threshold
+  whether the products are broadcast (:func:`telemark.operators.skew.join_dimension`).
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from telemark.operators.skew import (
     replicate_hot_rows,
     replicate_labelled,
     salt_facts,
-    salt_label,
     top_keys,
 )
 from telemark.operators.sketches import heavy_hitters
@@ -38,6 +36,8 @@ SALTS = 100
 # The one product known in advance to be hot, and the salts spread over it.
 KNOWN_HOT_PRODUCT = "0"
 KNOWN_HOT_SALTS = 5
+# Hash buckets in which that product's sales are numbered; one broadcast row each.
+NUMBERING_BUCKETS = 1 << 14
 
 # Sale rows equal in order_id are copies of one sale, so order_id alone
 # identifies a row for hashing its salt; hashing it instead of every column
@@ -105,32 +105,21 @@ SKEWED_AVG_REVENUE_SQL = (
 def label_hot_sales(sale_rows: DataFrame, hot_value: str = KNOWN_HOT_PRODUCT, salts: int = KNOWN_HOT_SALTS) -> DataFrame:
     """Add ``product_id_salted``: the id itself, or ``hot_value_k`` for the hot product.
 
-    ``k`` is hashed from the sale's ``order_id``, so reruns agree. Hashing
-    cannot tell exact copies apart, so a small check counts the hot sales and
-    the labels they got; if fewer than ``min(salts, sales)`` labels are used
-    (in practice only when the hot product has a handful of sales), its sales
-    are numbered one by one and labelled by that number instead, so every
-    label is used.
+    The hot product's sales are numbered, and ``k`` is the number modulo ``salts``, so all
+    labels get an equal share, even of exact copies. Numbering runs within hash buckets of
+    ``order_id``; each bucket starts after the sales of the buckets before it.
     """
-    labelled = sale_rows.withColumn(
-        "product_id_salted", salt_label("product_id", hot_value, salts, SALT_HASH_COLUMNS)
-    )
     is_hot = F.coalesce(F.col("product_id") == F.lit(hot_value), F.lit(False))
-    hot = labelled.where(is_hot)
-    stats = hot.agg(
-        F.count(F.lit(1)).alias("sales"), F.count_distinct("product_id_salted").alias("labels")
-    ).first()
-    if stats["labels"] >= min(salts, stats["sales"]):
-        return labelled
-    numbered = hot.withColumn(
-        "product_id_salted",
-        F.concat(
-            F.col("product_id"),
-            F.lit("_"),
-            F.pmod(F.row_number().over(Window.orderBy(*sale_rows.columns)) - 1, F.lit(salts)).cast("string"),
-        ),
-    )
-    return labelled.where(~is_hot).unionByName(numbered)
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(NUMBERING_BUCKETS))
+    hot = sale_rows.where(is_hot).withColumn("_bucket", bucket)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = hot.groupBy("_bucket").count().select("_bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*sale_rows.columns))
+    number = F.col("_start") + F.col("_place") - 1
+    label = F.concat("product_id", F.lit("_"), F.pmod(number, F.lit(salts)).cast("string"))
+    numbered = hot.withColumn("_place", place).join(F.broadcast(starts), "_bucket").withColumn("product_id_salted", label)
+    cold = sale_rows.where(~is_hot).withColumn("product_id_salted", F.col("product_id"))
+    return cold.unionByName(numbered.select(cold.columns))
 
 
 def salted_hot_product_join(sale_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
@@ -194,9 +183,7 @@ def hot_products_approx(spark: SparkSession, root: str) -> DataFrame:
 def sales_with_price(spark: SparkSession, root: str) -> DataFrame:
     """Every sale with its product's price and exact revenue; unknown products kept.
 
-    A left join through :func:`telemark.operators.skew.join_dimension`: the
-    products table is broadcast when its row count is within the limit, and
-    joined with hot products salted when it is larger.
+    A left join with hot products salted (:func:`telemark.operators.skew.join_dimension`).
     """
     s = sales(spark, root).select("order_id", "product_id", "num_pieces_sold")
     p = products(spark, root).select("product_id", "price")

@@ -121,6 +121,13 @@ def test_ledger_golden_cases(spark):
     assert finals[4] == (Decimal("0.00"), 0, 4)
 
 
+def test_ledger_balance_beyond_64_bits(spark):
+    most = Decimal("9999999999999999.99")
+    rows = [(i, 1, "deposit", most, dt.datetime(2024, 3, 1)) for i in range(12)]
+    txns = spark.createDataFrame(rows, "txn_id long, account_id long, kind string, amount decimal(18,2), booked_at timestamp")
+    assert {r.txn_id: r.balance for r in run_ledger(txns).collect()}[11] == 12 * most
+
+
 def test_ledger_orders_by_time_then_id(spark):
     # Same instant: txn 1 (withdraw) precedes txn 2 (deposit) by id, so it is refused.
     txns = _txns(spark, [(9, "withdraw", "1", 5), (9, "deposit", "1", 5), (9, "deposit", "2", 0)])

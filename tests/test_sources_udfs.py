@@ -61,13 +61,18 @@ def test_json_file_stream(spark, tables, scratch):
     assert out.where(F.col("event_time").isNull()).count() == events.where(F.col("Creation_Time").isNull()).count()
 
 
-@pytest.mark.parametrize("limit", [10_000_000, 0])
-def test_dimension_join_both_ways(spark, tables, limit):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_dimension_join_both_ways(spark, tables, threshold):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     s = sales.sales(spark, tables).select("order_id", "product_id", "num_pieces_sold")
     p = sales.products(spark, tables).select("product_id", "price")
-    joined = join_dimension(s, p, "product_id", how="left", max_broadcast_rows=limit)
+    joined = join_dimension(s, p, "product_id", how="left")
     plain = s.join(p, on="product_id", how="left")
-    assert Counter(rows_of(joined.select(*plain.columns))) == Counter(rows_of(plain))
+    try:
+        assert Counter(rows_of(joined.select(*plain.columns))) == Counter(rows_of(plain))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
 
 def test_label_cleaning_forms_agree_and_are_idempotent(spark):

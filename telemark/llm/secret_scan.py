@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself. Every layer is scanned, then unwrapped:
 percent escapes, Unicode escapes, base64 runs, and compressed data in those. What
-comes out is a new layer, until nothing new does; a layer already seen is not opened
-again. Each layer knows where its characters lie in the text, so every finding has a
+comes out is a new layer, until nothing new does; a layer already seen in the same place is
+not opened again. Each layer knows where its characters lie in the text, so every finding has a
 span there.
 """
 
@@ -140,11 +140,12 @@ def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The spans found in the text as it is, and all spans with those under encodings."""
     plain = scan(text)
-    found, seen, work = set(plain), {text}, [_Layer(text)]
+    found, seen, work = set(plain), set(), [_Layer(text)]
     while work:
         for inner in _unwrapped(work.pop()):
-            if inner.text not in seen:
-                seen.add(inner.text)
+            key = inner.text, *inner.span(0, len(inner.text))
+            if key not in seen:
+                seen.add(key)
                 work.append(inner)
                 found.update(Span(s, x.kind, e) for x in scan(inner.text) for s, e in [inner.span(x.start, x.end)])
     return plain, sorted(found)

@@ -207,6 +207,14 @@ def test_secrets_under_encodings_are_found_in_place(text):
     assert text[: spans[0].start] == "a " and text[spans[0].end - 1] != " " and spans[0].end >= len(text) - 5
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    # A made-up credential.
+    run = base64.b64encode(b"password: hunter2222").decode()
+    text = f"a {run} b {run} c"
+    _, spans = secret_scan.find_secrets(text)
+    assert [text[s.start : s.end] for s in spans] == [run, run]
+
+
 def test_secret_spans_and_redaction(spark):
     texts = ["é TOKEN = 'abcdef' x", "password: short", "AKIA" + "A1" * 8, "0123456789abcdef" * 2, "Token=abc", None, "", "ſecret=abcdefgh"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, spans int")

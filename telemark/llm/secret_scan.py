@@ -4,13 +4,13 @@ A worklist starts with the text itself. Every layer is scanned, then unwrapped:
 percent escapes, Unicode escapes, base64 runs, and compressed data in those. What
 comes out is a new layer, until nothing new does; a layer already seen in the same place is
 not opened again. Each layer knows where its characters lie in the text, so every finding has a
-span there.
+span there. Decoded bytes become one character each, whatever they are: secrets are ASCII,
+so they stand out between bytes that aren't text.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -37,6 +37,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_URL_SAFE = str.maketrans("-_", "+/")
+#: The first bytes of gzip and zlib data in base64.
+_PACKED = re.compile("H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
 
 
 class Span(NamedTuple):
@@ -73,22 +76,12 @@ def scan(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
-
-
 def _unpacked(data: bytes) -> bytes:
-    """Compressed data opened (gzip or zlib); other data as it is."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
-        try:
-            return zlib.decompressobj(47).decompress(data, LAYER_BYTES)
-        except zlib.error:
-            pass
-    return data
+    """Compressed data opened (gzip or zlib); nothing for other data."""
+    try:
+        return zlib.decompressobj(47).decompress(data, LAYER_BYTES)
+    except zlib.error:
+        return b""
 
 
 def _unescaped(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
@@ -98,8 +91,6 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
     own_ends = own + 1 if layer.ends is None else layer.ends
     for m in pattern.finditer(layer.text):
         text = decode(m[0])
-        if text is None:
-            continue
         parts += [layer.text[at : m.start()], text]
         starts += [own[at : m.start()], np.full(len(text), own[m.start()])]
         ends += [own_ends[at : m.start()], np.full(len(text), own_ends[m.end() - 1])]
@@ -109,16 +100,32 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
     return _Layer("".join([*parts, layer.text[at:]]), np.concatenate([*starts, own[at:]]), np.concatenate([*ends, own_ends[at:]]))
 
 
-def _from_percent(run: str) -> str | None:
-    return _readable(unquote_to_bytes(run))
+def _from_percent(run: str) -> str:
+    return unquote_to_bytes(run).decode("latin-1")
 
 
-def _from_unicode(run: str) -> str | None:
-    units = bytes.fromhex(run.replace("\\u", ""))
-    try:
-        return units.decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
+def _from_unicode(run: str) -> str:
+    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+
+
+def _from_base64(run: str) -> bytes:
+    """The whole bytes in a run without padding."""
+    return base64.b64decode(run + "A" * (-len(run) % 4))[: len(run) * 6 // 8]
+
+
+def _decoded(run: str) -> Iterator[bytes]:
+    """What a base64 run may hold.
+
+    Other characters of the alphabet can stand before the encoded part, such as a path
+    before it in a URL. Text is found from any of four starts, compressed data from its
+    first bytes on.
+    """
+    run = run.translate(_URL_SAFE)
+    yield from (_from_base64(run[i:]) for i in range(4))
+    for m in _PACKED.finditer(run):
+        data = _unpacked(_from_base64(run[m.start() :]))
+        if data:
+            yield data
 
 
 def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
@@ -126,14 +133,9 @@ def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
         if mark in layer.text and (inner := _unescaped(layer, pattern, decode)):
             yield inner
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), b"-_" if "-" in run or "_" in run else None)
-        except binascii.Error:
-            continue
-        text = _readable(_unpacked(data))
-        if text:
-            start, end = layer.span(m.start(), m.end())
+        start, end = layer.span(m.start(), m.end())
+        for data in _decoded(m[0].rstrip("=")):
+            text = data.decode("latin-1")
             yield _Layer(text, np.full(len(text), start), np.full(len(text), end))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import gzip
 import hashlib
 import re
@@ -215,6 +216,25 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert [text[s.start : s.end] for s in spans] == [run, run]
 
 
+# Made-up credentials beside bytes that aren't text, and behind a path.
+@pytest.mark.parametrize(
+    "text",
+    [
+        f"a {base64.b64encode(codecs.BOM_UTF8 + b'x password: hunter2222').decode()} b",
+        f"a {base64.b64encode(b'x' + bytes([0, 255]) + b'password: hunter2222').decode()} b",
+        f"a {base64.b64encode(gzip.compress(b'secret=abcdefgh' + bytes([200]))).decode()} b",
+        f"a example/com/{base64.b64encode(b'password: hunter2222').decode()} b",
+        f"a example/{base64.b64encode(zlib.compress(b'password: hunter2222')).decode()} b",
+        "a %FFtoken%3Dabcdef123 b",
+        "a \\ud800\\u0074oken=abcdef123 b",
+    ],
+)
+def test_secrets_are_found_beside_other_bytes(text):
+    plain, spans = secret_scan.find_secrets(text)
+    assert not plain and {s.kind for s in spans} == {0}
+    assert text[: spans[0].start].endswith(("a ", "%FF")) and spans[0].end >= len(text) - 5
+
+
 def test_secret_spans_and_redaction(spark):
     texts = ["é TOKEN = 'abcdef' x", "password: short", "AKIA" + "A1" * 8, "0123456789abcdef" * 2, "Token=abc", None, "", "ſecret=abcdefgh"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, spans int")

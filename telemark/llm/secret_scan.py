@@ -36,7 +36,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_RUN = "[A-Za-z0-9+/_-]"
+#: A line break inside an encoded block, also as it is written in JSON.
+_BREAK = re.compile(r"[ \t]*\r?\n[ \t]*|(?:\\r)?\\n")
+#: Encoders that wrap their output mostly make lines of this many characters or more.
+_WRAPPED = 60
+#: A line below a shorter one belongs to its block only if no other words follow in it.
+_BASE64 = re.compile(
+    rf"{_RUN}{{16,}}(?:(?<={_RUN}{{{_WRAPPED}}})(?:{_BREAK.pattern}){_RUN}+|(?:{_BREAK.pattern}){_RUN}+(?!{_RUN}|[ \t]+\w))*={{0,2}}"
+)
 _URL_SAFE = str.maketrans("-_", "+/")
 #: The first bytes of gzip and zlib data in base64.
 _PACKED = re.compile("H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
@@ -76,12 +84,13 @@ def scan(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _unpacked(data: bytes) -> bytes:
-    """Compressed data opened (gzip or zlib); nothing for other data."""
+def _unpacked(data: bytes) -> tuple[bytes, int]:
+    """Compressed data opened (gzip or zlib), and its size before; nothing for other data."""
+    opener = zlib.decompressobj(47)
     try:
-        return zlib.decompressobj(47).decompress(data, LAYER_BYTES)
+        return opener.decompress(data, LAYER_BYTES), len(data) - len(opener.unused_data)
     except zlib.error:
-        return b""
+        return b"", 0
 
 
 def _unescaped(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
@@ -113,30 +122,49 @@ def _from_base64(run: str) -> bytes:
     return base64.b64decode(run + "A" * (-len(run) % 4))[: len(run) * 6 // 8]
 
 
-def _decoded(run: str) -> Iterator[bytes]:
-    """What a base64 run may hold.
+def _decoded(run: str) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """What a base64 run may hold, and the first and last character in the run of every byte.
 
     Other characters of the alphabet can stand before the encoded part, such as a path
     before it in a URL. Text is found from any of four starts, compressed data from its
     first bytes on.
     """
     run = run.translate(_URL_SAFE)
-    yield from (_from_base64(run[i:]) for i in range(4))
+    for i in range(4):
+        data = _from_base64(run[i:])
+        bits = np.arange(len(data)) * 8
+        yield data, i + bits // 6, i + (bits + 7) // 6
     for m in _PACKED.finditer(run):
-        data = _unpacked(_from_base64(run[m.start() :]))
+        data, size = _unpacked(_from_base64(run[m.start() :]))
         if data:
-            yield data
+            yield data, np.full(len(data), m.start()), np.full(len(data), m.start() + (size * 8 - 1) // 6)
+
+
+def _from_blocks(layer: _Layer) -> Iterator[_Layer]:
+    """What base64 runs hold, each joined over line breaks.
+
+    Lines of one width are one encoded block, and all of it is the place of what it holds.
+    Other runs may just stand below each other: there it is the lines that hold it.
+    """
+    for m in _BASE64.finditer(layer.text):
+        breaks = [x for b in _BREAK.finditer(layer.text, *m.span()) for x in b.span()]
+        cuts = [m.start(), *breaks, m.end()]
+        lines = list(zip(cuts[::2], cuts[1::2], strict=True))
+        parts = [layer.text[a:b].rstrip("=") for a, b in lines]
+        widths = [len(p) for p in parts]
+        if len(set(widths[:-1])) == 1 and widths[0] >= max(_WRAPPED, widths[-1]):
+            lines, widths = [m.span()], [sum(widths)]
+        starts, ends = np.array([layer.span(a, b) for a, b in lines]).T
+        limits = np.cumsum(widths)
+        for data, first, last in _decoded("".join(parts)):
+            yield _Layer(data.decode("latin-1"), starts[np.searchsorted(limits, first, "right")], ends[np.searchsorted(limits, last, "right")])
 
 
 def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
     for mark, pattern, decode in (("%", _PERCENT, _from_percent), ("\\u", _UNICODE, _from_unicode)):
         if mark in layer.text and (inner := _unescaped(layer, pattern, decode)):
             yield inner
-    for m in _BASE64.finditer(layer.text):
-        start, end = layer.span(m.start(), m.end())
-        for data in _decoded(m[0].rstrip("=")):
-            text = data.decode("latin-1")
-            yield _Layer(text, np.full(len(text), start), np.full(len(text), end))
+    yield from _from_blocks(layer)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:

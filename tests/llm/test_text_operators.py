@@ -235,6 +235,29 @@ def test_secrets_are_found_beside_other_bytes(text):
     assert text[: spans[0].start].endswith(("a ", "%FF")) and spans[0].end >= len(text) - 5
 
 
+@pytest.mark.parametrize("width", [76, 64, 20])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n  ", "\\n"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+def test_secrets_in_wrapped_base64_are_found(width, line_break, pack):
+    # A made-up credential behind text that hardly compresses, so that it crosses or follows a line break.
+    noise = hashlib.sha512(b"noise").hexdigest().upper()
+    for before in range(40, 60):
+        run = base64.b64encode(pack(f"{noise[:before]} password: hunter2222 {noise[:50]}".encode())).decode()
+        block = line_break.join(run[i : i + width] for i in range(0, len(run), width))
+        text = f"a {block}\n\nb"
+        _, spans = secret_scan.find_secrets(text)
+        assert len(spans) == 1
+        if width > 20 or pack is not bytes:
+            assert text[spans[0].start : spans[0].end] == block
+
+
+def test_text_below_an_encoded_line_is_not_part_of_it():
+    # A made-up credential.
+    run = base64.b64encode(b"password: hunter22222").decode()
+    _, spans = secret_scan.find_secrets(f"{run}\nThe next line")
+    assert [(s.start, s.end) for s in spans] == [(0, len(run))]
+
+
 def test_secret_spans_and_redaction(spark):
     texts = ["é TOKEN = 'abcdef' x", "password: short", "AKIA" + "A1" * 8, "0123456789abcdef" * 2, "Token=abc", None, "", "ſecret=abcdefgh"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, spans int")

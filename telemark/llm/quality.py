@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.llm.words import WORD_PATTERN
+from telemark.sources.storage import new_run_folder
 
-BUCKETS = 1 << 14
+#: Buckets for n distinct words and word pairs: this many times the root of n. With a number that
+#: doesn't grow, frequent ones collide more in a larger corpus and all texts score alike; with one
+#: in proportion to n, rare ones get buckets of their own and only texts of the target pass.
+BUCKETS_PER_ROOT = 32
 LEAST_SCORE = -0.1
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Trusted documents that the target model is fitted on, at most.
-TRUSTED_ROWS = 20_000
 
 
 def _let(value: Column, body) -> Column:
@@ -61,30 +63,36 @@ def duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
-def gram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
-    """Buckets of a text's words and of its pairs of neighbouring words."""
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
-    pair = lambda w, i: F.pmod(F.xxhash64(w, F.get(words, i + 1)), F.lit(buckets)).cast("int")
-    return F.concat(single, F.slice(F.transform(words, pair), 1, F.greatest(F.size(words) - 1, F.lit(0))))
+def gram_hashes(words: Column) -> Column:
+    """Hashes of a text's words and of its pairs of neighbouring words."""
+    pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    return F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
+def bucket_count(docs: DataFrame) -> int:
+    """How many buckets the words and word pairs of ``docs`` are counted in."""
+    grams = docs.select(F.explode(_let(words_of(F.col("text")), gram_hashes)).alias("gram"))
+    return 1 + int(BUCKETS_PER_ROOT * math.sqrt(grams.agg(F.approx_count_distinct("gram")).first()[0]))
+
+
+def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """Log ratio of each bucket's share of the trusted text to its share of the whole corpus, both smoothed.
 
-    ``docs`` has doc_id and text; ``trusted`` has the doc_id of trusted documents, of
-    which the ``TRUSTED_ROWS`` with the lowest hash are used. Counts of the corpus cover every text.
+    ``docs`` has doc_id and text; ``trusted`` has the doc_id of trusted documents. Returns
+    bucket and weight, stored in the shared folder.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
-    chosen = chosen.withColumn("trusted", F.lit(1))
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(_let(words_of(F.col("text")), lambda w: gram_buckets(w, buckets))).alias("bucket"))
-    rows = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect()
-    raw, target = [1.0] * buckets, [1.0] * buckets
-    for row in rows:
-        raw[row["bucket"]] += row["raw"]
-        target[row["bucket"]] += row["target"]
-    shift = math.log(sum(raw) / sum(target))
-    return [math.log(t / r) + shift for t, r in zip(target, raw, strict=True)]
+    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    grams = marked.select("trusted", F.explode(_let(words_of(F.col("text")), gram_hashes)).alias("gram"))
+    counts = grams.groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket")).agg(
+        F.count("*").alias("raw"), F.count("trusted").alias("target")
+    )
+    path = new_run_folder(docs.sparkSession, "quality-buckets")
+    counts.write.parquet(path)
+    counts = docs.sparkSession.read.schema("bucket int, raw long, target long").parquet(path)
+    raw, target = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
+    shift = math.log((raw + buckets) / (target + buckets))
+    return counts.select("bucket", (F.log((F.col("target") + 1) / (F.col("raw") + 1)) + shift).alias("weight"))
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -96,22 +104,25 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     document's words and word pairs (null without words); and kept, whether it passed the
     base and scores ``least_score`` or more. A null text counts as an empty one and fails.
     """
-    weights = F.split(F.lit(",".join(f"{w:.6f}" for w in bucket_weights(docs, trusted))), ",").cast("array<double>")
+    buckets = bucket_count(docs)
+    weights = bucket_weights(docs, trusted, buckets)
     text = F.coalesce("text", F.lit(""))
-    counted = docs.select("doc_id", text.alias("text"), words_of(text).alias("words")).select(
+    counted = docs.select("doc_id", text.alias("text"), words_of(text).alias("words"), F.monotonically_increasing_id().alias("row")).select(
+        "row",
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
-        _let(
-            F.col("words"),
-            lambda w: F.aggregate(gram_buckets(w), F.lit(0.0), lambda total, b: total + F.get(weights, b)) / (2 * F.size(w) - 1),
-        ).alias("score"),
+        gram_hashes(F.col("words")).alias("grams"),
     )
+    names = [c for c in counted.columns if c not in ("row", "grams")]
+    # Rows are told apart by their own number, as doc_ids may be null or repeated.
+    grams = counted.select("row", *names, F.explode_outer("grams").alias("gram"))
+    scored = grams.withColumn("bucket", F.pmod("gram", F.lit(buckets)).cast("int")).join(weights, "bucket", "left")
+    counted = scored.groupBy("row").agg(*(F.max(c).alias(c) for c in names), F.avg("weight").alias("score")).drop("row")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    score = F.when(F.col("n_words") > 0, F.col("score"))
-    return counted.withColumns({"base_failed": failed, "score": score}).withColumn(
+    return counted.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= least_score, F.lit(False))
     )

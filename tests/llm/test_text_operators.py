@@ -13,9 +13,11 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from telemark.llm import licenses, ngram_join, packing, passages, quality, secret_scan, toxicity
 from telemark.llm.tokens import default_tokenizer_path
+from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -145,6 +147,14 @@ def test_quality_counts_match_python(spark, corpus):
     assert rows.where("kept and base_failed or kept is null").count() == 0
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_verdicts_hold_as_the_corpus_grows(spark, size):
+    docs, labels = (spark.read.parquet(str(data_dir() / size / f"{name}.parquet")) for name in ("documents", "labels"))
+    rows = quality.quality_rules(docs, labels.where("quality = 1")).where("not base_failed").join(labels, "doc_id")
+    shares = {r.quality: r.share for r in rows.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert shares[0] == 0 and shares[1] >= 0.98
+
+
 def test_packing_is_an_exact_round_trip(corpus):
     from tokenizers import Tokenizer
 

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
 PLACEHOLDER = "[secret]"
-#: A compressed layer is read up to this many bytes, so that a small text can't fill a worker's memory.
-LAYER_BYTES = 64 << 20
+#: Compressed layers are opened in pieces of about this many bytes, so that a small text can't fill a worker's memory.
+PIECE_BYTES = 1 << 20
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -48,6 +48,8 @@ _BASE64 = re.compile(
 _URL_SAFE = str.maketrans("-_", "+/")
 #: The first bytes of gzip and zlib data in base64.
 _PACKED = re.compile("H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
+#: Up to the last place that no pattern above reaches across: a character of none, or a space between two words.
+_PARTED = re.compile(rb"""[\s\S]*(?:[^\sA-Za-z0-9+/_.=%\\"':-]|(?<=[^\s:=])\x20(?=[A-Za-z0-9]))""")
 
 
 class Span(NamedTuple):
@@ -84,13 +86,33 @@ def scan(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _unpacked(data: bytes) -> tuple[bytes, int]:
-    """Compressed data opened (gzip or zlib), and its size before; nothing for other data."""
-    opener = zlib.decompressobj(47)
-    try:
-        return opener.decompress(data, LAYER_BYTES), len(data) - len(opener.unused_data)
-    except zlib.error:
-        return b"", 0
+def _unpacked(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """Pieces of compressed data opened, and the bytes read up to each; gzip and zlib streams may follow one another."""
+    opener, left, piece = zlib.decompressobj(47), data, b""
+    while left or len(piece) == PIECE_BYTES:
+        try:
+            piece = opener.decompress(left, PIECE_BYTES)
+        except zlib.error:
+            return
+        left = opener.unconsumed_tail
+        if opener.eof:
+            left = opener.unused_data
+        if piece:
+            yield piece, len(data) - len(left)
+        if opener.eof:
+            opener, left, piece = zlib.decompressobj(47), left.lstrip(b"\0"), b""
+
+
+def _between_secrets(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The same bytes, parted only where neither a secret nor an encoded run can go on."""
+    held: list[bytes] = []
+    for piece in pieces:
+        if cut := _PARTED.match(piece):
+            yield b"".join([*held, piece[: cut.end()]])
+            held, piece = [], piece[cut.end() :]
+        held.append(piece)
+    if any(held):
+        yield b"".join(held)
 
 
 def _unescaped(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
@@ -135,9 +157,12 @@ def _decoded(run: str) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
         bits = np.arange(len(data)) * 8
         yield data, i + bits // 6, i + (bits + 7) // 6
     for m in _PACKED.finditer(run):
-        data, size = _unpacked(_from_base64(run[m.start() :]))
-        if data:
-            yield data, np.full(len(data), m.start()), np.full(len(data), m.start() + (size * 8 - 1) // 6)
+        packed, size = _from_base64(run[m.start() :]), 0
+        for _, size in _unpacked(packed):
+            pass
+        last = m.start() + (size * 8 - 1) // 6
+        for data in _between_secrets(piece for piece, _ in _unpacked(packed)):
+            yield data, np.broadcast_to(m.start(), len(data)), np.broadcast_to(last, len(data))
 
 
 def _from_blocks(layer: _Layer) -> Iterator[_Layer]:
@@ -170,14 +195,18 @@ def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The spans found in the text as it is, and all spans with those under encodings."""
     plain = scan(text)
-    found, seen, work = set(plain), set(), [_Layer(text)]
+    # One layer is open at each depth, so that pieces of compressed data don't pile up.
+    found, seen, work = set(plain), set(), [_unwrapped(_Layer(text))]
     while work:
-        for inner in _unwrapped(work.pop()):
-            key = inner.text, *inner.span(0, len(inner.text))
-            if key not in seen:
-                seen.add(key)
-                work.append(inner)
-                found.update(Span(s, x.kind, e) for x in scan(inner.text) for s, e in [inner.span(x.start, x.end)])
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        key = hashlib.sha256(inner.text.encode("utf-8", "surrogatepass")).digest(), *inner.span(0, len(inner.text))
+        if key not in seen:
+            seen.add(key)
+            work.append(_unwrapped(inner))
+            found.update(Span(s, x.kind, e) for x in scan(inner.text) for s, e in [inner.span(x.start, x.end)])
     return plain, sorted(found)
 
 

@@ -268,6 +268,18 @@ def test_text_below_an_encoded_line_is_not_part_of_it():
     assert [(s.start, s.end) for s in spans] == [(0, len(run))]
 
 
+def test_compressed_layers_are_read_to_their_end():
+    # Made-up credentials: one behind 70 MB, one in the second of two joined gzip files, and some across the ends of pieces.
+    late = gzip.compress(b"some words, " * 6_000_000 + b"password: hunter2222")
+    joined = gzip.compress(b"nothing") + gzip.compress(b"password: hunter2222")
+    across = [zlib.compress(b"words, " * 149_796 + b"x" * i + b" password: hunter2222 x") for i in range(0, 30, 3)]
+    for data in (late, joined, *across):
+        run = base64.b64encode(data).decode()
+        _, spans = secret_scan.find_secrets(f"a {run} b")
+        # Encoded data that repeats can look like a hexadecimal key itself.
+        assert [str(s) for s in spans if s.kind == 0] == [f"assign:2:{2 + len(run)}"]
+
+
 def test_secret_spans_and_redaction(spark):
     texts = ["é TOKEN = 'abcdef' x", "password: short", "AKIA" + "A1" * 8, "0123456789abcdef" * 2, "Token=abc", None, "", "ſecret=abcdefgh"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, spans int")

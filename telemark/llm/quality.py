@@ -1,7 +1,7 @@
 """Quality rules: repetition and symbol counts, then a likelihood-ratio test.
 
-Word and word-pair counts over hashed buckets give two multinomials, one of trusted
-documents and one of the whole corpus. A document's verdict is its mean
+Word and word-pair counts over hashed buckets, more of them for a larger corpus, give
+two multinomials, one of trusted documents and one of the whole corpus. A document's verdict is its mean
 log-likelihood ratio between them against a fixed threshold. All of it is built-in
 column functions.
 """
@@ -120,7 +120,8 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     names = [c for c in counted.columns if c not in ("row", "grams")]
     # Rows are told apart by their own number, as doc_ids may be null or repeated.
     grams = counted.select("row", *names, F.explode_outer("grams").alias("gram"))
-    scored = grams.withColumn("bucket", F.pmod("gram", F.lit(buckets)).cast("int")).join(weights, "bucket", "left")
+    # The weights grow with the root of the corpus only, so they fit every task where the words would not travel.
+    scored = grams.withColumn("bucket", F.pmod("gram", F.lit(buckets)).cast("int")).join(F.broadcast(weights), "bucket", "left")
     counted = scored.groupBy("row").agg(*(F.max(c).alias(c) for c in names), F.avg("weight").alias("score")).drop("row")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn(

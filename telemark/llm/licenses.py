@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemark.llm.license_texts import LICENSE_TEXTS
 from telemark.llm.words import PUNCTUATION, hashed_texts, window_hashes
 
 GRAM_WORDS = 3
@@ -50,6 +51,7 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
+    **LICENSE_TEXTS,
 }
 
 _WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -129,6 +131,8 @@ class TemplateIndex:
         for name, starts in expected.items():
             template, taken = self.words[name], -1
             band = 2 + len(template) // 10
+            if len(words) < least * len(template):
+                continue
             for start in sorted(starts):
                 if start <= taken:
                     continue

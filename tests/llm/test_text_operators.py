@@ -12,6 +12,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,8 +109,6 @@ def test_frequent_anchors_give_the_same_passages(corpus, monkeypatch):
     stretches = passages._stretches
 
     def split(batches):
-        import pyarrow as pa
-
         for batch in batches:
             places = [[{"place": p["place"], "frequent": True} for p in row] for row in batch.column("places").to_pylist()]
             yield from stretches(iter([batch.set_column(batch.schema.get_field_index("places"), "places", pa.array(places))]))
@@ -300,6 +299,15 @@ def test_license_notices(spark):
     assert texts[0][rows[0].start : rows[0].end] == "Released under the MIT License" and 0.9 < rows[1].coverage < 1
 
 
+@pytest.mark.parametrize("name", list(licenses.LICENSE_TEXTS))
+def test_whole_licenses_and_file_headers_are_covered(name):
+    text = licenses.LICENSE_TEXTS[name].strip()
+    docs = pa.record_batch([pa.array([1]), pa.array([f"before it\n{text}\nafter it"])], ["doc_id", "text"])
+    (found,) = licenses._scan(licenses.NOTICES, licenses.LEAST_COVERAGE)(iter([docs]))
+    (row,) = found.to_pylist()
+    assert (row["license"], row["coverage"], row["start"]) == (name, 1, 10) and row["end"] >= 10 + len(text) - 2
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = np.random.default_rng(5)
     words = [f"{a}{b}" for a in "bcdfghjk" for b in ("ala", "omo", "iri", "unu")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemark.llm import licenses, mixing, ngram_join, packing, passages, quality, secret_scan, sharding, toxicity, vectors
+from telemark.llm import alignment, licenses, mixing, ngram_join, packing, passages, quality, secret_scan, sharding, toxicity, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their word 5-grams."""
     return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return alignment.tokenizer_alignment(_table(spark, tables_dir, "documents"))

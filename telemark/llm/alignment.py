@@ -29,11 +29,13 @@ from telemark.sources.storage import new_run_folder
 CHUNK_BYTES = 1 << 18
 #: How many pairs' counts every task gets at most.
 FREQUENT_PAIRS = 1 << 20
-#: A pair of ids is one number: the first id times this, plus the second.
-PAIR_BASE = 1 << 32
+#: Ids have at most so many bits. A pair of them is one number, the first id in its upper half.
+ID_BITS = 24
+#: The columns that hold a text's linked pairs of ids and how often each occurs there.
+LINKS = ["links_a", "links_b", "links_n"]
 
-ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links_a array<int>, links_b array<int>"
-SUMS_SCHEMA = "count_sum long, n_best long, rest array<long>"
+ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links_a array<int>, links_b array<int>, links_n array<int>"
+SUMS_SCHEMA = "count_sum long, n_best long, rest array<long>, rest_n array<int>"
 
 
 def default_piece_model_path() -> str:
@@ -136,6 +138,15 @@ class Tokenizers:
         return self.names[marked]
 
 
+def _counted(a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> list[pa.ListArray]:
+    """The distinct pairs among each text's links, and how often each occurs there; a text has ``lengths`` links."""
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    found, n = np.unique((text << 2 * ID_BITS) + (a.astype(np.int64) << ID_BITS) + b, return_counts=True)
+    bounds = np.searchsorted(found, np.arange(len(lengths) + 1) << 2 * ID_BITS).astype(np.int32)
+    ids = (1 << ID_BITS) - 1
+    return [pa.ListArray.from_arrays(bounds, x.astype(np.int32)) for x in (found >> ID_BITS & ids, found & ids, n)]
+
+
 def _align(byte_level: str, pieces: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers(byte_level, pieces)
@@ -148,10 +159,9 @@ def _align(byte_level: str, pieces: str):
             n_groups = np.diff(np.searchsorted(found.group_a, np.cumsum(n_a)), prepend=0)
             names, stops = both.written(a, b, found).tolist(), np.cumsum(n_a + n_b).tolist()
             texts = ["".join(names[start:stop])[:-1] for start, stop in zip([0, *stops], stops)]
-            bounds = pa.array(np.append(0, np.cumsum(n_a + n_b - n_groups)).astype(np.int32))
-            links = [pa.ListArray.from_arrays(bounds, pa.array(side.astype(np.int32))) for side in linked(a, b, found)]
+            links = _counted(*linked(a, b, found), n_a + n_b - n_groups)
             columns = [pa.array(doc_ids, pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(texts), *links]
-            return pa.record_batch(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "links_a", "links_b"])
+            return pa.record_batch(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", *LINKS])
 
         doc_ids, ids, size = [], [], 0
         for batch in batches:
@@ -173,8 +183,8 @@ def aligned_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str |
     """Align the tokens of every text of ``docs(doc_id, text)``.
 
     Returns doc_id; n_a and n_b, how many tokens the byte-level and the piece tokenizer make;
-    n_groups; groups, both sides' ids by group, as ``a1,a2|b1;a3|b2,b3``; and the ids of each link, in
-    links_a and links_b. The byte-level tokenizer gets a space and the text, as the piece
+    n_groups; groups, both sides' ids by group, as ``a1,a2|b1;a3|b2,b3``; and the distinct
+    pairs of linked ids, in links_a and links_b, with how often each occurs, in links_n. The byte-level tokenizer gets a space and the text, as the piece
     tokenizer puts one there itself. A text that is null, empty, or that a tokenizer doesn't
     give back byte by byte has no tokens.
     """
@@ -182,24 +192,33 @@ def aligned_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str |
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_align(*paths), ALIGNED_SCHEMA)
 
 
-def _pairs(batch: pa.RecordBatch) -> np.ndarray:
-    a, b = (batch.column(c).flatten().to_numpy() for c in ("links_a", "links_b"))
-    return a.astype(np.int64) * PAIR_BASE + b
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of a bounded number of links, or one text's, with their pairs and how often each occurs."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("links_a").value_lengths().to_numpy())
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(int(np.searchsorted(ends, before + CHUNK_BYTES, "right")), start + 1)
+            part = batch.slice(start, stop - start)
+            a, b, n = (part.column(c).flatten().to_numpy() for c in LINKS)
+            yield part, (a.astype(np.int64) << ID_BITS) + b, n
+            start = stop
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in ``links(links_a, links_b)``, and whether that is the most of its second id.
+    """How often each pair of ids is linked in ``links(links_a, links_b, links_n)``, and whether that is the most of its second id.
 
     Returns pair, n and best. Each task counts before the counts travel.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, n = np.unique(_pairs(batch), return_counts=True)
-            yield pa.record_batch([pairs, n], ["pair", "n"])
+        for _, pairs, n in _slices(batches):
+            found, at = np.unique(pairs, return_inverse=True)
+            yield pa.record_batch([found, np.bincount(at, n, len(found)).astype(np.int64)], ["pair", "n"])
 
-    counts = links.select("links_a", "links_b").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counts = _stored(counts.withColumn("second", F.col("pair").bitwiseAND(PAIR_BASE - 1)), "token-pairs")
+    counts = links.select(LINKS).mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = _stored(counts.withColumn("second", F.col("pair").bitwiseAND((1 << ID_BITS) - 1)), "token-pairs")
     most = counts.groupBy("second").agg(F.max("n").alias("most"))
     return counts.join(most, "second").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
@@ -214,15 +233,15 @@ def _summed(pairs: np.ndarray, n: np.ndarray, best: np.ndarray, kept: list[str])
     """Add up the counts of each row's frequent pairs and hand on its other pairs."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted = _pairs(batch)
-            bounds = np.append(0, np.cumsum(batch.column("links_a").value_lengths().to_numpy()))
+        for part, wanted, times in _slices(batches):
+            bounds = np.append(0, np.cumsum(part.column("links_a").value_lengths().to_numpy()))
             at = np.searchsorted(pairs, wanted)
             known = pairs[at] == wanted
-            sums = [np.append(0, np.cumsum(np.where(known, values[at], 0)))[bounds] for values in (n, best)]
-            others = pa.array(np.append(0, np.cumsum(~known))[bounds].astype(np.int32))
-            columns = [*(batch.column(c) for c in kept), *map(np.diff, sums), pa.ListArray.from_arrays(others, pa.array(wanted[~known]))]
-            yield pa.record_batch(columns, [*kept, "count_sum", "n_best", "rest"])
+            sums = [np.append(0, np.cumsum(np.where(known, values[at] * times, 0)))[bounds] for values in (n, best)]
+            others = np.append(0, np.cumsum(~known))[bounds].astype(np.int32)
+            rest = [pa.ListArray.from_arrays(others, x[~known]) for x in (wanted, times)]
+            columns = [*(part.column(c) for c in kept), *map(np.diff, sums), *rest]
+            yield pa.record_batch(columns, [*kept, "count_sum", "n_best", "rest", "rest_n"])
 
     return rows
 
@@ -240,7 +259,7 @@ def frequent_pairs(counts: DataFrame, most: int) -> int:
 
 
 def with_link_counts(links: DataFrame, counts: DataFrame, most: int = FREQUENT_PAIRS) -> DataFrame:
-    """Replace links_a and links_b by what :func:`pair_counts` says of them.
+    """Replace the links by what :func:`pair_counts` says of them.
 
     Adds count_sum, the counts of all links of the row, and n_best, how many of them are the
     commonest of their second id. The pairs with the highest counts, ``most`` at most, go to
@@ -251,18 +270,20 @@ def with_link_counts(links: DataFrame, counts: DataFrame, most: int = FREQUENT_P
     # A last entry that no pair equals ends every search inside the table.
     pairs, n, best = (np.append(table[c].to_numpy().astype(np.int64), end) for c, end in (("pair", 2**63 - 1), ("n", 0), ("best", 0)))
     rows = links.withColumn("row", F.monotonically_increasing_id())
-    kept = [c for c in rows.columns if c not in ("links_a", "links_b")]
+    kept = [c for c in rows.columns if c not in LINKS]
     schema = StructType([*rows.select(kept).schema, *StructType.fromDDL(SUMS_SCHEMA)])
     summed = _stored(rows.mapInArrow(_summed(pairs, n, best, kept), schema), "token-sums")
-    rest = summed.select("row", F.explode("rest").alias("pair")).join(counts.where(F.col("n") < least), "pair")
-    rest = rest.groupBy("row").agg(F.sum("n").alias("more"), F.count_if("best").alias("more_best"))
+    rest = summed.select("row", F.explode(F.arrays_zip("rest", "rest_n")).alias("r")).select("row", F.col("r.rest").alias("pair"), "r.rest_n")
+    rest = rest.join(counts.where(F.col("n") < least), "pair").groupBy("row").agg(
+        F.sum(F.col("n") * F.col("rest_n")).alias("more"), F.sum(F.when(F.col("best"), F.col("rest_n"))).alias("more_best")
+    )
     found = summed.join(rest, "row", "left").withColumns(
         {
             "count_sum": F.col("count_sum") + F.coalesce("more", F.lit(0)),
             "n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0)),
         }
     )
-    return found.drop("row", "rest", "more", "more_best")
+    return found.drop("row", "rest", "rest_n", "more", "more_best")
 
 
 def tokenizer_alignment(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
@@ -277,7 +298,7 @@ def tokenizer_alignment(docs: DataFrame, byte_level: str | None = None, pieces:
     aligned = aligned_tokens(docs, byte_level, pieces)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     n_links = (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links")
-    aligned = aligned.select("doc_id", "n_a", "n_b", "n_groups", n_links, digest, "links_a", "links_b")
+    aligned = aligned.select("doc_id", "n_a", "n_b", "n_groups", n_links, digest, *LINKS)
     aligned = _stored(aligned, "token-links")
     found = with_link_counts(aligned, pair_counts(aligned))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

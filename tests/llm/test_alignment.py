@@ -79,7 +79,7 @@ def test_links_and_groups_match_all_pairs(spark):
     assert {5, 7, 8} == zeros
 
     # With hardly any room in the table of frequent pairs the others are joined, to the same result.
-    aligned = alignment.aligned_tokens(docs).select("doc_id", "links_a", "links_b")
+    aligned = alignment.aligned_tokens(docs).select("doc_id", *alignment.LINKS)
     for room in (0, 5):
         sums = alignment.with_link_counts(aligned, alignment.pair_counts(aligned), room).collect()
         assert sorted((str(r.doc_id), r.n_best, r.count_sum) for r in sums) == sorted((str(r[0]), r[5], r[6]) for r in want)

@@ -3,8 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from telemark.llm import alignment, licenses, mixing, ngram_join, packing, passages, quality, secret_scan, sharding, toxicity, vectors
+from pyspark.sql import functions as F
+
+from telemark.llm import (
+    alignment,
+    backoff,
+    licenses,
+    mixing,
+    ngram_join,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    sharding,
+    source_terms,
+    toxicity,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +80,14 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer line up in every document."""
     return alignment.tokenizer_alignment(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a backoff model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return backoff.backoff_scores(_table(spark, tables_dir, "documents"), held_out)
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each one apart."""
+    return source_terms.source_divergence(_table(spark, tables_dir, "documents"))

@@ -16,7 +16,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 17
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -52,12 +52,20 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def hashed_texts(column: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield ``(first_row, hashes, bounds)`` for runs of rows of about a megabyte.
+    """Yield ``(first_row, hashes, bounds)`` for runs of rows of about 128 KB.
 
     Row ``first_row + i`` has the word hashes ``hashes[bounds[i]:bounds[i + 1]]``;
     a null text has none. ``lower`` folds the letters A-Z first; ``breaks`` tells which bytes
     part words.
     """
+    for row, data, starts, ends, bounds in word_spans(column, lower, breaks):
+        yield row, hash_spans(data, starts, ends), bounds
+
+
+def word_spans(
+    column: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """As :func:`hashed_texts`, with the bytes of the texts and where in them each word starts and ends."""
     column = column.cast(pa.large_string())
     column = column.fill_null("") if column.null_count else column
     if not len(column):
@@ -68,13 +76,15 @@ def hashed_texts(column: pa.Array, lower: bool = False, breaks: np.ndarray = _SP
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + _CHUNK_BYTES, "right")) - 1
         end = min(max(end, row + 1), len(column))
-        yield row, *_hash_bytes(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], lower, breaks)
+        yield row, *_spans(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], lower, breaks)
         row = end
 
 
-def _hash_bytes(data: np.ndarray, offsets: np.ndarray, lower: bool, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spans(
+    data: np.ndarray, offsets: np.ndarray, lower: bool, breaks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return data, np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
     if lower:
         data = np.where((data >= 65) & (data <= 90), data + 32, data)
     inside = ~breaks[data]
@@ -88,10 +98,16 @@ def _hash_bytes(data: np.ndarray, offsets: np.ndarray, lower: bool, breaks: np.n
     last[:-1] = inside[:-1] & ~inside[1:]
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return data, starts, ends, np.searchsorted(starts, offsets)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``data`` from each start to its end."""
+    if not len(data):
+        return np.empty(0, np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.llm.alignment import frequent_pairs
@@ -40,15 +40,34 @@ _END = int(mix(np.array([1], np.uint64)).view(np.int64)[0])
 ANSWERS = "kind string, key long, context long, word long, n long, value double, small array<int>"
 
 
-def tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+class WordIds:
+    """Numbers for hashed words: their rank for the frequent ones, which are short to write, and the hash itself for others."""
+
+    def __init__(self, table: pa.Table):
+        """``table`` has word, its id and n, by id."""
+        self.counts = table["n"].to_numpy()
+        order = np.argsort(table["word"].to_numpy())
+        self.words, self.ids = table["word"].to_numpy()[order], order
+
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        at, known = _at(self.words, words)
+        return np.where(known, self.ids[at], words) if len(self.ids) else words
+
+    def known(self, ids: np.ndarray) -> np.ndarray:
+        return (ids >= 0) & (ids < len(self.ids))
+
+
+def tokens(column: pa.Array, ids: WordIds | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield for runs of rows: each token's row, the token before it, and the token; every text ends with one."""
+    before = ids(np.array([_END]))[0] if ids else _END
     for first, words, bounds in hashed_texts(column, lower=True):
         lengths = np.diff(bounds) + 1
         found = np.full(lengths.sum(), _END, np.int64)
         inside = np.ones(len(found), bool)
         inside[np.cumsum(lengths) - 1] = False
         found[inside] = words.view(np.int64)
-        yield np.repeat(np.arange(first, first + len(lengths)), lengths), np.append(_END, found[:-1]), found
+        found = ids(found) if ids else found
+        yield np.repeat(np.arange(first, first + len(lengths)), lengths), np.append(before, found[:-1]), found
 
 
 def _pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -69,12 +88,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "n"])
 
 
-def _count_pairs(big: np.ndarray):
+def _count_pairs(big: np.ndarray, ids: WordIds):
     """Count the pairs of two words of ``big``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, contexts, words in tokens(batch.column("text")):
+            for _, contexts, words in tokens(batch.column("text"), ids):
                 (a, known_a), (b, known_b) = _at(big, contexts), _at(big, words)
                 found, n = np.unique((a * len(big) + b)[known_a & known_b], return_counts=True)
                 yield pa.record_batch([big[found // len(big)], big[found % len(big)], n], ["context", "word", "n"])
@@ -82,7 +101,7 @@ def _count_pairs(big: np.ndarray):
     return rows
 
 
-def _deal(parts: int, answered: np.ndarray):
+def _deal(parts: int, answered: np.ndarray, ids: WordIds):
     """Send each token with its context and its text's key to the part that has the pair."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +121,7 @@ def _deal(parts: int, answered: np.ndarray):
         held, size = [], 0
         for batch in batches:
             keys, test = batch.column("key").to_numpy(), batch.column("held_out").to_numpy(zero_copy_only=False)
-            for row, contexts, words in tokens(batch.column("text")):
+            for row, contexts, words in tokens(batch.column("text"), ids):
                 held.append((test[row], keys[row], contexts, words))
                 size += len(row)
                 if size > DEALT_TOKENS:
@@ -152,23 +171,23 @@ def _answer(part: pa.Table) -> pa.Table:
     return pa.concat_tables(tables)
 
 
-def _read_words(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_logs: np.ndarray, total: int, distinct: int):
+def _read_words(ids: WordIds, pairs: np.ndarray, pair_logs: np.ndarray, total: int, distinct: int):
     """What the tables at hand say of each text; words that they lack are handed on."""
-    base, logs = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1))), np.log(np.maximum(counts, 1))
+    base, logs = np.log10((ids.counts + 0.5) / (total + 0.5 * (distinct + 1))), np.log(ids.counts)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, contexts, found in tokens(batch.column("text")):
+            for row, contexts, found in tokens(batch.column("text"), ids):
                 first, row = row[0], row - row[0]
                 size = row[-1] + 1
-                at, known = _at(words, found)
+                known = ids.known(found)
                 in_pairs, paired = _at(pairs, _pair_hashes(contexts, found))
                 total_of = lambda where, values: np.bincount(row[where], values, size).astype(float)
-                value = total_of(paired, pair_logs[in_pairs[paired]]) - total_of(known, logs[at[known]])
+                value = total_of(paired, pair_logs[in_pairs[paired]]) - total_of(known, logs[found[known]])
                 rest = np.append(0, np.cumsum(np.bincount(row[~known], minlength=size))).astype(np.int32)
                 part = batch.slice(first, size)
                 columns = [*(part.column(c) for c in ("doc_id", "held_out", "key")), np.bincount(row), np.bincount(row[known], minlength=size)]
-                columns += [total_of(known, base[at[known]]), value, pa.ListArray.from_arrays(rest, found[~known])]
+                columns += [total_of(known, base[found[known]]), value, pa.ListArray.from_arrays(rest, found[~known])]
                 yield pa.record_batch(columns, ["doc_id", "held_out", "key", "n_tokens", "n_known", "base_score", "value", "rest"])
 
     return rows
@@ -199,9 +218,9 @@ def good_turing(counts: DataFrame) -> Discounts:
     return Discounts((kept if usable else (r[:-1] - 0.5) / r[:-1]).tolist())
 
 
-def _stored(df: DataFrame, job: str, *by: str) -> DataFrame:
+def _stored(df: DataFrame, job: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, job)
-    df.write.partitionBy(*by).parquet(path) if by else df.write.parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -233,10 +252,16 @@ def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     words = _stored(words, "backoff-words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = frequent_pairs(words, FREQUENT_WORDS)
+    # The frequent words are few enough to be ranked in one task.
+    rank = F.row_number().over(Window.orderBy(F.desc("n"), "word")).cast("long") - 1
+    ranked = words.where(F.col("n") >= least).select("word", rank.alias("id"), "n").toArrow().sort_by("id")
+    ids = WordIds(ranked)
+    known = F.broadcast(spark.createDataFrame(ranked).select("word", "id"))
+    words = words.join(known, "word", "left").select(F.coalesce("id", "word").alias("word"), "n")
 
     # Both words of a pair are at least as frequent as the pair.
     big = np.sort(words.where(F.col("n") >= PART_TOKENS).toArrow()["word"].to_numpy())
-    hot = training.mapInArrow(_count_pairs(big), "context long, word long, n long") if len(big) else None
+    hot = training.mapInArrow(_count_pairs(big, ids), "context long, word long, n long") if len(big) else None
     schema = "context long, word long, n long"
     hot = hot.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= PART_TOKENS).toArrow() if hot else None
     hot_pairs = spark.createDataFrame(hot) if hot else spark.createDataFrame([], schema)
@@ -245,8 +270,8 @@ def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     hot_logs = np.log(hot["n"].to_numpy()[order] * LARGE_SHARE) if hot else np.zeros(0)
 
     parts = 1 + total // PART_TOKENS
-    dealt = docs.select("key", "held_out", "text").mapInArrow(_deal(parts, hot_hashes[order]), "part long, held_out boolean, n long, data binary")
-    answers = _stored(dealt.groupBy("part").applyInArrow(_answer, ANSWERS), "backoff-pairs", "kind")
+    dealt = docs.select("key", "held_out", "text").mapInArrow(_deal(parts, hot_hashes[order], ids), "part long, held_out boolean, n long, data binary")
+    answers = _stored(dealt.groupBy("part").applyInArrow(_answer, ANSWERS), "backoff-pairs")
     pairs = answers.where("kind = 'pair'").select("context", "word", "n").unionByName(hot_pairs)
 
     # The share of a word on its own, and of all unknown ones together.
@@ -263,8 +288,7 @@ def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     words = words.join(left.select(F.col("context").alias("word"), weight), "word", "left")
     words = _stored(words.select("word", "n", F.log("share").alias("share"), "weight"), "backoff-weights")
 
-    frequent = words.where(F.col("n") >= least).select("word", "n").toArrow().sort_by("word")
-    reader = _read_words(*(frequent[c].to_numpy() for c in ("word", "n")), hot_hashes[order], hot_logs, total, distinct)
+    reader = _read_words(ids, hot_hashes[order], hot_logs, total, distinct)
     read = docs.mapInArrow(
         reader,
         "doc_id long, held_out boolean, key long, n_tokens long, n_known long, base_score double, value double, rest array<long>",

@@ -23,7 +23,7 @@ from telemark.sources.storage import new_run_folder
 
 LEAST_DOCUMENTS = 10
 #: Bytes of the prefixes that are counted before whole terms are.
-PREFIX_BYTES = (4, 8)
+PREFIX_BYTES = (6, 16)
 TOP_TERMS = 10
 SCALE = 10**9
 BITMAP_BITS = 1 << 26

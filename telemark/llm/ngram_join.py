@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from telemark.llm.bitmaps import bitmap_of, in_bitmap
 from telemark.llm.components import connected_components
 from telemark.llm.words import hashed_texts, mix, window_hashes
 from telemark.sources.storage import new_run_folder
@@ -122,6 +123,19 @@ def _index_batch(tokens: list, nodes: list, info: list) -> pa.RecordBatch:
     return pa.record_batch({k: pa.array(np.concatenate(v)) for k, v in (("token", tokens), ("node", nodes), ("info", info))})
 
 
+def _wanted(bitmap: np.ndarray):
+    """The node and the text of every row whose node may be in ``bitmap``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, _signature(shingles)) for row, shingles in shingle_sets(batch.column("text")) if len(shingles)]
+            places, nodes = np.array(found, np.int64).reshape(-1, 2).T
+            kept = in_bitmap(bitmap, nodes)
+            yield pa.record_batch([pa.array(nodes[kept]), batch.column("text").take(pa.array(places[kept]))], ["_node", "text"])
+
+    return rows
+
+
 def _with_nodes(columns: list[str]):
     """Replace the text by its number of shingles and its node; other columns stay."""
 
@@ -194,7 +208,8 @@ def with_nodes(docs: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """One text for each node of ``pairs``, with the size and the parity bits of its set."""
     wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct(), "ngram-wanted")
-    texts = with_nodes(docs.select("text")).select("_node", "text").join(wanted, "_node", "left_semi")
+    texts = docs.select("text").mapInArrow(_wanted(bitmap_of(wanted, "_node")), "_node long, text string")
+    texts = texts.join(wanted, "_node", "left_semi")
     texts = texts.groupBy("_node").agg(F.first("text").alias("text"))
     return _stored(texts.mapInArrow(_with_parity, "_node long, text string, size long, bits binary"), "ngram-texts")
 

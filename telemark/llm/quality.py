@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.llm.words import WORD_PATTERN
-from telemark.sources.storage import new_run_folder
 
 #: Buckets for n distinct words and word pairs: this many times the root of n. With a number that
 #: doesn't grow, frequent ones collide more in a larger corpus and all texts score alike; with one
 #: in proportion to n, rare ones get buckets of their own and only texts of the target pass.
 BUCKETS_PER_ROOT = 32
 LEAST_SCORE = -0.1
+#: How many trusted documents are learned from at most.
+TRUSTED_DOCUMENTS = 100_000
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
@@ -75,28 +76,37 @@ def bucket_count(docs: DataFrame) -> int:
     return 1 + int(BUCKETS_PER_ROOT * math.sqrt(grams.agg(F.approx_count_distinct("gram")).first()[0]))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+def trusted_sample(trusted: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
+    """The distinct ids of ``trusted(doc_id)`` with the lowest hashes, ``most`` at most."""
+    ids = trusted.where("doc_id is not null").select("doc_id").distinct()
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def bucket_weights(docs: DataFrame, sample: DataFrame, buckets: int) -> list[float]:
     """Log ratio of each bucket's share of the trusted text to its share of the whole corpus, both smoothed.
 
-    ``docs`` has doc_id and text; ``trusted`` has the doc_id of trusted documents. Returns
-    bucket and weight, stored in the shared folder.
+    ``sample`` goes to every task, so that no text travels. The result has one number a bucket.
     """
-    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("trusted", F.lit(1))), "doc_id", "left")
     grams = marked.select("trusted", F.explode(_let(words_of(F.col("text")), gram_hashes)).alias("gram"))
-    counts = grams.groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket")).agg(
-        F.count("*").alias("raw"), F.count("trusted").alias("target")
+    counts = grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("id")).agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
+    rows = docs.sparkSession.range(buckets).join(counts, "id", "left").fillna(0).agg(
+        F.sum("raw"), F.sum("target"), F.sort_array(F.collect_list(F.struct("id", F.log((F.col("target") + 1) / (F.col("raw") + 1)).alias("log"))))["log"]
     )
-    path = new_run_folder(docs.sparkSession, "quality-buckets")
-    counts.write.parquet(path)
-    counts = docs.sparkSession.read.schema("bucket int, raw long, target long").parquet(path)
-    raw, target = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
+    raw, target, logs = rows.first()
     shift = math.log((raw + buckets) / (target + buckets))
-    return counts.select("bucket", (F.log((F.col("target") + 1) / (F.col("raw") + 1)) + shift).alias("weight"))
+    return [x + shift for x in logs]
+
+
+def likelihood_ratio(words: Column, weights: list[float]) -> Column:
+    """The mean weight of a text's words and pairs of neighbouring words; null without words."""
+    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
+    add = lambda total, gram: total + F.get(table, F.pmod(gram, F.lit(len(weights))).cast("int"))
+    return _let(words, lambda w: F.try_divide(F.aggregate(gram_hashes(w), F.lit(0.0), add), F.greatest(2 * F.size(w) - 1, F.lit(0))))
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """Judge every document of ``docs(doc_id, text)``.
+    """Judge every document of ``docs(doc_id, text)`` by what the documents of ``trusted(doc_id)`` are like.
 
     Returns doc_id; n_words; word_chars, the characters in words; n_symbols, those of
     ``#*$%&|<>``; n_dup_lines; n_repeat_words; base_failed, for fewer than 50 words or more
@@ -104,25 +114,17 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     document's words and word pairs (null without words); and kept, whether it passed the
     base and scores ``least_score`` or more. A null text counts as an empty one and fails.
     """
-    buckets = bucket_count(docs)
-    weights = bucket_weights(docs, trusted, buckets)
+    weights = bucket_weights(docs, trusted_sample(trusted), bucket_count(docs))
     text = F.coalesce("text", F.lit(""))
-    counted = docs.select("doc_id", text.alias("text"), words_of(text).alias("words"), F.monotonically_increasing_id().alias("row")).select(
-        "row",
+    counted = docs.select("doc_id", text.alias("text"), words_of(text).alias("words")).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
+        F.length(F.translate("text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
-        gram_hashes(F.col("words")).alias("grams"),
+        likelihood_ratio(F.col("words"), weights).alias("score"),
     )
-    names = [c for c in counted.columns if c not in ("row", "grams")]
-    # Rows are told apart by their own number, as doc_ids may be null or repeated.
-    grams = counted.select("row", *names, F.explode_outer("grams").alias("gram"))
-    # The weights grow with the root of the corpus only, so they fit every task where the words would not travel.
-    scored = grams.withColumn("bucket", F.pmod("gram", F.lit(buckets)).cast("int")).join(F.broadcast(weights), "bucket", "left")
-    counted = scored.groupBy("row").agg(*(F.max(c).alias(c) for c in names), F.avg("weight").alias("score")).drop("row")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= least_score, F.lit(False))

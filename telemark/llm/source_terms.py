@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemark.llm.bitmaps import bitmap_of, in_bitmap
 from telemark.llm.words import hash_spans, mix, word_spans
 from telemark.sources.storage import new_run_folder
 
@@ -26,18 +27,12 @@ LEAST_DOCUMENTS = 10
 PREFIX_BYTES = (6, 16)
 TOP_TERMS = 10
 SCALE = 10**9
-BITMAP_BITS = 1 << 26
 #: Terms are runs of letters A-Z, a-z and of characters beyond ASCII.
 BREAKS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: How many shares are compared at a time.
 _CELLS = 1 << 19
 
 
-def _kept(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = (keys & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
-    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _languages(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return mix(batch.column(column).to_numpy().view(np.uint64))
 
@@ -62,7 +57,7 @@ def _count_prefixes(length: int, before: int, bitmap: np.ndarray | None):
             for first, data, starts, ends, bounds in word_spans(batch.column("text"), True, BREAKS):
                 row = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
                 if bitmap is not None:
-                    kept = _kept(bitmap, hash_spans(data, starts, np.minimum(ends, starts + before)) + languages[row])
+                    kept = in_bitmap(bitmap, hash_spans(data, starts, np.minimum(ends, starts + before)) + languages[row])
                     row, starts, ends = row[kept], starts[kept], ends[kept]
                 keys = hash_spans(data, starts, np.minimum(ends, starts + length)) + languages[row]
                 at, docs, _ = _grouped(keys, row)
@@ -78,12 +73,7 @@ def kept_prefixes(docs: DataFrame, length: int, before: int, bitmap: np.ndarray
     """
     counted = docs.select("text", "language").mapInArrow(_count_prefixes(length, before, bitmap), "prefix long, docs long")
     kept = counted.groupBy("prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
-    place = F.col("prefix").bitwiseAND(BITMAP_BITS - 1)
-    parts = kept.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits")).toArrow()
-    found = np.zeros((BITMAP_BITS >> 15, 4096), np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
-        found[part] = np.frombuffer(bits, np.uint8)
-    return found.reshape(-1)
+    return bitmap_of(kept, "prefix")
 
 
 def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -98,7 +88,7 @@ def _count_terms(before: int, bitmap: np.ndarray):
             languages, groups = _languages(batch, "language"), _languages(batch, "grouping")
             for first, data, starts, ends, bounds in word_spans(batch.column("text"), True, BREAKS):
                 row = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
-                kept = _kept(bitmap, hash_spans(data, starts, np.minimum(ends, starts + before)) + languages[row])
+                kept = in_bitmap(bitmap, hash_spans(data, starts, np.minimum(ends, starts + before)) + languages[row])
                 row, starts, ends = row[kept], starts[kept], ends[kept]
                 at, docs, n = _grouped(hash_spans(data, starts, ends) + groups[row], row)
                 names = [batch.column(c).take(pa.array(row[at])) for c in ("lang", "source")]

@@ -6,6 +6,7 @@ import base64
 import codecs
 import gzip
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter
@@ -154,6 +155,20 @@ def test_quality_verdicts_hold_as_the_corpus_grows(spark, size):
     assert shares[0] == 0 and shares[1] >= 0.98
 
 
+def test_quality_scores_match_python(spark):
+    texts = [(1, "good plain text " * 20), (2, "bad noisy stuff " * 20), (3, "good text"), (4, None), (5, "one")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    sample = quality.trusted_sample(spark.createDataFrame([(1,), (1,), (None,)], "doc_id long"))
+    buckets = 1 << 16
+    weights = quality.bucket_weights(docs, sample, buckets)
+    grams = {i: [*(t or "").split(), *zip((t or "").split(), (t or "").split()[1:])] for i, t in texts}
+    raw, target = Counter(g for own in grams.values() for g in own), Counter(grams[1])
+    shift = math.log((raw.total() + buckets) / (target.total() + buckets))
+    want = {i: sum(math.log((target[g] + 1) / (raw[g] + 1)) + shift for g in own) / len(own) if own else None for i, own in grams.items()}
+    got = dict(docs.select("doc_id", quality.likelihood_ratio(quality.words_of(docs.text), weights)).collect())
+    assert got == pytest.approx(want)
+
+
 def test_packing_is_an_exact_round_trip(corpus):
     from tokenizers import Tokenizer
 

@@ -310,3 +310,41 @@ WINDOW_LATE_EVENTS_SQL = (
     "count(*)::BIGINT AS events, count(*) FILTER (WHERE us < before - 1800000000)::BIGINT AS late_events "
     "FROM j GROUP BY 1, 2"
 )
+
+
+ACTIVITIES = ("sit", "stand", "walk", "bike", "stairsup", "stairsdown")
+FEATURE_WINDOW_MICROS = 600 * 1_000_000
+
+
+def activity_window_features(spark: SparkSession, root: str) -> DataFrame:
+    """Acceleration features per user and 10-minute window, with the window's most frequent known label.
+
+    Means, deviations and the counts of the few labels all combine in the map tasks.
+    """
+    axes = ("x", "y", "z")
+    events = read_table(spark, root, "activity_events").dropna(subset=["Creation_Time", *axes])
+    micros = F.expr("Creation_Time div 1000")
+    start = F.timestamp_micros(micros - F.pmod(micros, F.lit(FEATURE_WINDOW_MICROS)))
+    label = F.lower(F.trim("gt"))
+    events = events.select("User", start.alias("window_start"), *axes, F.when(label.isin(*ACTIVITIES), label).alias("label"))
+    magnitude = F.sqrt(sum((F.col(c) * F.col(c) for c in axes), F.lit(0.0)))
+    return events.groupBy("User", "window_start").agg(
+        F.count(F.lit(1)).alias("events"),
+        *(F.avg(c).alias(f"mean_{c}") for c in axes),
+        *(F.stddev_pop(c).alias(f"sd_{c}") for c in axes),
+        F.avg(magnitude).alias("mean_magnitude"),
+        F.mode("label", deterministic=True).alias("activity"),
+    )
+
+
+ACTIVITY_WINDOW_FEATURES_SQL = f"""
+WITH e AS (SELECT "User", make_timestamptz((Creation_Time // 1000) // {FEATURE_WINDOW_MICROS} * {FEATURE_WINDOW_MICROS}) AS window_start,
+                  x, y, z, CASE WHEN lower(trim(gt)) IN {ACTIVITIES} THEN lower(trim(gt)) END AS label
+           FROM activity_events WHERE Creation_Time IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL),
+n AS (SELECT "User", window_start, label, count(*) AS n FROM e WHERE label IS NOT NULL GROUP BY ALL),
+l AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY "User", window_start ORDER BY n DESC, label) = 1)
+SELECT e."User", e.window_start, count(*) AS events, avg(x) AS mean_x, avg(y) AS mean_y, avg(z) AS mean_z,
+       stddev_pop(x) AS sd_x, stddev_pop(y) AS sd_y, stddev_pop(z) AS sd_z, avg(sqrt(x * x + y * y + z * z)) AS mean_magnitude,
+       any_value(l.label) AS activity
+FROM e LEFT JOIN l ON e."User" = l."User" AND e.window_start = l.window_start GROUP BY e."User", e.window_start
+"""

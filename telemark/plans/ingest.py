@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from telemark.sources.json_lines import infer_line_schema, ingest_lines
+from telemark.sources.json_lines import infer_line_schema, ingest_lines, parse_lines
 from telemark.sources.storage import new_run_folder
 from telemark.sources.tables import DEVICE_READING_SCHEMA, read_table
+from telemark.streaming.latest import NewestTable
+from telemark.streaming.sinks import committed_epochs, write_epoch
+from telemark.streaming.sources import stream_table
 
 INGESTED_VIEW = "ingested_device_readings"
+#: Files that one micro-batch takes at most.
+INGEST_FILES_PER_TRIGGER = 10
 
 
 def reading_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -32,6 +39,45 @@ def device_json_ingest(spark: SparkSession, root: str, folder: str | None = None
     return result.records
 
 
+#: Columns of a device's newest reading, with the line it came from.
+LATEST_COLUMNS = ("device_id", "line_id", "timestamp", "cca3", "temp", "humidity", "battery_level", "c02_level")
+
+
+def latest_readings(lines: DataFrame, folder: str) -> DataFrame:
+    """Keep each device's newest valid reading in a table under ``folder``, from a stream of JSON lines.
+
+    Of readings at one time the one with the greatest line_id counts. Invalid lines go to a quarantine
+    table beside it. Runs until the lines present are read; call it with the same folder again to go on.
+    """
+    spark = lines.sparkSession
+    schema = T.StructType([T.StructField("line_id", T.LongType()) if c == "line_id" else DEVICE_READING_SCHEMA[c] for c in LATEST_COLUMNS])
+    newest = NewestTable(f"{folder}/newest", schema, "device_id", ("timestamp", "line_id"))
+    quarantine = write_epoch(f"{folder}/quarantine")
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        batch = parse_lines(batch, DEVICE_READING_SCHEMA).persist()
+        quarantine(batch.where(~F.col("valid")).select("line_id", "line"), epoch)
+        newest.merge(batch.where(F.col("valid") & F.col("timestamp").isNotNull()), epoch)
+        batch.unpersist()
+
+    stream = lines.select("line_id", "line").writeStream.foreachBatch(merge)
+    stream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return newest.read(spark)
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The invalid lines that :func:`latest_readings` set aside under ``folder``."""
+    written = committed_epochs(spark, f"{folder}/quarantine")
+    empty = spark.createDataFrame([], "line_id long, line string")
+    return spark.read.schema(empty.schema).parquet(*written.values()) if written else empty
+
+
+def device_latest_readings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Each device's newest valid reading, kept up to date from the raw JSON lines as a stream."""
+    lines = stream_table(spark, root, "reading_lines", max_files_per_trigger=INGEST_FILES_PER_TRIGGER)
+    return latest_readings(lines, folder or new_run_folder(spark, "device_latest_readings"))
+
+
 _OBJECTS_CTE = (
     "WITH l AS (SELECT line_id, trim(line) AS s FROM reading_lines), "
     "o AS (SELECT line_id, s FROM l WHERE json_valid(s) AND json_type(s) = 'OBJECT')"
@@ -79,6 +125,12 @@ def _ingest_sql() -> str:
 
 DEVICE_JSON_INGEST_SQL = _ingest_sql()
 
+DEVICE_LATEST_READINGS_SQL = (
+    f"WITH valid AS ({DEVICE_JSON_INGEST_SQL}) "
+    f"SELECT {', '.join(LATEST_COLUMNS)} FROM valid WHERE device_id IS NOT NULL AND \"timestamp\" IS NOT NULL "
+    'QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY "timestamp" DESC, line_id DESC) = 1'
+)
+
 
 def device_json_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each top-level field of the raw JSON objects with the narrowest type holding it."""

@@ -112,3 +112,32 @@ def profile_name_lookup_udf(spark: SparkSession, root: str) -> DataFrame:
 
 
 PROFILE_NAME_LOOKUP_UDF_SQL = PROFILE_NAME_LOOKUP_SQL
+
+
+def language_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """How many profiles list both languages of each pair, and how that compares with chance.
+
+    Repeats within a list are removed before it is paired, so a pair counts once a profile.
+    """
+    known = F.array_sort(F.array_distinct(F.filter("languages", lambda x: x.isNotNull() & (x != ""))))
+    lists = read_table(spark, root, "profiles").select(known.alias("own")).where(F.size("own") > 0)
+    total = lists.agg(F.count(F.lit(1)).alias("total"))
+    single = lists.select(F.explode("own").alias("language")).groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    later = lambda a, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda b: F.struct(a.alias("language_a"), b.alias("language_b")))
+    pairs = lists.select(F.explode(F.flatten(F.transform("own", later))).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("profiles"))
+    pairs = pairs.select("p.*", "profiles")
+    for side in "ab":
+        pairs = pairs.join(single.select(F.col("language").alias(f"language_{side}"), F.col("n").alias(f"n_{side}")), f"language_{side}")
+    lift = F.col("profiles") * total.scalar() / (F.col("n_a") * F.col("n_b"))
+    return pairs.select("language_a", "language_b", "profiles", lift.alias("lift"))
+
+
+LANGUAGE_PAIRS_SQL = """
+WITH p AS (SELECT row_number() OVER () AS profile, languages FROM profiles),
+l AS (SELECT DISTINCT profile, unnest(languages) AS x FROM p), k AS (SELECT * FROM l WHERE x <> ''),
+c AS (SELECT x, count(*) AS n FROM k GROUP BY x)
+SELECT a.x AS language_a, b.x AS language_b, count(*) AS profiles,
+       count(*)::DOUBLE * (SELECT count(DISTINCT profile) FROM k) / (any_value(ca.n) * any_value(cb.n)) AS lift
+FROM k a JOIN k b ON a.profile = b.profile AND a.x < b.x JOIN c ca ON ca.x = a.x JOIN c cb ON cb.x = b.x
+GROUP BY a.x, b.x
+"""

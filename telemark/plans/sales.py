@@ -7,12 +7,13 @@ appear here, each where it fits:
 - aggregate before joining when the result is per product, so map-side
   partial aggregation collapses the hot key before any shuffle;
 - salt the hot keys when the join itself must produce every matched pair;
-- a per-sale lookup salts the hot keys too, and leaves it to Spark's size threshold
-  whether the products are broadcast (:func:`telemark.operators.skew.join_dimension`).
+- a per-sale lookup is a plain left join: Spark broadcasts a small catalogue, and adaptive
+  execution splits the hot products of a large one.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from telemark.operators.skew import (
     SALT,
     hot_key_list,
-    join_dimension,
     largest_group,
     replicate_hot_rows,
     replicate_labelled,
@@ -31,6 +31,8 @@ from telemark.operators.skew import (
 from telemark.operators.sketches import heavy_hitters
 from telemark.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 HOT_KEYS = 100
 SALTS = 100
 # The one product known in advance to be hot, and the salts spread over it.
@@ -92,8 +94,10 @@ def salted_avg_revenue(
 
 
 def skewed_avg_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Mean revenue per matched sale, computed through a salted join."""
-    return salted_avg_revenue(sales(spark, root), products(spark, root)).result
+    """Mean revenue per matched sale, computed through a salted join whose largest join group is logged."""
+    revenue = salted_avg_revenue(sales(spark, root), products(spark, root))
+    LOG.info("largest (product, salt) group of the join: %d sales", revenue.largest_join_group())
+    return revenue.result
 
 
 SKEWED_AVG_REVENUE_SQL = (
@@ -138,8 +142,9 @@ def salted_hot_product_join(sale_rows: DataFrame, product_rows: DataFrame) -> Da
         KNOWN_HOT_PRODUCT,
         KNOWN_HOT_SALTS,
         "product_id_salted",
-    ).drop("product_id")
-    return facts.join(dims, on="product_id_salted", how="inner").select(
+    )
+    # A product may really be called 0_1, so the label alone doesn't tell products apart.
+    return facts.join(dims, on=["product_id", "product_id_salted"], how="inner").select(
         "order_id", "product_id", "num_pieces_sold", "price", "product_id_salted"
     )
 
@@ -181,13 +186,10 @@ def hot_products_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_with_price(spark: SparkSession, root: str) -> DataFrame:
-    """Every sale with its product's price and exact revenue; unknown products kept.
-
-    A left join with hot products salted (:func:`telemark.operators.skew.join_dimension`).
-    """
+    """Every sale with its product's price and exact revenue; unknown products kept."""
     s = sales(spark, root).select("order_id", "product_id", "num_pieces_sold")
     p = products(spark, root).select("product_id", "price")
-    return join_dimension(s, p, "product_id", how="left").select(
+    return s.join(p, "product_id", "left").select(
         "order_id",
         "product_id",
         "num_pieces_sold",

@@ -40,10 +40,12 @@ class StreamTarget:
         return cls(table=f"{folder}/table", checkpoint=f"{folder}/checkpoint")
 
 
-def _write_epoch(path: str):
+def write_epoch(path: str, *partition_by: str):
+    """A writer of micro-batches, each to an attempt folder of its own under ``path``."""
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         attempt = f"{path}/{EPOCH}={epoch_id}/attempt={uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(attempt)
+        batch.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt)
 
     return write
 
@@ -65,7 +67,7 @@ def start(
     if mode == "append":
         writer = writer.format("parquet").option("path", target.table)
     elif mode in ("complete", "update"):
-        writer = writer.foreachBatch(_write_epoch(target.table))
+        writer = writer.foreachBatch(write_epoch(target.table))
     else:
         raise ValueError(f"unknown output mode {mode!r}")
     if query_name:
@@ -92,6 +94,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reads."""
+    root, fs = _fs(spark, path)
+    return fs.exists(root)
+
+
 def committed_epochs(spark: SparkSession, table: str) -> dict[int, str]:
     """Each epoch written by a complete- or update-mode sink, with one committed attempt."""
     root, fs = _fs(spark, table)

@@ -34,7 +34,7 @@ LARGE_SHARE = 0.99
 #: Tokens of a part of the pairs, and how many are dealt to parts at a time.
 PART_TOKENS = 1 << 21
 DEALT_TOKENS = 1 << 19
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 _END = int(mix(np.array([1], np.uint64)).view(np.int64)[0])
 
 ANSWERS = "kind string, key long, context long, word long, n long, value double, small array<int>"
@@ -254,10 +254,9 @@ def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     least = frequent_pairs(words, FREQUENT_WORDS)
     # The frequent words are few enough to be ranked in one task.
     rank = F.row_number().over(Window.orderBy(F.desc("n"), "word")).cast("long") - 1
-    ranked = words.where(F.col("n") >= least).select("word", rank.alias("id"), "n").toArrow().sort_by("id")
-    ids = WordIds(ranked)
-    known = F.broadcast(spark.createDataFrame(ranked).select("word", "id"))
-    words = words.join(known, "word", "left").select(F.coalesce("id", "word").alias("word"), "n")
+    ranked = words.where(F.col("n") >= least).select("word", rank.alias("id"), "n")
+    ids = WordIds(ranked.toArrow().sort_by("id"))
+    words = words.join(F.broadcast(ranked.select("word", "id")), "word", "left").select(F.coalesce("id", "word").alias("word"), "n")
 
     # Both words of a pair are at least as frequent as the pair.
     big = np.sort(words.where(F.col("n") >= PART_TOKENS).toArrow()["word"].to_numpy())

@@ -32,7 +32,7 @@ SMALL_COUNTS = 5
 #: Larger counts are nearly right. They keep this share, so that every word leaves something for new successors.
 LARGE_SHARE = 0.99
 #: Tokens of a part of the pairs, and how many are dealt to parts at a time.
-PART_TOKENS = 1 << 21
+PART_TOKENS = 1 << 20
 DEALT_TOKENS = 1 << 19
 FREQUENT_WORDS = 1 << 18
 _END = int(mix(np.array([1], np.uint64)).view(np.int64)[0])
@@ -224,11 +224,11 @@ def _stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _with_words(rows: DataFrame, words: DataFrame, least: int) -> DataFrame:
-    """Join ``words(word, n, ...)``, with nulls for unknown words; those with ``least`` occurrences or more go to every task."""
-    frequent = F.broadcast(words.where(F.col("n") >= least))
-    others = rows.join(frequent, "word", "left_anti").join(words.where(F.col("n") < least), "word", "left")
-    return rows.join(frequent, "word").unionByName(others)
+def _with_words(rows: DataFrame, words: DataFrame, ids: WordIds) -> DataFrame:
+    """Join ``words(word, ...)``, with nulls for unknown words; the frequent ones go to every task."""
+    frequent = F.col("word").between(0, len(ids.ids) - 1)
+    others = rows.where(~frequent).join(words.where(~frequent), "word", "left")
+    return rows.where(frequent).join(F.broadcast(words.where(frequent)), "word").unionByName(others)
 
 
 def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -279,7 +279,7 @@ def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     unknown = 1 - (words.agg(F.sum("share")).first()[0] or 0.0)
     # What a word's discounts leave over goes to the words that never followed it, by their own shares.
     after = good_turing(pairs)
-    followers = _with_words(pairs.withColumnRenamed("n", "times"), words, least)
+    followers = _with_words(pairs.withColumnRenamed("n", "times"), words, ids)
     left = followers.groupBy("context").agg(
         F.sum(F.col("times") * (1 - after.share(F.col("times")))).alias("left"), F.sum("share").alias("taken")
     )
@@ -299,9 +299,9 @@ def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     large = F.col("n") - F.aggregate("small", F.lit(0), lambda a, x: a + x)
     known = answers.where("kind = 'text'").select("key", (logs + large * math.log(LARGE_SHARE)).alias("value"))
     new = answers.where("kind = 'new'").select("key", F.explode(F.array(F.struct("word", F.lit(False).alias("before")), F.struct(F.col("context").alias("word"), F.lit(True).alias("before")))).alias("t"))
-    new = _with_words(new.select("key", "t.*"), words, least)
+    new = _with_words(new.select("key", "t.*"), words, ids)
     new = new.select("key", F.when(F.col("before"), F.coalesce("weight", zero)).otherwise(F.coalesce("share", F.lit(math.log(unknown)))).alias("value"))
-    rest = _with_words(read.select("key", F.explode("rest").alias("word")), words.select("word", "n"), least)
+    rest = read.select("key", F.explode("rest").alias("word")).join(words.where(F.col("n") < least).select("word", "n"), "word", "left")
     count = F.coalesce("n", none)
     rest = rest.select(
         "key",

@@ -9,11 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 26
+BITS = 1 << 23
 
 
 def bitmap_of(rows: DataFrame, key: str) -> np.ndarray:
-    """The bits of all values of ``key``, a column of 64-bit hashes; 8 MB at most reach the driver."""
+    """The bits of all values of ``key``, a column of 64-bit hashes; 1 MB at most reach the driver."""
     place = F.col(key).bitwiseAND(BITS - 1)
     bits = F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits")
     parts = rows.groupBy(F.shiftright(place, 15).alias("part")).agg(bits).toArrow()

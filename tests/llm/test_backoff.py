@@ -60,7 +60,7 @@ def documents(seed: int) -> list[tuple]:
     return rows + [(7, rows[7][1]), (205, "a b " * 300), (206, "other a b w9"), (206, "other a b w9")]
 
 
-@pytest.mark.parametrize("part,frequent", [(1 << 21, 1 << 19), (50, 8), (300, 0)])
+@pytest.mark.parametrize("part,frequent", [(1 << 20, 1 << 18), (50, 8), (300, 0)])
 def test_scores_match_a_dictionary_model(spark, monkeypatch, part, frequent):
     monkeypatch.setattr(backoff, "PART_TOKENS", part)
     monkeypatch.setattr(backoff, "FREQUENT_WORDS", frequent)

@@ -42,9 +42,11 @@ def repeated_words(words: Column) -> Column:
     Windows are sorted with their positions, so that equal ones are neighbours.
     """
 
-    def windows(w: Column) -> Column:
-        window = lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i"))
-        return F.transform(F.sequence(F.lit(0), F.size(w) - 3), window)
+    def hashes(w: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
+
+    def placed(h: Column) -> Column:
+        return F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
 
     def twice(s: Column) -> Column:
         same = lambda x, i: (F.get(s, i - 1)["h"] == x["h"]) | (F.get(s, i + 1)["h"] == x["h"])
@@ -54,7 +56,11 @@ def repeated_words(words: Column) -> Column:
         width = lambda x, i: F.coalesce(F.least(F.get(starts, i + 1) - x, F.lit(3)), F.lit(3))
         return F.aggregate(F.transform(starts, width), F.lit(0), lambda a, x: a + x)
 
-    count = _let(words, lambda w: _let(F.sort_array(windows(w)), lambda s: _let(twice(s), covered)))
+    # Most texts repeat nothing, which is cheaper to see than to sort.
+    differ = lambda h: F.size(F.array_distinct(h)) == F.size(h)
+    count = _let(
+        words, lambda w: _let(hashes(w), lambda h: F.when(differ(h), 0).otherwise(_let(placed(h), lambda s: _let(twice(s), covered))))
+    )
     return F.when(F.size(words) >= 4, count).otherwise(0).cast("long")
 
 

@@ -282,12 +282,12 @@ def test_stream_matches_duckdb_on_odd_rows(spark, odd_tables, query, sql):
 
 
 def test_replayed_epoch_is_read_once(spark, scratch):
-    from telemark.streaming.sinks import _write_epoch, committed_epochs
+    from telemark.streaming.sinks import write_epoch, committed_epochs
 
     target = StreamTarget.under(f"{scratch}/out")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
     second = spark.createDataFrame([("a", 3)], "k string, v long")
-    write = _write_epoch(target.table)
+    write = write_epoch(target.table)
     write(first, 0)
     write(first, 0)
     write(second, 1)

@@ -13,11 +13,22 @@ from telemark.llm import mixing, ngram_join, packing, secret_scan, toxicity
 from telemark.sources.storage import new_run_folder
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator uses, and the others in one, so that the operator's own columns clash with none."""
+    return docs.select(*used, F.struct(*(c for c in docs.columns if c not in used)).alias("others"))
+
+
+def _whole(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo :func:`_apart`."""
+    others = rows.schema["others"].dataType.names
+    return rows.select(*(F.col("others")[c].alias(c) if c in others else F.col(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.fit_toxicity(docs, labels).score(docs)
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    scored = toxicity.fit_toxicity(docs.select("doc_id", "text"), labels).score(_apart(docs, "doc_id", "text"))
+    return _whole(scored.where(F.col("score") < toxicity.THRESHOLD), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,7 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them."""
-    return mixing.mixed_documents(docs)
+    return _whole(mixing.mixed_documents(_apart(docs, "doc_id", "text", "source")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ _FOLD_SCHEMA = T.StructType(
         T.StructField("account_id", T.LongType()),
         T.StructField("booked_us", T.LongType()),
         T.StructField("accepted", T.BooleanType()),
+        T.StructField("change", T.DecimalType(38, 2)),
         T.StructField("balance", T.DecimalType(38, 2)),
     ]
 )
@@ -38,6 +39,10 @@ def clean_kind(kind: str | Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
+def _from_cents(amounts: list[int]) -> list[Decimal]:
+    return [_DIGITS.scaleb(Decimal(cents), -2) for cents in amounts]
+
+
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     account = None
     balance = 0
@@ -48,6 +53,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         present = pdf["has_amount"].tolist()
         n = len(accounts)
         accepted = np.zeros(n, dtype=bool)
+        changes = [0] * n
         balances = [0] * n
         for i in range(n):
             if accounts[i] != account:
@@ -59,9 +65,11 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if amount >= 0:
                     if kinds[i] == "deposit":
                         balance += amount
+                        changes[i] = amount
                         ok = True
                     elif kinds[i] == "withdraw" and balance >= amount:
                         balance -= amount
+                        changes[i] = -amount
                         ok = True
             accepted[i] = ok
             balances[i] = balance
@@ -71,7 +79,8 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "account_id": pdf["account_id"],
                 "booked_us": pdf["booked_us"],
                 "accepted": accepted,
-                "balance": [_DIGITS.scaleb(Decimal(cents), -2) for cents in balances],
+                "change": _from_cents(changes),
+                "balance": _from_cents(balances),
             }
         )
 
@@ -83,7 +92,8 @@ def run_ledger(txns: DataFrame, partitions: int | None = None) -> DataFrame:
     of a non-null amount >= 0 adds it; a withdrawal of a non-null amount >= 0
     subtracts it only when the balance covers it; every other row is refused
     and leaves the balance unchanged. Returns ``txn_id, account_id,
-    booked_at, accepted, balance`` with ``balance`` a ``DECIMAL(38,2)``.
+    booked_at, accepted, change, balance``, with what the transaction changed
+    and the balance after it as ``DECIMAL(38,2)``.
     """
     prepared = txns.select(
         "txn_id",
@@ -106,6 +116,7 @@ def run_ledger(txns: DataFrame, partitions: int | None = None) -> DataFrame:
         "account_id",
         F.timestamp_micros("booked_us").alias("booked_at"),
         "accepted",
+        "change",
         "balance",
     )
 
@@ -118,3 +129,17 @@ def final_balances(ledger: DataFrame) -> DataFrame:
         F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
         F.count(F.when(~F.col("accepted"), 1)).alias("refused"),
     )
+
+
+def daily_statements(ledger: DataFrame) -> DataFrame:
+    """Per account and UTC day with a transaction: the balances around it, what came in and out, and refusals."""
+    order = F.struct("booked_at", "txn_id")
+    amount = T.DecimalType(38, 2)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("booked_at") / 86400).cast("int"))
+    return ledger.groupBy("account_id", day.alias("day")).agg(
+        F.min_by(F.col("balance") - F.col("change"), order).cast(amount).alias("opening"),
+        F.sum(F.greatest("change", F.lit(0).cast(amount))).cast(amount).alias("deposited"),
+        F.sum(F.greatest(-F.col("change"), F.lit(0).cast(amount))).cast(amount).alias("withdrawn"),
+        F.count_if(~F.col("accepted")).alias("refused"),
+        F.max_by("balance", order).alias("closing"),
+    )

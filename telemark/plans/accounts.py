@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.operators.ledger import final_balances, run_ledger
+from telemark.operators.ledger import daily_statements, final_balances, run_ledger
 from telemark.operators.sequence import positions
 from telemark.sources.tables import read_table
 
@@ -111,3 +111,23 @@ ACCOUNT_FINAL_BALANCES_SQL = (
     "count(*) FILTER (WHERE accepted)::BIGINT AS accepted, "
     "count(*) FILTER (WHERE NOT accepted)::BIGINT AS refused FROM l GROUP BY account_id"
 )
+
+
+def account_daily_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's days: opening balance, money in and out, refused transactions, closing balance."""
+    return daily_statements(run_ledger(account_txns(spark, root)))
+
+
+ACCOUNT_DAILY_STATEMENT_SQL = (
+    _LEDGER_CTE
+    + """, steps AS (
+  SELECT l.account_id, l.rn, l.accepted, l.balance, CAST(a.booked_at AS DATE) AS day,
+         lag(l.balance, 1, 0) OVER (PARTITION BY l.account_id ORDER BY l.rn) AS before
+  FROM l JOIN account_txns a ON a.txn_id = l.txn_id
+)
+SELECT account_id, day, arg_min(before, rn)::DECIMAL(38,2) AS opening,
+       sum(greatest(balance - before, 0))::DECIMAL(38,2) AS deposited,
+       sum(greatest(before - balance, 0))::DECIMAL(38,2) AS withdrawn,
+       count(*) FILTER (WHERE NOT accepted)::BIGINT AS refused, arg_max(balance, rn) AS closing
+FROM steps GROUP BY account_id, day"""
+)

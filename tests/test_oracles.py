@@ -39,6 +39,7 @@ CASES = [
     (accounts.account_txn_counter_capped, accounts.ACCOUNT_TXN_COUNTER_CAPPED_SQL),
     (accounts.account_ledger, accounts.ACCOUNT_LEDGER_SQL),
     (accounts.account_final_balances, accounts.ACCOUNT_FINAL_BALANCES_SQL),
+    (accounts.account_daily_statement, accounts.ACCOUNT_DAILY_STATEMENT_SQL),
     (activity.user_activity_runs, activity.USER_ACTIVITY_RUNS_SQL),
     (activity.user_activity_durations, activity.USER_ACTIVITY_DURATIONS_SQL),
     (activity.user_sessions_all, activity.USER_SESSIONS_ALL_SQL),

@@ -19,6 +19,8 @@ TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 #: Hash bits by which each histogram splits the bucket that the one before it found.
 LEVEL_BITS = (16, 16, 31)
+#: Tables of one row a source go to every task up to this many rows, so that documents don't meet by source.
+MOST_SENT_SOURCES = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -31,6 +33,11 @@ def document_hash(doc_id: Column, text: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id, text), 1)
 
 
+def _sent(sources: DataFrame) -> DataFrame:
+    """``sources`` marked for broadcast if it has few rows; a join by source is left to Spark otherwise."""
+    return F.broadcast(sources) if sources.limit(MOST_SENT_SOURCES + 1).count() <= MOST_SENT_SOURCES else sources
+
+
 def source_targets(
     sources: DataFrame,
     weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -75,7 +82,7 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     bits = 63
     at = budgets.select("source", "budget", F.lit(0).cast("long").alias("start"))
     for level in LEVEL_BITS:
-        inside = sizes.join(at.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+        inside = sizes.join(_sent(at.withColumnRenamed("source", "_s")), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
         if bits < 63:
             inside = inside.where(F.shiftright("hash", bits) == F.shiftright("start", bits))
         bits -= level
@@ -103,7 +110,7 @@ def mix_plan(sizes: DataFrame, **options) -> DataFrame:
 
 
 def _planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    plan = plan.withColumnRenamed("source", "_s")
+    plan = _sent(plan.withColumnRenamed("source", "_s").checkpoint())
     part = F.when(F.col("_hash") < F.col("threshold"), 1.0).when(F.col("_hash") == F.col("threshold"), F.col("share")).otherwise(0.0)
     return docs.join(plan, F.col("source").eqNullSafe(F.col("_s"))).drop("_s").withColumn("_part", part)
 

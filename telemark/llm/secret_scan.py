@@ -1,7 +1,8 @@
 """Finding secrets in texts, also under layers of encoding.
 
 A worklist starts with the text itself. Every layer is scanned, then unwrapped:
-percent escapes, Unicode escapes, base64 runs, and compressed data in those. What
+percent escapes, character codes as programs and HTML write them, UTF-16, base64 runs, and
+compressed data in those. What
 comes out is a new layer, until nothing new does; a layer already seen in the same place is
 not opened again. Each layer knows where its characters lie in the text, so every finding has a
 span there. Decoded bytes become one character each, whatever they are: secrets are ASCII,
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
 import re
 import zlib
 from collections.abc import Iterator
@@ -35,7 +37,12 @@ _NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+#: Character codes as in \\u0070, \\u{70}, \\U00000070 and \\x70, and as in %u0070.
+_CODES = re.compile(r"(?:\\(?:u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2}))+")
+_PERCENT_CODES = re.compile(r"(?:%u[0-9A-Fa-f]{4})+")
+_ENTITIES = re.compile(r"(?:&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});)+")
+#: The zero bytes between ASCII characters in UTF-16.
+_ZERO = re.compile(r"(?<!\0)\0(?!\0)")
 _RUN = "[A-Za-z0-9+/_-]"
 #: A line break inside an encoded block, also as it is written in JSON.
 _BREAK = re.compile(r"[ \t]*\r?\n[ \t]*|(?:\\r)?\\n")
@@ -49,7 +56,7 @@ _URL_SAFE = str.maketrans("-_", "+/")
 #: The first bytes of gzip and zlib data in base64.
 _PACKED = re.compile("H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
 #: Up to the last place that no pattern above reaches across: a character of none, or a space between two words.
-_PARTED = re.compile(rb"""[\s\S]*(?:[^\sA-Za-z0-9+/_.=%\\"':-]|(?<=[^\s:=])\x20(?=[A-Za-z0-9]))""")
+_PARTED = re.compile(rb"""[\s\S]*(?:[^\sA-Za-z0-9+/_.=%\\"':&#;{}\0-]|\0\0|(?<=[^\s:=])\x20(?=[A-Za-z0-9]))""")
 
 
 class Span(NamedTuple):
@@ -135,8 +142,11 @@ def _from_percent(run: str) -> str:
     return unquote_to_bytes(run).decode("latin-1")
 
 
-def _from_unicode(run: str) -> str:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+def _from_codes(run: str) -> str:
+    """Two codes may be the halves of one character."""
+    codes = (int(code, 16) for code in re.findall("[0-9A-Fa-f]+", run))
+    text = "".join(chr(code) if code <= 0x10FFFF else "\ufffd" for code in codes)
+    return text.encode("utf-16-be", "surrogatepass").decode("utf-16-be", "replace")
 
 
 def _from_base64(run: str) -> bytes:
@@ -185,8 +195,17 @@ def _from_blocks(layer: _Layer) -> Iterator[_Layer]:
             yield _Layer(data.decode("latin-1"), starts[np.searchsorted(limits, first, "right")], ends[np.searchsorted(limits, last, "right")])
 
 
+_ESCAPES = (
+    ("%", _PERCENT, _from_percent),
+    ("\\", _CODES, _from_codes),
+    ("%u", _PERCENT_CODES, _from_codes),
+    ("&", _ENTITIES, html.unescape),
+    ("\0", _ZERO, lambda zero: ""),
+)
+
+
 def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
-    for mark, pattern, decode in (("%", _PERCENT, _from_percent), ("\\u", _UNICODE, _from_unicode)):
+    for mark, pattern, decode in _ESCAPES:
         if mark in layer.text and (inner := _unescaped(layer, pattern, decode)):
             yield inner
     yield from _from_blocks(layer)

@@ -99,3 +99,9 @@ def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3), (201, 200)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
     assert dict(found.collect()) == {i: 0 for i in range(1, 41)} | {100 + i: 100 for i in range(1, 30)} | {201: 200}
+
+
+def test_mix_is_the_same_when_sources_are_too_many_to_send(sources, monkeypatch):
+    sent = mixing.mix_sizes(sources).collect()
+    monkeypatch.setattr(mixing, "MOST_SENT_SOURCES", 0)
+    assert sorted(map(repr, mixing.mix_sizes(sources).collect())) == sorted(map(repr, sent))

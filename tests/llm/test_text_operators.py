@@ -165,7 +165,7 @@ def test_quality_scores_match_python(spark):
     raw, target = Counter(g for own in grams.values() for g in own), Counter(grams[1])
     shift = math.log((raw.total() + buckets) / (target.total() + buckets))
     want = {i: sum(math.log((target[g] + 1) / (raw[g] + 1)) + shift for g in own) / len(own) if own else None for i, own in grams.items()}
-    got = dict(docs.select("doc_id", quality.likelihood_ratio(quality.words_of(docs.text), weights)).collect())
+    got = dict(docs.select("doc_id", quality.likelihood_ratio(quality.word_hashes(quality.words_of(docs.text)), weights)).collect())
     assert got == pytest.approx(want)
 
 
@@ -221,6 +221,13 @@ def test_packer_keeps_every_limit(limits):
     [
         "a token%3D%22abcdef123%22 b",
         "a \\u0074oken=abcdef123 b",
+        "a \\u{74}oken=abcdef123 b",
+        "a \\U00000074oken=abcdef123 b",
+        "a \\x74\\x6fken=abcdef123 b",
+        "a %u0074oken=abcdef123 b",
+        "a &#116;&#x6F;ken=&quot;abcdef123 b",
+        f"a {base64.b64encode('password: hunter2222'.encode('utf-16-le')).decode()} b",
+        f"a {base64.b64encode(gzip.compress('password: hunter2222'.encode('utf-16-be'))).decode()} b",
         f"a {base64.b64encode(b'password: hunter2222').decode()} b",
         f"a {base64.b64encode(gzip.compress(b'secret=abcdefgh')).decode()} b",
         f"a {base64.b64encode(base64.b64encode(b'api_key = zyxwvuts')).decode()} b",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telemark.operators.asof import latest_before
 from telemark.sources.json_lines import infer_line_schema, ingest_lines, parse_lines
 from telemark.sources.storage import new_run_folder
 from telemark.sources.tables import DEVICE_READING_SCHEMA, read_table
@@ -132,6 +133,32 @@ DEVICE_LATEST_READINGS_SQL = (
 )
 
 
+def incoming_reading_changes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Each valid incoming reading beside its device's last stored temperature before it, to catch sudden jumps.
+
+    The lines are ingested under ``folder`` first (a new one if not given), invalid ones into its quarantine.
+    """
+    folder = folder or new_run_folder(spark, "incoming_reading_changes")
+    incoming = ingest_lines(spark, reading_lines(spark, root), DEVICE_READING_SCHEMA, folder).records
+    incoming = incoming.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+    stored = read_table(spark, root, "device_readings").select("device_id", "timestamp", "temp")
+    found = latest_before(incoming.select("line_id", "device_id", "timestamp", "temp"), stored, "device_id", "timestamp", "temp")
+    before = F.col("previous.temp")
+    return found.select(
+        "line_id", "device_id", "timestamp", "temp",
+        F.col("previous.timestamp").alias("previous_timestamp"), before.alias("previous_temp"), (F.col("temp") - before).alias("temp_change"),
+    )
+
+
+INCOMING_READING_CHANGES_SQL = f"""
+WITH valid AS ({DEVICE_JSON_INGEST_SQL}),
+stored AS (SELECT device_id, "timestamp" AS t, max(temp) AS v FROM device_readings WHERE temp IS NOT NULL GROUP BY ALL)
+SELECT line_id, i.device_id, "timestamp", temp, t AS previous_timestamp, v AS previous_temp, temp - v AS temp_change
+FROM valid i ASOF LEFT JOIN stored s ON i.device_id = s.device_id AND i."timestamp" > s.t
+WHERE i.device_id IS NOT NULL AND "timestamp" IS NOT NULL
+"""
+
+
 def device_json_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each top-level field of the raw JSON objects with the narrowest type holding it."""
     return infer_line_schema(reading_lines(spark, root))

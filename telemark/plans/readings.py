@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemark.operators.nearest import nearest_neighbours
+from telemark.sources.storage import new_run_folder
 from telemark.sources.tables import DEVICE_READING_SCHEMA, read_table
 
 ALERT_CO2 = 1400
@@ -108,3 +109,86 @@ def _profile_sql() -> str:
 
 
 DEVICE_READINGS_PROFILE_SQL = _profile_sql()
+
+
+MASTER_COLUMNS = ["device_name", "ip", "cca2", "cca3", "cn"]
+MEASURES = ["temp", "humidity", "c02_level"]
+#: How many times a device's usual spread a value may lie from its median.
+OUTLIER_SPREADS = 5
+
+
+def device_master(readings: DataFrame) -> DataFrame:
+    """One row a device: its commonest name, address, country and position, and when it was seen.
+
+    Each text is the commonest non-null one, ties by code point; the position is the commonest valid pair.
+    Equal descriptions of a device are counted in the map tasks first, so a busy device is a few rows from there on.
+    """
+    described = readings.where("device_id is not null").groupBy("device_id", *MASTER_COLUMNS, "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    parts = F.array(*(F.struct(F.lit(c).alias("part"), F.col(c).alias("value")) for c in MASTER_COLUMNS))
+    values = described.select("device_id", "n", F.explode(parts).alias("p")).where("p.value is not null")
+    values = values.groupBy("device_id", "p.part", "p.value").agg((-F.sum("n")).alias("less"))
+    usual = values.groupBy("device_id").agg(
+        *(F.min(F.when(F.col("part") == c, F.struct("less", "value"))).getField("value").alias(c) for c in MASTER_COLUMNS)
+    )
+    seen = described.groupBy("device_id").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("n").alias("readings"))
+    found = seen.join(usual, "device_id", "left").join(device_positions(readings), "device_id", "left")
+    return found.select("device_id", *MASTER_COLUMNS, "latitude", "longitude", "first_seen", "last_seen", "readings")
+
+
+def device_registry(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The device master table, written under ``folder`` (a new one if not given) and read back."""
+    path = f"{folder or new_run_folder(spark, 'device_registry')}/devices"
+    registry = device_master(_readings(spark, root))
+    registry.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(registry.schema).parquet(path)
+
+
+def _registry_sql() -> str:
+    def usual(c: str) -> str:
+        return f"""(SELECT device_id, {c} FROM device_readings WHERE {c} IS NOT NULL GROUP BY device_id, {c}
+            QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY count(*) DESC, {c}) = 1) USING (device_id)"""
+
+    texts = " ".join(f"LEFT JOIN {usual(c)}" for c in MASTER_COLUMNS)
+    return f"""
+SELECT device_id, {", ".join(MASTER_COLUMNS)}, latitude, longitude, first_seen, last_seen, readings
+FROM (SELECT device_id, min("timestamp") AS first_seen, max("timestamp") AS last_seen, count(*) AS readings
+      FROM device_readings WHERE device_id IS NOT NULL GROUP BY device_id) {texts}
+LEFT JOIN (SELECT device_id, latitude, longitude FROM device_readings
+           WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY device_id, latitude, longitude
+           QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY count(*) DESC, latitude, longitude) = 1) USING (device_id)
+"""
+
+
+DEVICE_REGISTRY_SQL = _registry_sql()
+
+
+def reading_outliers(readings: DataFrame, measures: list[str], spreads: int = OUTLIER_SPREADS) -> DataFrame:
+    """Readings with a value further from their device's median than ``spreads`` times its usual spread.
+
+    The spread is the median distance from the median. Both are exact and come from the counts of distinct
+    values, which the map tasks reduce, so a busy device costs no more than its distinct values.
+    """
+    values = readings.where("device_id is not null").unpivot(["device_id", "timestamp"], measures, "measure", "value").where("value is not null")
+    counts = values.groupBy("device_id", "measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    medians = counts.groupBy("device_id", "measure").agg(F.percentile("value", F.lit(0.5), F.col("n")).alias("median"))
+    away = counts.join(medians, ["device_id", "measure"]).withColumn("away", F.abs(F.col("value") - F.col("median")))
+    usual = away.groupBy("device_id", "measure").agg(F.percentile("away", F.lit(0.5), F.col("n")).alias("spread"))
+    far = away.join(usual, ["device_id", "measure"]).where(F.col("away") > spreads * F.col("spread"))
+    found = values.join(far.select("device_id", "measure", "value", "median", "spread"), ["device_id", "measure", "value"])
+    return found.select("device_id", "timestamp", "measure", "value", "median", "spread")
+
+
+def device_reading_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Temperatures, humidities and CO2 levels far outside what is normal for their device."""
+    return reading_outliers(_readings(spark, root), MEASURES)
+
+
+DEVICE_READING_OUTLIERS_SQL = f"""
+WITH v AS (UNPIVOT (SELECT device_id, "timestamp", {", ".join(MEASURES)} FROM device_readings WHERE device_id IS NOT NULL)
+           ON {", ".join(MEASURES)} INTO NAME measure VALUE value),
+m AS (SELECT *, median(value) OVER (PARTITION BY device_id, measure) AS median FROM v),
+s AS (SELECT *, median(abs(value - median)) OVER (PARTITION BY device_id, measure) AS spread FROM m)
+SELECT device_id, "timestamp", measure, value, median, spread FROM s WHERE abs(value - median) > {OUTLIER_SPREADS} * spread
+"""

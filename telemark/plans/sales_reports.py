@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemark.plans.sales import products, sales
+from telemark.operators.ranking import running_totals
+from telemark.plans.sales import product_revenue_totals, products, sales
 from telemark.sources.storage import new_run_folder
 from telemark.streaming.sinks import path_exists
 
@@ -156,3 +157,32 @@ SELECT DISTINCT order_id, s.product_id, seller_id, sale_date, num_pieces_sold, p
        (price * num_pieces_sold)::DECIMAL(33,2) AS revenue
 FROM product_sales s JOIN products p ON s.product_id = p.product_id WHERE num_pieces_sold >= 0
 """
+
+
+def abc_classes(revenues: DataFrame) -> DataFrame:
+    """Rank ``revenues(product_id, revenue)`` and class products by the share of all revenue that ranks before them.
+
+    Class A has less than 80 % before it, B less than 95 %, C the rest. Products without revenue above 0 are left out.
+    """
+    ranked = running_totals(revenues.where("revenue > 0"), "revenue", "product_id")
+    share = (F.col("before") + F.col("revenue")).cast("double") / F.col("total").cast("double")
+    below = lambda percent: F.col("before") * 100 < F.col("total") * percent
+    label = F.when(below(80), "A").when(below(95), "B").otherwise("C")
+    return ranked.select("product_id", "rank", "revenue", share.alias("cumulative_share"), label.alias("class"))
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked by revenue, in classes that show how few of them bring in most of the money."""
+    totals = product_revenue_totals(spark, root).groupBy("product_id").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    return abc_classes(totals)
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH r AS (SELECT s.product_id, sum(price * num_pieces_sold)::DECIMAL(38,2) AS revenue
+           FROM product_sales s JOIN products p ON s.product_id = p.product_id GROUP BY ALL HAVING revenue > 0),
+c AS (SELECT *, row_number() OVER w AS rank, sum(revenue) OVER w AS up_to, sum(revenue) OVER () AS total
+      FROM r WINDOW w AS (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT product_id, rank, revenue, up_to::DOUBLE / total::DOUBLE AS cumulative_share,
+       CASE WHEN (up_to - revenue) * 100 < total * 80 THEN 'A' WHEN (up_to - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM c
+"""

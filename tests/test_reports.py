@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from telemark.operators.asof import latest_before
 from telemark.operators.nearest import nearest_neighbours
 from telemark.plans import activity, ingest, profiles, readings, sales, sales_reports
 from telemark.sources.tables import PRODUCT_SALE_SCHEMA, PRODUCT_SCHEMA, read_table
@@ -24,6 +25,10 @@ CASES = [
     (profiles.language_pairs, profiles.LANGUAGE_PAIRS_SQL),
     (activity.activity_window_features, activity.ACTIVITY_WINDOW_FEATURES_SQL),
     (ingest.device_latest_readings, ingest.DEVICE_LATEST_READINGS_SQL),
+    (ingest.incoming_reading_changes, ingest.INCOMING_READING_CHANGES_SQL),
+    (readings.device_registry, readings.DEVICE_REGISTRY_SQL),
+    (readings.device_reading_outliers, readings.DEVICE_READING_OUTLIERS_SQL),
+    (sales_reports.product_abc_classes, sales_reports.PRODUCT_ABC_CLASSES_SQL),
 ]
 
 
@@ -97,3 +102,32 @@ def test_a_product_named_like_a_salted_label_keeps_its_own_price(spark):
     listed = spark.createDataFrame([("0", "a", Decimal(1)), ("0_1", "b", Decimal(2))], PRODUCT_SCHEMA)
     found = sales.salted_hot_product_join(sold, listed).collect()
     assert sorted((r.order_id, r.price) for r in found) == [(i, 1) for i in range(10)] + [(10, 2)]
+
+
+def test_the_newest_earlier_record_may_lie_several_buckets_back(spark):
+    rng = random.Random(3)
+    maybe = lambda x: None if rng.random() < 0.1 else x
+    history = [(maybe(rng.randrange(3)), maybe(rng.randrange(-60, 60)), maybe(rng.randrange(9))) for _ in range(40)]
+    asked = [(i, maybe(rng.randrange(4)), maybe(rng.randrange(-80, 80))) for i in range(200)]
+    schema = "k long, t long, v long"
+    got = latest_before(spark.createDataFrame(asked, "record long, k long, t long"), spark.createDataFrame(history * 2, schema), "k", "t", "v", 7)
+    assert got.columns == ["record", "k", "t", "previous"]
+    want = {}
+    for i, k, t in asked:
+        earlier = [(u, v) for j, u, v in history if None not in (j, k, t, u, v) and j == k and u < t]
+        want[i] = max(earlier, default=None)
+    assert {r.record: r.previous and tuple(r.previous) for r in got.collect()} == want
+
+
+def test_classes_follow_the_share_before_a_product(spark):
+    rows = [("a", Decimal(80)), ("b", Decimal(15)), ("d", Decimal("2.5")), ("c", Decimal("2.5")), ("e", Decimal(0)), ("f", Decimal(-9)), ("g", None)]
+    got = sales_reports.abc_classes(spark.createDataFrame(rows, "product_id string, revenue decimal(38,2)")).orderBy("rank").collect()
+    assert [(r.product_id, r["rank"], r["class"]) for r in got] == [("a", 1, "A"), ("b", 2, "B"), ("c", 3, "C"), ("d", 4, "C")]
+    assert [r.cumulative_share for r in got] == [0.8, 0.95, 0.975, 1.0]
+    assert sales_reports.abc_classes(spark.createDataFrame([], "product_id string, revenue decimal(38,2)")).count() == 0
+
+
+def test_one_reading_is_no_outlier_and_a_steady_device_has_many(spark):
+    rows = [(1, 0, 50), (2, 0, 5), (2, 1, 5), (2, None, 6), (2, 3, None), (None, 0, 99), *((3, i, i) for i in range(9)), (3, 9, 100)]
+    found = readings.reading_outliers(spark.createDataFrame(rows, "device_id long, timestamp long, temp long"), ["temp"])
+    assert sorted(tuple(r) for r in found.collect()) == [(2, None, "temp", 6, 5.0, 0.0), (3, 9, "temp", 100, 4.5, 2.5)]

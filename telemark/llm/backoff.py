@@ -34,6 +34,7 @@ LARGE_SHARE = 0.99
 #: Tokens of a part of the pairs, and how many are dealt to parts at a time.
 PART_TOKENS = 1 << 20
 DEALT_TOKENS = 1 << 19
+ANSWER_ROWS = 1 << 16
 FREQUENT_WORDS = 1 << 18
 _END = int(mix(np.array([1], np.uint64)).view(np.int64)[0])
 
@@ -107,6 +108,7 @@ def _deal(parts: int, answered: np.ndarray, ids: WordIds):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def dealt(held: list) -> pa.RecordBatch:
             test, *columns = (np.concatenate(x) for x in zip(*held, strict=True))
+            held.clear()
             pairs = _pair_hashes(columns[1], columns[2])
             place = (pairs % np.uint64(parts)).astype(np.int64) * 2 + test
             place[_at(answered, pairs)[1]] = 2 * parts
@@ -126,49 +128,61 @@ def _deal(parts: int, answered: np.ndarray, ids: WordIds):
                 size += len(row)
                 if size > DEALT_TOKENS:
                     yield dealt(held)
-                    held, size = [], 0
+                    size = 0
         if held:
             yield dealt(held)
 
     return rows
 
 
-def _answer(part: pa.Table) -> pa.Table:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, contexts and words of one part's tokens, and which of them are training."""
+    dealt = pa.Table.from_batches(batches)
+    sizes = dealt["n"].to_numpy()
+    found = np.empty((3, sizes.sum()), np.int64)
+    for end, n, data in zip(np.cumsum(sizes), sizes, dealt["data"], strict=True):
+        found[:, end - n : end] = np.frombuffer(pa.decompress(data.as_buffer(), n * 24, "zstd"), np.int64).reshape(3, n)
+    return found, np.repeat(~dealt["held_out"].to_numpy(), sizes)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count one part's pairs, and tell each text what its tokens found.
 
     Kind ``pair`` has the counts in training; ``text`` has a text's sum of log counts, how many pairs were
     known and how many had each small count; ``new`` has every token whose pair is unknown.
     """
-    blocks = []
-    for n, data in zip(part["n"].to_pylist(), part["data"], strict=True):
-        blocks.append(np.frombuffer(pa.decompress(data.as_buffer(), n * 24, "zstd"), np.int64).reshape(3, n))
-    keys, contexts, words = np.concatenate(blocks, axis=1)
-    trained = np.repeat(~part["held_out"].to_numpy(), part["n"].to_numpy())
+    (keys, contexts, words), trained = _blocks(batches)
     pairs = _pair_hashes(contexts, words)
     order = np.argsort(pairs)
-    starts = np.flatnonzero(np.append(True, np.diff(pairs[order]) != 0))
-    counts = np.add.reduceat(trained[order].astype(np.int64), starts)
-    n = np.empty(len(keys), np.int64)
+    pairs = pairs[order]
+    starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    del pairs
+    counts = np.add.reduceat(trained[order], starts, dtype=np.int64)
+    n = np.empty(len(keys), np.int32)
     n[order] = np.repeat(counts, np.diff(np.append(starts, len(keys))))
     first = order[starts][counts > 0]
+    del order, starts
+    yield from _answers("pair", context=contexts[first], word=words[first], n=counts[counts > 0])
+    del first, counts
     new = n == 0
+    yield from _answers("new", key=keys[new], context=contexts[new], word=words[new])
+    del contexts, words
     texts, at = np.unique(keys[~new], return_inverse=True)
     known = n[~new]
-    small = np.bincount(at[known <= SMALL_COUNTS] * SMALL_COUNTS + known[known <= SMALL_COUNTS] - 1, minlength=len(texts) * SMALL_COUNTS)
+    low = known <= SMALL_COUNTS
+    small = np.bincount(at[low] * SMALL_COUNTS + known[low] - 1, minlength=len(texts) * SMALL_COUNTS)
     small = pa.FixedSizeListArray.from_arrays(small.astype(np.int32), SMALL_COUNTS).cast(pa.list_(pa.int32()))
-    logs = np.bincount(at, np.log(known), len(texts))
-    kinds = {
-        "pair": {"context": contexts[first], "word": words[first], "n": counts[counts > 0]},
-        "text": {"key": texts, "n": np.bincount(at, minlength=len(texts)), "value": logs, "small": small},
-        "new": {"key": keys[new], "context": contexts[new], "word": words[new]},
-    }
-    fields = {"key": pa.int64(), "context": pa.int64(), "word": pa.int64(), "n": pa.int64(), "value": pa.float64(), "small": small.type}
-    tables = []
-    for kind, columns in kinds.items():
-        size = len(next(iter(columns.values())))
-        values = [pa.array(columns[c], t) if c in columns else pa.nulls(size, t) for c, t in fields.items()]
-        tables.append(pa.table([pa.repeat(kind, size), *values], ["kind", *fields]))
-    return pa.concat_tables(tables)
+    yield from _answers("text", key=texts, n=np.bincount(at, minlength=len(texts)), value=np.bincount(at, np.log(known), len(texts)), small=small)
+
+
+def _answers(kind: str, **columns: np.ndarray | pa.Array) -> Iterator[pa.RecordBatch]:
+    """Rows of one kind, in batches of bounded size."""
+    fields = {"key": pa.int64(), "context": pa.int64(), "word": pa.int64(), "n": pa.int64(), "value": pa.float64(), "small": pa.list_(pa.int32())}
+    size = len(next(iter(columns.values())))
+    for at in range(0, size, ANSWER_ROWS):
+        rows = min(ANSWER_ROWS, size - at)
+        values = [pa.array(columns[c][at : at + rows], t) if c in columns else pa.nulls(rows, t) for c, t in fields.items()]
+        yield pa.record_batch([pa.repeat(kind, rows), *values], ["kind", *fields])
 
 
 def _read_words(ids: WordIds, pairs: np.ndarray, pair_logs: np.ndarray, total: int, distinct: int):

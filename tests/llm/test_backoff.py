@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +95,15 @@ def test_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = backoff.backoff_scores(docs, F.lit(True)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0.0, 0.0)
+
+
+def test_a_part_is_answered_in_small_batches(monkeypatch):
+    monkeypatch.setattr(backoff, "ANSWER_ROWS", 10)
+    ids = backoff.WordIds(pa.table({"word": pa.array([], pa.int64()), "n": pa.array([], pa.int64())}))
+    texts = [" ".join(f"w{i * j}" for j in range(20)) for i in range(30)]
+    docs = pa.record_batch({"text": texts, "key": range(30), "held_out": [i % 3 == 0 for i in range(30)]})
+    dealt = backoff._deal(1, np.zeros(0, np.uint64), ids)(iter([docs]))
+    answers = list(backoff._answer(dealt))
+    assert max(map(len, answers)) == 10
+    counts = pa.Table.from_batches(answers).filter(pc.field("kind") == "pair")["n"]
+    assert pc.sum(counts).as_py() == 20 * 21

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from telemark.llm.bitmaps import bitmap_of, in_bitmap
 from telemark.llm.components import connected_components
-from telemark.llm.words import hashed_texts, mix, window_hashes
+from telemark.llm.words import WORD_PATTERN, hashed_texts, mix, window_hashes
 from telemark.sources.storage import new_run_folder
 
 SHINGLE_WORDS = 5
@@ -34,6 +34,8 @@ MAX_MATCHES = 4
 #: A token of so many nodes gets its own hub, and its nodes are compared with several hubs at first.
 CROWD = 64
 CROWD_HUBS = 16
+#: A batch of index entries ends with the text that takes it beyond so many.
+INDEX_ROWS = 1 << 17
 _COUNTERS = 1 << 16
 _REMEMBERED = 1 << 18
 
@@ -58,9 +60,8 @@ def _signature(shingles: np.ndarray) -> int:
 def _counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_COUNTERS, np.int64)
     for batch in batches:
-        sets = [s for _, s in shingle_sets(batch.column("text"))]
-        if sets:
-            counts += np.bincount((np.concatenate(sets) >> np.uint64(48)).astype(np.int64), minlength=_COUNTERS)
+        for _, shingles in shingle_sets(batch.column("text")):
+            np.add.at(counts, (shingles >> np.uint64(48)).astype(np.int64), 1)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"counter": pa.array(used, pa.int32()), "n": pa.array(counts[used])})
 
@@ -96,7 +97,7 @@ def _index(counts: np.ndarray, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            tokens, nodes, info = [], [], []
+            tokens, nodes, info, size = [], [], [], 0
             for _, shingles in shingle_sets(batch.column("text")):
                 node = _signature(shingles)
                 if not len(shingles) or node in seen:
@@ -110,9 +111,10 @@ def _index(counts: np.ndarray, percent: int):
                 tokens.append(chosen.view(np.int64))
                 nodes.append(np.full(len(chosen), node))
                 info.append((len(shingles) << 32) + (place << 8) + (matches << 4) + level)
-                if sum(map(len, tokens[-64:])) > 200_000:
+                size += len(chosen)
+                if size > INDEX_ROWS:
                     yield _index_batch(tokens, nodes, info)
-                    tokens, nodes, info = [], [], []
+                    tokens, nodes, info, size = [], [], [], 0
             if tokens:
                 yield _index_batch(tokens, nodes, info)
 
@@ -137,12 +139,12 @@ def _wanted(bitmap: np.ndarray):
 
 
 def _with_nodes(columns: list[str]):
-    """Replace the text by its number of shingles and its node; other columns stay."""
+    """These columns, with the number of shingles of each text and its node."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes = np.zeros(len(batch), np.int64), [None] * len(batch)
-            for row, shingles in shingle_sets(batch.column("_text")):
+            for row, shingles in shingle_sets(batch.column("text")):
                 if len(shingles):
                     sizes[row], nodes[row] = len(shingles), _signature(shingles)
             kept = [batch.column(c) for c in columns]
@@ -168,8 +170,8 @@ def least_difference(x: bytes, y: bytes) -> int:
 
 def _with_parity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s for _, s in shingle_sets(batch.column("text"))]
-        sizes, bits = pa.array(map(len, sets), pa.int64()), pa.array(map(parity_bits, sets), pa.binary())
+        found = [(len(s), parity_bits(s)) for _, s in shingle_sets(batch.column("text"))]
+        sizes, bits = pa.array([n for n, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())
         yield pa.record_batch([*batch.columns, sizes, bits], [*batch.schema.names, "size", "bits"])
 
 
@@ -198,11 +200,11 @@ def _similar(percent: int):
     return rows
 
 
-def with_nodes(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_shingles``, the size of each text's set, and ``_node``, its name (null without words)."""
-    columns = docs.columns
-    schema = StructType([*docs.schema, StructField("_shingles", LongType()), StructField("_node", LongType())])
-    return docs.withColumn("_text", F.col("text")).mapInArrow(_with_nodes(columns), schema)
+def with_nodes(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """These columns of ``docs`` with ``_shingles``, the size of each text's set, and ``_node``, its name (null without words)."""
+    kept = [docs.schema[c] for c in columns]
+    schema = StructType([*kept, StructField("_shingles", LongType()), StructField("_node", LongType())])
+    return docs.mapInArrow(_with_nodes(columns), schema)
 
 
 def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -319,7 +321,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     shingles and is its own group. Rows that repeat a doc_id are judged by their
     own texts; a null doc_id stays null unless its group has another one.
     """
-    nodes = _stored(with_nodes(docs.select("doc_id", "text")).drop("text"), "ngram-nodes")
+    nodes = _stored(with_nodes(docs.select("doc_id", "text"), ["doc_id"]), "ngram-nodes")
     grouped = nodes.join(similar_nodes(docs, percent).withColumnRenamed("node", "_node"), "_node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "_node"))
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -334,11 +336,11 @@ def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT)
     The document with the smallest doc_id stays (a null id counts as the largest).
     """
     groups = similar_nodes(docs, percent).withColumnRenamed("node", "_node")
-    nodes = with_nodes(docs.select("doc_id", "text")).select("doc_id", "_node").where("_node is not null")
+    nodes = with_nodes(docs.select("doc_id", "text"), ["doc_id"]).where("_node is not null")
     nodes = nodes.join(groups, "_node", "left")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_node")
     keeper = nodes.groupBy(F.coalesce("component", "_node").alias("component")).agg(F.min(order).alias("k"))
     keeper = keeper.select(F.col("k._node").alias("_node"), F.col("k.doc_id").alias("_keeper"))
-    rows = with_nodes(docs)
-    kept = rows.join(keeper, "_node").where("doc_id <=> _keeper").dropDuplicates(["_node"])
-    return kept.select(docs.columns).unionByName(rows.where("_node is null").select(docs.columns))
+    worded = F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
+    kept = with_nodes(docs.where(worded), docs.columns).join(keeper, "_node").where("doc_id <=> _keeper").dropDuplicates(["_node"])
+    return kept.select(docs.columns).unionByName(docs.where(~worded))

@@ -76,6 +76,14 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert kept.count() == len(groups_with_words) + sum(not s for s in sets)
 
 
+def test_index_comes_in_small_batches(monkeypatch):
+    monkeypatch.setattr(ngram_join, "INDEX_ROWS", 100)
+    texts = pa.record_batch({"text": [" ".join(f"{i}-{j}" for j in range(40)) for i in range(50)]})
+    batches = list(ngram_join._index(np.zeros(1 << 16, np.int64), 75)(iter([texts])))
+    assert sum(map(len, batches)) == 50 * 10
+    assert max(map(len, batches)) <= 110
+
+
 def test_parity_bits_never_exceed_the_difference_of_two_sets():
     rng = np.random.default_rng(11)
     for n in (1, 5, 60, 700, 9000):

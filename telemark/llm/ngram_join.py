@@ -244,19 +244,24 @@ def _stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _place(info: str) -> Column:
+    """The token's place in the order of its set."""
+    return F.shiftright(info, 8).bitwiseAND((1 << 24) - 1)
+
+
 def _candidates(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that may be similar, from one row per shared token with both its entries.
+    """Pairs (a, b) that may be similar, with their groups, from one row per shared token with both its entries.
 
     ``info`` has a set's size, the token's place in its order, how many matches it asks
     for and from how many on the token counts. What two sets share is at most the tokens
     shared so far and what is left after the last of them in the shorter rest.
     """
     size = {x: F.shiftright(f"info_{x}", 32) for x in "ab"}
-    place = {x: F.shiftright(f"info_{x}", 8).bitwiseAND((1 << 24) - 1) for x in "ab"}
+    place = {x: _place(f"info_{x}") for x in "ab"}
     level = F.greatest(*(F.col(f"info_{x}").bitwiseAND(15) for x in "ab"))
     matches = F.least(*(F.shiftright(f"info_{x}", 4).bitwiseAND(15) for x in "ab"))
     near = 100 * F.least(*size.values()) >= percent * F.greatest(*size.values())
-    pairs = shared.where(near).groupBy("a", "b").agg(
+    pairs = shared.where(near).groupBy("a", "b", "ca", "cb").agg(
         F.count("*").alias("common"),
         F.count_if(level <= matches).alias("counted"),
         F.max(matches).alias("matches"),
@@ -265,7 +270,7 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     )
     most = F.col("common") + F.col("rest")
     enough = (100 + percent) * most >= percent * F.col("sizes")
-    return pairs.where((F.col("counted") >= F.col("matches")) & enough).select("a", "b", "common")
+    return pairs.where((F.col("counted") >= F.col("matches")) & enough).select("a", "b", "ca", "cb", "common")
 
 
 def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -274,8 +279,11 @@ def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     token = Window.partitionBy("token")
     entry = F.struct("node", "info")
     shared = index.select("*", F.min(entry).over(token).alias("hub"), F.max("node").over(token).alias("last"), F.count("*").over(token).alias("n"),
-        F.min(F.struct(F.xxhash64("token", "node").alias("h"), "node", "info")).over(token).alias("other"))
-    hub = F.when(F.col("n") < CROWD, F.col("hub")).otherwise(F.struct("other.node", "other.info"))
+        F.min(F.struct(_place("info").alias("order"), "node", "info")).over(token).alias("central"),
+        F.min(F.struct(F.xxhash64("token", "node").alias("order"), "node", "info")).over(token).alias("other"))
+    # The less a copy was changed, the fewer tokens of its own stand before those of the crowd, and the more others are similar to it.
+    other = F.when(F.col("token") % 2 == 0, F.struct("central.node", "central.info")).otherwise(F.struct("other.node", "other.info"))
+    hub = F.when(F.col("n") < CROWD, F.col("hub")).otherwise(other)
     shared = _stored(shared.where("hub.node != last").select("token", "node", "info", "n", hub.alias("hub")), "ngram-index")
 
     size, hub_size = F.shiftright("info", 32), F.shiftright("hub.info", 32)
@@ -285,7 +293,8 @@ def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     )
     ranked = F.reverse(F.array_sort(F.collect_list(F.struct("count", "crowd", "a"))))
     first = first.groupBy("b").agg(ranked.alias("hubs"), F.max("crowd").alias("crowd"))
-    first = first.select(F.explode(F.slice("hubs", 1, F.when(F.col("crowd"), CROWD_HUBS).otherwise(1))).alias("hub"), "b").select("hub.a", "b")
+    first = first.select(F.explode(F.slice("hubs", 1, F.when(F.col("crowd"), CROWD_HUBS).otherwise(1))).alias("hub"), "b")
+    first = first.select(F.least("hub.a", "b").alias("a"), F.greatest("hub.a", "b").alias("b")).distinct()
     first = _stored(first, "ngram-pairs")
     links = _verified(_texts(docs, first), first, percent)
 
@@ -294,19 +303,17 @@ def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     split = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     grouped = grouped.join(split.select("token"), "token").distinct()
     a, b = (
-        grouped.select("token", F.col("node").alias(x), F.col("info").alias(f"info_{x}"), F.col("component").alias(f"component_{x}"))
+        grouped.select("token", F.col("node").alias(x), F.col("info").alias(f"info_{x}"), F.col("component").alias(f"c{x}"))
         for x in "ab"
     )
-    pairs = a.join(b, "token").where("a < b and component_a != component_b")
+    pairs = a.join(b, "token").where("a < b and ca != cb")
     rest = _stored(_candidates(pairs, percent).join(first, ["a", "b"], "left_anti"), "ngram-pairs")
     texts = _texts(docs, rest)
 
-    # A node that belongs to a large group is most likely linked with the member it shares most with.
-    rest = _across(rest, found)
-    best = [
-        rest.groupBy(x, f"c{y}").agg(F.max_by(y, F.struct("common", y)).alias(y)).select("a", "b") for x, y in ("ab", "ba")
-    ]
-    best = _stored(best[0].union(best[1]).distinct(), "ngram-best")
+    # Two groups are most likely linked by the members that share most.
+    groups = F.least("ca", "cb").alias("x"), F.greatest("ca", "cb").alias("y")
+    best = rest.groupBy(*groups).agg(F.max(F.struct("common", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+    best = _stored(best, "ngram-best")
     links = links.unionByName(_verified(texts, best, percent))
     left = _across(rest, connected_components(links)).select("a", "b").join(best, ["a", "b"], "left_anti")
     return connected_components(links.unionByName(_verified(texts, _stored(left, "ngram-left"), percent)))

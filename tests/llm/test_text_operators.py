@@ -76,6 +76,28 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert kept.count() == len(groups_with_words) + sum(not s for s in sets)
 
 
+def test_crowd_below_the_threshold_makes_few_pairs(spark, monkeypatch):
+    """Copies of one text with up to eight changed words: many are similar to the least changed ones only, some to none."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(400):
+        words = [f"w{j}" for j in range(150)]
+        for place in rng.choice(150, rng.integers(0, 9), replace=False):
+            words[place] = f"new{i}-{place}"
+        texts.append(words)
+    sets = [{tuple(w[i : i + 5]) for i in range(146)} for w in texts]
+    group = list(range(400))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(x & y) >= 75 * len(x | y):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    pairs, across = [], ngram_join._across
+    monkeypatch.setattr(ngram_join, "_across", lambda rest, found: pairs.append(rest.count()) or across(rest, found))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert [r.component_id for r in ngram_join.near_duplicates(docs).orderBy("doc_id").collect()] == group
+    assert pairs[0] < len(texts)
+
+
 def test_index_comes_in_small_batches(monkeypatch):
     monkeypatch.setattr(ngram_join, "INDEX_ROWS", 100)
     texts = pa.record_batch({"text": [" ".join(f"{i}-{j}" for j in range(40)) for i in range(50)]})

@@ -9,7 +9,8 @@ Documents with the same set of shingles are one node from the start. Candidates
 that pass a bound on what they can share are then verified in three steps, so that a large
 group of near copies never turns into all of its pairs: every node against one that it shares
 tokens with (several in a crowd), then against the closest member of each other group, then
-what is still in different groups. Texts travel only for pairs whose parity bits, a tenth of
+what is still in different groups. Nodes of a large crowd aren't paired by the tokens that all of them
+have, but by what they changed against one of them. Texts travel only for pairs whose parity bits, a tenth of
 a text in size, allow the similarity.
 """
 
@@ -34,10 +35,13 @@ MAX_MATCHES = 4
 #: A token of so many nodes gets its own hub, and its nodes are compared with several hubs at first.
 CROWD = 64
 CROWD_HUBS = 16
+#: Nodes with a token of so many are no longer paired by it, but by their changes: a token makes fewer pairs a node than this.
+LARGE_CROWD = 1024
 #: A batch of index entries ends with the text that takes it beyond so many.
 INDEX_ROWS = 1 << 17
 _COUNTERS = 1 << 16
 _REMEMBERED = 1 << 18
+_CHANGE_COLUMNS = ["hub", "node", "component", "change", "changes", "size", "far", "short", "long", "linked"]
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -249,9 +253,11 @@ def _place(info: str) -> Column:
     return F.shiftright(info, 8).bitwiseAND((1 << 24) - 1)
 
 
-def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+def _candidates(shared: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that may be similar, with their groups, from one row per shared token with both its entries.
 
+    ``crowded`` has the number of each node's tokens that are missing from ``shared``; two nodes may have them in common.
+
     ``info`` has a set's size, the token's place in its order, how many matches it asks
     for and from how many on the token counts. What two sets share is at most the tokens
     shared so far and what is left after the last of them in the shorter rest.
@@ -268,9 +274,86 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
         F.max(size["a"] + size["b"]).alias("sizes"),
         F.min(F.least(*(size[x] - place[x] for x in "ab"))).alias("rest"),
     )
-    most = F.col("common") + F.col("rest")
-    enough = (100 + percent) * most >= percent * F.col("sizes")
-    return pairs.where((F.col("counted") >= F.col("matches")) & enough).select("a", "b", "ca", "cb", "common")
+    for x in "ab":
+        pairs = pairs.join(crowded.select(F.col("node").alias(x), F.col("crowded").alias(f"crowded_{x}")), x, "left")
+    missing = F.least(*(F.coalesce(f"crowded_{x}", F.lit(0)) for x in "ab"))
+    enough = (100 + percent) * (F.col("common") + missing + F.col("rest")) >= percent * F.col("sizes")
+    return pairs.where((F.col("counted") + missing >= F.col("matches")) & enough).select("a", "b", "ca", "cb", "common")
+
+
+def _changes(percent: int):
+    """What each text of a crowd has changed against its hub: one row for each shingle that only one of them has.
+
+    With changes x and y of two texts, these differ in ``len(x) + len(y) - 2 * len(x & y)`` shingles. So texts that are
+    both similar to the hub are in one group anyway, and others have to share some changes. ``short`` is how many of a
+    text's changes, in any common order, hold a shared one if the other text isn't similar to the hub, ``long`` if it is.
+    ``linked`` marks one row of each text that is similar to the hub.
+    """
+    both, apart = 100 + percent, 100 - percent
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hubs, texts = ((s for _, s in shingle_sets(batch.column(c))) for c in ("text_a", "text_b"))
+            places, parts, size = [], [], 0
+            for row, (hub, text) in enumerate(zip(hubs, texts, strict=True)):
+                changed = np.setxor1d(hub, text, assume_unique=True)
+                n, excess = len(changed), both * len(changed) - apart * len(text)
+                far = excess > apart * len(hub)
+                short = n - (excess + apart * len(hub)) // (2 * both)
+                long = n + 1 + (apart * len(hub) - excess) // (both + apart) if far else 0
+                places.append(row)
+                parts.append((changed.view(np.int64), n, len(text), far, short, long))
+                size += n
+                if size > INDEX_ROWS or row == len(batch) - 1:
+                    yield _change_batch(batch, places, parts)
+                    places, parts, size = [], [], 0
+
+    return rows
+
+
+def _change_batch(batch: pa.RecordBatch, places: list[int], parts: list[tuple]) -> pa.RecordBatch:
+    changed, *numbers = zip(*parts, strict=True)
+    lengths = numbers[0]
+    known = batch.select(["a", "b", "component"]).take(pa.array(np.repeat(places, lengths), pa.int64()))
+    columns = [np.repeat(np.array(v), lengths) for v in numbers]
+    linked = np.zeros(sum(lengths), bool)
+    linked[np.cumsum((0, *lengths[:-1]))] = ~np.array(numbers[2])
+    return pa.record_batch([*known.columns, *map(pa.array, (np.concatenate(changed), *columns, linked))], _CHANGE_COLUMNS)
+
+
+def _crowd_candidates(hubs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be similar among the nodes of each hub, from what they changed against it; rows as in :func:`_candidates`."""
+    pairs = hubs.where("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b"), "component")
+    schema = "hub long, node long, component long, change long, changes long, size long, far boolean, short long, long long, linked boolean"
+    changes = _with_both(pairs, texts, "text").mapInArrow(_changes(percent), schema)
+    # Rare changes come first; most are in one text only, and can't be shared.
+    changes = changes.withColumn("n", F.count("*").over(Window.partitionBy("hub", "change"))).where("n > 1 or linked")
+    node = Window.partitionBy("hub", "node")
+    place = F.col("changes") - F.count("*").over(node) + F.row_number().over(node.orderBy("n", "change"))
+    changes = changes.withColumn("place", place).where("linked or place <= greatest(short, long)")
+    changes = changes.withColumn("early", F.expr("place <= short")).withColumn("rest", F.expr("changes - place"))
+    changes = _stored(changes.drop("n", "place", "short", "long"), "ngram-changes")
+
+    x, y = changes.where("far").alias("x"), changes.where("early").alias("y")
+    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    same = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.change") == F.col("y.change"))
+    found = x.join(y, same & near & F.expr("x.node != y.node and x.component != y.component and (x.early or not y.far)"))
+    found = found.groupBy("x.hub", "x.node", "y.node", "x.component", "y.component").agg(
+        F.count("*").alias("common"),
+        F.min(F.least("x.rest", "y.rest")).alias("rest"),
+        F.max(F.expr("x.changes + y.changes")).alias("changes"),
+        F.max(F.expr("x.size + y.size")).alias("sizes"),
+    ).toDF("hub", "p", "q", "cp", "cq", "common", "rest", "changes", "sizes")
+    least = F.col("changes") - 2 * (F.col("common") + F.col("rest"))
+    found = found.where((100 + percent) * least <= (100 - percent) * F.col("sizes")).select("p", "q", "cp", "cq", "common")
+
+    own = hubs.where("hub = node").select("hub", F.col("component").alias("other"))
+    direct = changes.where("linked").join(own, "hub").where("component != other")
+    found = found.unionByName(direct.select(F.col("hub").alias("p"), F.col("node").alias("q"), F.col("other").alias("cp"),
+        F.col("component").alias("cq"), F.col("size").alias("common")))
+    a, b = F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")
+    ca, cb = F.when(F.col("p") < F.col("q"), F.col("cp")).otherwise(F.col("cq")), F.when(F.col("p") < F.col("q"), F.col("cq")).otherwise(F.col("cp"))
+    return found.select(a, b, ca.alias("ca"), cb.alias("cb"), "common").groupBy("a", "b", "ca", "cb").agg(F.max("common").alias("common"))
 
 
 def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -284,7 +367,8 @@ def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     # The less a copy was changed, the fewer tokens of its own stand before those of the crowd, and the more others are similar to it.
     other = F.when(F.col("token") % 2 == 0, F.struct("central.node", "central.info")).otherwise(F.struct("other.node", "other.info"))
     hub = F.when(F.col("n") < CROWD, F.col("hub")).otherwise(other)
-    shared = _stored(shared.where("hub.node != last").select("token", "node", "info", "n", hub.alias("hub")), "ngram-index")
+    center = F.when(F.col("n") >= LARGE_CROWD, F.col("central.node"))
+    shared = _stored(shared.where("hub.node != last").select("token", "node", "info", "n", hub.alias("hub"), center.alias("center")), "ngram-index")
 
     size, hub_size = F.shiftright("info", 32), F.shiftright("hub.info", 32)
     near = 100 * F.least(size, hub_size) >= percent * F.greatest(size, hub_size)
@@ -302,13 +386,18 @@ def similar_nodes(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     grouped = shared.drop("hub", "n").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     grouped = grouped.join(split.select("token"), "token").distinct()
+    crowded = grouped.where("center is not null")
+    hubs = _stored(crowded.select(F.col("center").alias("hub"), "node", "component").distinct(), "ngram-hubs")
     a, b = (
-        grouped.select("token", F.col("node").alias(x), F.col("info").alias(f"info_{x}"), F.col("component").alias(f"c{x}"))
+        grouped.where("center is null").select("token", F.col("node").alias(x), F.col("info").alias(f"info_{x}"), F.col("component").alias(f"c{x}"))
         for x in "ab"
     )
     pairs = a.join(b, "token").where("a < b and ca != cb")
-    rest = _stored(_candidates(pairs, percent).join(first, ["a", "b"], "left_anti"), "ngram-pairs")
-    texts = _texts(docs, rest)
+    rest = _candidates(pairs, crowded.groupBy("node").agg(F.count("*").alias("crowded")), percent)
+    rest = _stored(rest.join(first, ["a", "b"], "left_anti"), "ngram-pairs")
+    texts = _texts(docs, rest.select("a", "b").unionByName(hubs.select(F.col("hub").alias("a"), F.col("node").alias("b"))))
+    within = _crowd_candidates(hubs, texts, percent).join(first, ["a", "b"], "left_anti")
+    rest = rest.unionByName(_stored(within, "ngram-crowds"))
 
     # Two groups are most likely linked by the members that share most.
     groups = F.least("ca", "cb").alias("x"), F.greatest("ca", "cb").alias("y")

@@ -98,6 +98,33 @@ def test_crowd_below_the_threshold_makes_few_pairs(spark, monkeypatch):
     assert pairs[0] < len(texts)
 
 
+def test_crowd_of_small_groups_is_joined_by_changes(spark, monkeypatch):
+    """Variants of one text, most of them too far apart: their common words must not make a row for each two of them."""
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(300):
+        words = [f"w{j}" for j in range(150)]
+        kind = i % 60
+        for place in np.random.default_rng(kind).choice(150, kind % 7, replace=False):
+            words[place] = f"kind{kind}-{place}"
+        for place in rng.choice(150, rng.integers(0, 5), replace=False):
+            words[place] = f"new{i}-{place}"
+        texts.append(words[: int(rng.integers(125, 151))])
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in texts]
+    group = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(x & y) >= 75 * len(x | y):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert 20 < len(set(group)) < 280
+    monkeypatch.setattr(ngram_join, "LARGE_CROWD", 64)
+    joined, candidates = [], ngram_join._candidates
+    monkeypatch.setattr(ngram_join, "_candidates", lambda shared, *more: joined.append(shared.count()) or candidates(shared, *more))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert [r.component_id for r in ngram_join.near_duplicates(docs).orderBy("doc_id").collect()] == group
+    assert joined[0] < 30 * len(texts)
+
+
 def test_index_comes_in_small_batches(monkeypatch):
     monkeypatch.setattr(ngram_join, "INDEX_ROWS", 100)
     texts = pa.record_batch({"text": [" ".join(f"{i}-{j}" for j in range(40)) for i in range(50)]})

@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from telemark.llm.bitmaps import bitmap_of, in_bitmap
 from telemark.llm.components import connected_components
@@ -129,32 +128,25 @@ def _index_batch(tokens: list, nodes: list, info: list) -> pa.RecordBatch:
     return pa.record_batch({k: pa.array(np.concatenate(v)) for k, v in (("token", tokens), ("node", nodes), ("info", info))})
 
 
-def _wanted(bitmap: np.ndarray):
-    """The node and the text of every row whose node may be in ``bitmap``."""
+def _named(bitmap: np.ndarray | None = None) -> Column:
+    """``size``, the number of shingles of ``text``, and ``node``, their name: null without words or outside ``bitmap``."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(row, _signature(shingles)) for row, shingles in shingle_sets(batch.column("text")) if len(shingles)]
-            places, nodes = np.array(found, np.int64).reshape(-1, 2).T
-            kept = in_bitmap(bitmap, nodes)
-            yield pa.record_batch([pa.array(nodes[kept]), batch.column("text").take(pa.array(places[kept]))], ["_node", "text"])
+    def names(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            sizes, nodes, none = np.zeros(len(column), np.int64), np.zeros(len(column), np.int64), np.ones(len(column), bool)
+            for row, shingles in shingle_sets(column):
+                if len(shingles):
+                    sizes[row], nodes[row], none[row] = len(shingles), _signature(shingles), False
+            if bitmap is not None:
+                none |= ~in_bitmap(bitmap, nodes)
+            yield pa.StructArray.from_arrays([pa.array(sizes), pa.array(nodes, mask=none)], ["size", "node"])
 
-    return rows
+    return _once(names, "size long, node long")
 
 
-def _with_nodes(columns: list[str]):
-    """These columns, with the number of shingles of each text and its node."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, nodes = np.zeros(len(batch), np.int64), [None] * len(batch)
-            for row, shingles in shingle_sets(batch.column("text")):
-                if len(shingles):
-                    sizes[row], nodes[row] = len(shingles), _signature(shingles)
-            kept = [batch.column(c) for c in columns]
-            yield pa.record_batch([*kept, pa.array(sizes), pa.array(nodes, pa.int64())], [*columns, "_shingles", "_node"])
-
-    return rows
+def _once(function, kind: str) -> Column:
+    """``function`` of ``text``. Only the text goes to Python, and filters on the result don't compute it again."""
+    return F.arrow_udf(function, kind).asNondeterministic()("text")
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
@@ -172,11 +164,11 @@ def least_difference(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(short ^ long).sum())
 
 
-def _with_parity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(len(s), parity_bits(s)) for _, s in shingle_sets(batch.column("text"))]
+def _parities(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for column in texts:
+        found = [(len(s), parity_bits(s)) for _, s in shingle_sets(column)]
         sizes, bits = pa.array([n for n, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())
-        yield pa.record_batch([*batch.columns, sizes, bits], [*batch.schema.names, "size", "bits"])
+        yield pa.StructArray.from_arrays([sizes, bits], ["size", "bits"])
 
 
 def _possible(percent: int):
@@ -206,18 +198,18 @@ def _similar(percent: int):
 
 def with_nodes(docs: DataFrame, columns: list[str]) -> DataFrame:
     """These columns of ``docs`` with ``_shingles``, the size of each text's set, and ``_node``, its name (null without words)."""
-    kept = [docs.schema[c] for c in columns]
-    schema = StructType([*kept, StructField("_shingles", LongType()), StructField("_node", LongType())])
-    return docs.mapInArrow(_with_nodes(columns), schema)
+    named = docs.select(*columns, _named().alias("_set"))
+    return named.select(*columns, F.col("_set.size").alias("_shingles"), F.col("_set.node").alias("_node"))
 
 
 def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """One text for each node of ``pairs``, with the size and the parity bits of its set."""
     wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct(), "ngram-wanted")
-    texts = docs.select("text").mapInArrow(_wanted(bitmap_of(wanted, "_node")), "_node long, text string")
-    texts = texts.join(wanted, "_node", "left_semi")
+    texts = docs.select("text", _named(bitmap_of(wanted, "_node")).alias("_set")).where("_set.node is not null")
+    texts = texts.select(F.col("_set.node").alias("_node"), "text").join(wanted, "_node", "left_semi")
     texts = texts.groupBy("_node").agg(F.first("text").alias("text"))
-    return _stored(texts.mapInArrow(_with_parity, "_node long, text string, size long, bits binary"), "ngram-texts")
+    texts = texts.select("_node", "text", _once(_parities, "size long, bits binary").alias("_set"))
+    return _stored(texts.select("_node", "text", "_set.size", "_set.bits"), "ngram-texts")
 
 
 def _with_both(pairs: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:

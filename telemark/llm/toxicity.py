@@ -129,15 +129,13 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> list[str]:
 
 
 def _score(terms: list[str], weights: list[float], intercept: float):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         voters = Voters(terms)
-        for batch in batches:
-            odds = [intercept + sum(weights[i] for i in voters.votes(text.as_py())) for text in batch.column("_text")]
-            kept = [n for n in batch.schema.names if n != "_text"]
-            scores = 1 / (1 + np.exp(-np.clip(np.array(odds, float), -50, 50)))
-            yield pa.record_batch([*map(batch.column, range(len(kept))), pa.array(scores)], [*kept, "score"])
+        for column in texts:
+            odds = [intercept + sum(weights[i] for i in voters.votes(text.as_py())) for text in column]
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.array(odds, float), -50, 50))))
 
-    return rows
+    return scores
 
 
 @dataclass(frozen=True)
@@ -150,9 +148,9 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``score``, the probability that ``text`` is toxic. A column of that name is replaced."""
-        docs = docs.drop("score")
-        schema = StructType([*docs.schema, StructField("score", DoubleType())])
-        return docs.withColumn("_text", F.col("text")).mapInArrow(_score(self.terms, self.weights, self.intercept), schema)
+        # Only the text goes to Python, and filters on the score don't compute it again.
+        scores = F.arrow_udf(_score(self.terms, self.weights, self.intercept), "double").asNondeterministic()
+        return docs.drop("score").withColumn("score", scores("text"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

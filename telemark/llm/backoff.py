@@ -38,7 +38,9 @@ ANSWER_ROWS = 1 << 16
 FREQUENT_WORDS = 1 << 18
 _END = int(mix(np.array([1], np.uint64)).view(np.int64)[0])
 
-ANSWERS = "kind string, key long, context long, word long, n long, value double, small array<int>"
+#: How many of a text's pairs have each small count, one column a count.
+_SMALL = [f"small_{n}" for n in range(1, SMALL_COUNTS + 1)]
+ANSWERS = ", ".join(["kind string, key long, context long, word long, n long, value double", *(f"{c} int" for c in _SMALL)])
 
 
 class WordIds:
@@ -47,12 +49,29 @@ class WordIds:
     def __init__(self, table: pa.Table):
         """``table`` has word, its id and n, by id."""
         self.counts = table["n"].to_numpy()
-        order = np.argsort(table["word"].to_numpy())
-        self.words, self.ids = table["word"].to_numpy()[order], order
+        hashes = table["word"].to_numpy().view(np.uint64)
+        self.ids = np.argsort(hashes)
+        self.words = hashes[self.ids].view(np.int64)
+        # Words are found by their first bits, which few of them share.
+        bits = max(len(hashes), 1).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(hashes[self.ids] >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
 
     def __call__(self, words: np.ndarray) -> np.ndarray:
-        at, known = _at(self.words, words)
-        return np.where(known, self.ids[at], words) if len(self.ids) else words
+        if not len(self.ids):
+            return words
+        first = (words.view(np.uint64) >> self.shift).view(np.int64)
+        at = np.minimum(self.starts[first], len(self.ids) - 1)
+        known = self.words[at] == words
+        found = np.where(known, self.ids[at], words)
+        left = np.flatnonzero(~known)
+        at, end = at[left] + 1, self.starts[first[left] + 1]
+        while len(left := left[more := at < end]):
+            at, end = at[more], end[more]
+            known = self.words[at] == words[left]
+            found[left[known]] = self.ids[at[known]]
+            left, at, end = left[~known], at[~known] + 1, end[~known]
+        return found
 
     def known(self, ids: np.ndarray) -> np.ndarray:
         return (ids >= 0) & (ids < len(self.ids))
@@ -84,20 +103,28 @@ def _at(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in batches:
         for _, _, words in tokens(batch.column("text")):
-            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "n"])
+            held.append(words)
+            size += len(words)
+            if size > DEALT_TOKENS:
+                yield pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), ["word", "n"])
+                held, size = [], 0
+    if held:
+        yield pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), ["word", "n"])
 
 
 def _count_pairs(big: np.ndarray, ids: WordIds):
-    """Count the pairs of two words of ``big``."""
+    """Count the pairs of two words of ``big``, which has hashes in order; the result has ids."""
+    numbers = ids(big)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, contexts, words in tokens(batch.column("text"), ids):
-                (a, known_a), (b, known_b) = _at(big, contexts), _at(big, words)
-                found, n = np.unique((a * len(big) + b)[known_a & known_b], return_counts=True)
-                yield pa.record_batch([big[found // len(big)], big[found % len(big)], n], ["context", "word", "n"])
+            for _, contexts, words in tokens(batch.column("text")):
+                at, known = _at(big, np.append(contexts[:1], words))
+                found, n = np.unique((at[:-1] * len(big) + at[1:])[known[:-1] & known[1:]], return_counts=True)
+                yield pa.record_batch([numbers[found // len(big)], numbers[found % len(big)], n], ["context", "word", "n"])
 
     return rows
 
@@ -171,13 +198,14 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = n[~new]
     low = known <= SMALL_COUNTS
     small = np.bincount(at[low] * SMALL_COUNTS + known[low] - 1, minlength=len(texts) * SMALL_COUNTS)
-    small = pa.FixedSizeListArray.from_arrays(small.astype(np.int32), SMALL_COUNTS).cast(pa.list_(pa.int32()))
-    yield from _answers("text", key=texts, n=np.bincount(at, minlength=len(texts)), value=np.bincount(at, np.log(known), len(texts)), small=small)
+    small = dict(zip(_SMALL, small.astype(np.int32).reshape(-1, SMALL_COUNTS).T, strict=True))
+    yield from _answers("text", key=texts, n=np.bincount(at, minlength=len(texts)), value=np.bincount(at, np.log(known), len(texts)), **small)
 
 
 def _answers(kind: str, **columns: np.ndarray | pa.Array) -> Iterator[pa.RecordBatch]:
     """Rows of one kind, in batches of bounded size."""
-    fields = {"key": pa.int64(), "context": pa.int64(), "word": pa.int64(), "n": pa.int64(), "value": pa.float64(), "small": pa.list_(pa.int32())}
+    fields = {"key": pa.int64(), "context": pa.int64(), "word": pa.int64(), "n": pa.int64(), "value": pa.float64()}
+    fields |= dict.fromkeys(_SMALL, pa.int32())
     size = len(next(iter(columns.values())))
     for at in range(0, size, ANSWER_ROWS):
         rows = min(ANSWER_ROWS, size - at)
@@ -270,10 +298,10 @@ def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.desc("n"), "word")).cast("long") - 1
     ranked = words.where(F.col("n") >= least).select("word", rank.alias("id"), "n")
     ids = WordIds(ranked.toArrow().sort_by("id"))
-    words = words.join(F.broadcast(ranked.select("word", "id")), "word", "left").select(F.coalesce("id", "word").alias("word"), "n")
 
     # Both words of a pair are at least as frequent as the pair.
     big = np.sort(words.where(F.col("n") >= PART_TOKENS).toArrow()["word"].to_numpy())
+    words = words.join(F.broadcast(ranked.select("word", "id")), "word", "left").select(F.coalesce("id", "word").alias("word"), "n")
     hot = training.mapInArrow(_count_pairs(big, ids), "context long, word long, n long") if len(big) else None
     schema = "context long, word long, n long"
     hot = hot.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= PART_TOKENS).toArrow() if hot else None
@@ -309,8 +337,8 @@ def backoff_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     read = _stored(read, "backoff-texts")
 
     zero, none = F.lit(0.0), F.lit(0).cast("long")
-    logs = sum((F.get("small", i) * math.log(share) for i, share in enumerate(after.small)), F.col("value"))
-    large = F.col("n") - F.aggregate("small", F.lit(0), lambda a, x: a + x)
+    logs = sum((F.col(c) * math.log(share) for c, share in zip(_SMALL, after.small, strict=True)), F.col("value"))
+    large = F.col("n") - sum(map(F.col, _SMALL))
     known = answers.where("kind = 'text'").select("key", (logs + large * math.log(LARGE_SHARE)).alias("value"))
     new = answers.where("kind = 'new'").select("key", F.explode(F.array(F.struct("word", F.lit(False).alias("before")), F.struct(F.col("context").alias("word"), F.lit(True).alias("before")))).alias("t"))
     new = _with_words(new.select("key", "t.*"), words, ids)

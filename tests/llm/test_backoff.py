@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from telemark.llm import backoff
+from telemark.llm import backoff, words
 
 
 def shares(counts: Counter) -> dict[int, float]:
@@ -107,3 +107,18 @@ def test_a_part_is_answered_in_small_batches(monkeypatch):
     assert max(map(len, answers)) == 10
     counts = pa.Table.from_batches(answers).filter(pc.field("kind") == "pair")["n"]
     assert pc.sum(counts).as_py() == 20 * 21
+
+
+def test_words_are_counted_over_many_texts_at_once(monkeypatch):
+    monkeypatch.setattr(words, "_CHUNK_BYTES", 64)
+    texts = [" ".join(f"w{j}" for j in range(i % 20)) for i in range(200)]
+    counted = pa.Table.from_batches(backoff._count_words(iter([pa.record_batch({"text": texts[:100]}), pa.record_batch({"text": texts[100:]})])))
+    assert len(counted) == len(set(counted["word"].to_pylist())) == 20
+    assert pc.sum(counted["n"]).as_py() == sum(len(t.split()) + 1 for t in texts)
+
+
+def test_ids_of_words_whose_hashes_begin_alike():
+    known = [5, 6, 7, -3, -2, 1 << 62, (1 << 62) + 1, -(1 << 63)]
+    ids = backoff.WordIds(pa.table({"word": pa.array(known, pa.int64()), "n": range(8, 0, -1)}))
+    asked = np.array([*known[::-1], -1, 4, 1 << 61, (1 << 62) + 2, (1 << 63) - 1])
+    assert ids(asked).tolist() == [*range(7, -1, -1), *asked[8:].tolist()]
